@@ -132,7 +132,9 @@ def delete_banks_cascade(banks: DataFrame, facts: DataFrame, names: Sequence[str
 
 def _row_rules() -> Column:
     known = F.col("_known_bank").isNotNull()
-    rounded = F.round(F.col("sentiment_score").cast("decimal(38,18)"), 4)
+    score = F.col("sentiment_score").cast("double")
+    rounded = F.round(score.try_cast("decimal(38,18)"), 4)
+    out_of_range = F.isnan(score) | (F.abs(score) >= F.lit(1e6)) | (F.abs(rounded) >= F.lit(config.MAX_ABS_SCORE))
     checks = [
         ("null_review_id", F.col("review_id").isNull()),
         ("null_bank_id", F.col("bank_id").isNull()),
@@ -141,7 +143,7 @@ def _row_rules() -> Column:
         ("rating_range", ~F.col("rating").between(config.MIN_RATING, config.MAX_RATING)),
         ("unknown_bank_id", F.col("bank_id").isNotNull() & ~known),
         ("label_length", F.length("sentiment_label") > config.MAX_LABEL_LENGTH),
-        ("score_range", F.abs(rounded) >= F.lit(config.MAX_ABS_SCORE)),
+        ("score_range", out_of_range),
     ]
     return F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks]))
 

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.numeric import decimal_round_half_up, percent_round_half_up, ratio_round_half_up
+from revlens.functions.numeric import percent_round_half_up, ratio_round_half_up
 
 
 def _count() -> F.Column:
@@ -71,7 +71,11 @@ def sentiment_distribution(banks: DataFrame, facts: DataFrame) -> DataFrame:
     counts = (
         facts.where(F.col("sentiment_label").isNotNull())
         .groupBy("bank_id", "sentiment_label")
-        .agg(_count().alias("count"), F.avg("sentiment_score").alias("_avg"))
+        .agg(
+            _count().alias("count"),
+            F.sum((F.col("sentiment_score") * 10000).cast("long")).alias("_units"),
+            F.count("sentiment_score").alias("_scored"),
+        )
     )
     named = counts.join(banks.select("bank_id", "bank_name"), "bank_id", "inner")
     bank_total = F.sum("count").over(Window.partitionBy("bank_name"))
@@ -80,7 +84,7 @@ def sentiment_distribution(banks: DataFrame, facts: DataFrame) -> DataFrame:
         "sentiment_label",
         F.col("count").cast("long"),
         percent_round_half_up(F.col("count"), bank_total, 2).alias("percentage"),
-        decimal_round_half_up("_avg", 3).alias("avg_score"),
+        ratio_round_half_up("_units", F.col("_scored") * F.lit(10000), 3).alias("avg_score"),
     ).orderBy("bank_name", "sentiment_label")
 
 

@@ -51,15 +51,36 @@ class VersionedTable:
     def snapshot_path(self, version: int) -> str:
         return f"{self.root}/snapshots/v{version:010d}"
 
+    def current(self):
+        """(version, path, note) of the current snapshot, or None."""
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).select("version", "path", "note").first()
+        return None if row is None else (int(row["version"]), row["path"], row["note"])
+
     def read(self, schema: StructType | None = None) -> DataFrame | None:
         """The current snapshot, or None when nothing was published yet."""
-        version = self.current_version()
-        if version is None:
+        cur = self.current()
+        if cur is None:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.snapshot_path(version))
+        return reader.parquet(cur[1])
+
+    def _append_log(self, version: int, path: str, note: str | None) -> None:
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(version, path, note, now)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def register(self, path: str, note: str | None = None) -> int:
+        """Adopt an existing, complete table as the first snapshot, without copying it."""
+        current = self.current_version()
+        if current is not None:
+            return current
+        self._append_log(0, path, note)
+        return 0
 
     def publish(self, df: DataFrame, version: int | None = None, note: str | None = None) -> int:
         """Write `df` as a new snapshot and make it current; returns its version.
@@ -74,7 +95,5 @@ class VersionedTable:
             raise ValueError(f"version {version} is not newer than current {current}")
         path = self.snapshot_path(version)
         df.write.mode("overwrite").parquet(path)
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(version, path, note, now)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._append_log(version, path, note)
         return version

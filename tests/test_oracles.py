@@ -9,6 +9,8 @@ from __future__ import annotations
 import pytest
 
 from revlens.plans import cleaning as pc
+from revlens.plans import enrichment as pe
+from revlens.plans import warehouse as pw
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -27,6 +29,33 @@ CASES = {
     "collect_and_clean": (pc.collect_and_clean, pc.COLLECT_AND_CLEAN_SQL, 1),
     "union_feeds": (pc.union_feeds, pc.UNION_FEEDS_SQL, 2),
     "write_reviews_by_bank": (pc.write_reviews_by_bank, pc.WRITE_REVIEWS_BY_BANK_SQL, 1),
+    "normalize_text": (pe.normalize_text, pe.NORMALIZE_TEXT_SQL, 1),
+    "parse_theme_lists": (pe.parse_theme_lists, pe.PARSE_THEME_LISTS_SQL, 1),
+    "filter_reviews": (pe.filter_reviews, pe.FILTER_REVIEWS_SQL, 1),
+    "polarity_cohorts": (pe.polarity_cohorts, pe.POLARITY_COHORTS_SQL, None),
+    "tag_themes": (pe.tag_themes, pe.TAG_THEMES_SQL, 1),
+    "tag_themes_notebook": (pe.tag_themes_notebook, pe.TAG_THEMES_NOTEBOOK_SQL, 1),
+    "lexicon_counts": (pe.lexicon_counts, pe.LEXICON_COUNTS_SQL, None),
+    "lexicon_sentiment": (pe.lexicon_sentiment, pe.LEXICON_SENTIMENT_SQL, 1),
+    "csv_stage_roundtrip": (pe.csv_stage_roundtrip, pe.CSV_STAGE_ROUNDTRIP_SQL, 1),
+    "to_fact_rows": (pw.to_fact_rows, pw.TO_FACT_ROWS_SQL, 1),
+    "seed_banks": (pw.seed_banks, pw.SEED_BANKS_SQL, 1),
+    "unmatched_reviews": (pw.unmatched_reviews, pw.UNMATCHED_REVIEWS_SQL, 1),
+    "reviews_with_banks": (pw.reviews_with_banks, pw.REVIEWS_WITH_BANKS_SQL, None),
+    "constraint_violations": (pw.constraint_violations, pw.CONSTRAINT_VIOLATIONS_SQL, None),
+    "delete_banks_cascade": (pw.delete_banks_cascade, pw.DELETE_BANKS_CASCADE_SQL, 1),
+    "load_warehouse": (pw.load_warehouse, pw.LOAD_WAREHOUSE_SQL, 1),
+    "apply_review_batches": (pw.apply_review_batches, pw.APPLY_REVIEW_BATCHES_SQL, 1),
+    "review_share_by_bank": (pw.review_share_by_bank, pw.REVIEW_SHARE_BY_BANK_SQL, 1),
+    "rating_summary_by_bank": (pw.rating_summary_by_bank, pw.RATING_SUMMARY_BY_BANK_SQL, 1),
+    "rating_distribution": (pw.rating_distribution, pw.RATING_DISTRIBUTION_SQL, 2),
+    "sentiment_distribution": (pw.sentiment_distribution, pw.SENTIMENT_DISTRIBUTION_SQL, 2),
+    "theme_counts_by_bank": (pw.theme_counts_by_bank, pw.THEME_COUNTS_BY_BANK_SQL, 2),
+    "completeness_counts": (pw.completeness_counts, pw.COMPLETENESS_COUNTS_SQL, 1),
+    "recent_reviews": (pw.recent_reviews, pw.RECENT_REVIEWS_SQL, 1),
+    "top_negative_reviews": (pw.top_negative_reviews, pw.TOP_NEGATIVE_REVIEWS_SQL, 1),
+    "top_positive_reviews": (pw.top_positive_reviews, pw.TOP_POSITIVE_REVIEWS_SQL, 1),
+    "overall_statistics": (pw.overall_statistics, pw.OVERALL_STATISTICS_SQL, None),
 }
 
 
