@@ -17,10 +17,8 @@ from revlens.functions.text import adjacent_bigrams, normalize_text, without_sto
 
 
 def default_stop_words(spark: SparkSession | None = None) -> list[str]:
-    """Spark's built-in English stop-word list (181 words)."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    return list(StopWordsRemover.loadDefaultStopWords("english"))
+    """Spark's built-in English stop-word list (181 words), as stated in config."""
+    return list(config.ENGLISH_STOP_WORDS)
 
 
 def _terms(df: DataFrame, text_col: str, stop_words: Sequence[str]) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 
 from revlens.plans import cleaning as pc
 from revlens.plans import enrichment as pe
+from revlens.plans import keywords as pk
+from revlens.plans import reports as pr
 from revlens.plans import warehouse as pw
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
@@ -56,6 +58,31 @@ CASES = {
     "top_negative_reviews": (pw.top_negative_reviews, pw.TOP_NEGATIVE_REVIEWS_SQL, 1),
     "top_positive_reviews": (pw.top_positive_reviews, pw.TOP_POSITIVE_REVIEWS_SQL, 1),
     "overall_statistics": (pw.overall_statistics, pw.OVERALL_STATISTICS_SQL, None),
+    "value_counts": (pr.value_counts, pr.VALUE_COUNTS_SQL, 2),
+    "dataset_overview": (pr.dataset_overview, pr.DATASET_OVERVIEW_SQL, None),
+    "rating_stats": (pr.rating_stats, pr.RATING_STATS_SQL, 1),
+    "rating_box_stats": (pr.rating_box_stats, pr.RATING_BOX_STATS_SQL, 1),
+    "compare_banks": (pr.compare_banks, pr.COMPARE_BANKS_SQL, 1),
+    "sentiment_by_bank": (pr.sentiment_by_bank, pr.SENTIMENT_BY_BANK_SQL, 1),
+    "sentiment_by_bank_rating": (pr.sentiment_by_bank_rating, pr.SENTIMENT_BY_BANK_RATING_SQL, 2),
+    "sentiment_overall": (pr.sentiment_overall, pr.SENTIMENT_OVERALL_SQL, None),
+    "theme_distribution": (pr.theme_distribution, pr.THEME_DISTRIBUTION_SQL, 1),
+    "theme_coverage": (pr.theme_coverage, pr.THEME_COVERAGE_SQL, None),
+    "bank_rating_crosstab": (pr.bank_rating_crosstab, pr.BANK_RATING_CROSSTAB_SQL, 1),
+    "bank_sentiment_crosstab": (pr.bank_sentiment_crosstab, pr.BANK_SENTIMENT_CROSSTAB_SQL, 1),
+    "rating_sentiment_crosstab": (pr.rating_sentiment_crosstab, pr.RATING_SENTIMENT_CROSSTAB_SQL, 1),
+    "theme_matrix": (pr.theme_matrix, pr.THEME_MATRIX_SQL, 1),
+    "rank_banks": (pr.rank_banks, pr.RANK_BANKS_SQL, 1),
+    "kpi_checks": (pr.kpi_checks, pr.KPI_CHECKS_SQL, 1),
+    "top_themes": (pr.top_themes, pr.TOP_THEMES_SQL, 2),
+    "example_reviews": (pr.example_reviews, pr.EXAMPLE_REVIEWS_SQL, 3),
+    "sample_reviews": (pr.sample_reviews, pr.SAMPLE_REVIEWS_SQL, 1),
+    "satisfaction_drivers": (pr.satisfaction_drivers, pr.SATISFACTION_DRIVERS_SQL, 2),
+    "pain_points": (pr.pain_points, pr.PAIN_POINTS_SQL, 2),
+    "tfidf_matrix": (pk.tfidf_matrix, pk.TFIDF_MATRIX_SQL, 2),
+    "tfidf_keywords": (pk.tfidf_keywords, pk.TFIDF_KEYWORDS_SQL, 2),
+    "lemma_keywords": (pk.lemma_keywords, pk.LEMMA_KEYWORDS_SQL, 2),
+    "approx_term_frequencies": (pk.approx_term_frequencies, pk.APPROX_TERM_FREQUENCIES_SQL, 1),
 }
 
 
