@@ -13,6 +13,7 @@ from revlens.plans import enrichment as pe
 from revlens.plans import keywords as pk
 from revlens.plans import reports as pr
 from revlens.plans import warehouse as pw
+from revlens.streaming import jobs as ps
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -83,6 +84,9 @@ CASES = {
     "tfidf_keywords": (pk.tfidf_keywords, pk.TFIDF_KEYWORDS_SQL, 2),
     "lemma_keywords": (pk.lemma_keywords, pk.LEMMA_KEYWORDS_SQL, 2),
     "approx_term_frequencies": (pk.approx_term_frequencies, pk.APPROX_TERM_FREQUENCIES_SQL, 1),
+    "stream_ingest_payloads": (ps.stream_ingest_payloads, ps.STREAM_INGEST_PAYLOADS_SQL, 1),
+    "stream_latest_reviews": (ps.stream_latest_reviews, ps.STREAM_LATEST_REVIEWS_SQL, 1),
+    "stream_rating_counts": (ps.stream_rating_counts, ps.STREAM_RATING_COUNTS_SQL, 2),
 }
 
 
