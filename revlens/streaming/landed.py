@@ -27,9 +27,15 @@ def read_landed(
     schema: StructType = schemas.STORE_PAYLOADS,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """The landing folder as a stream of store records (new files are new records)."""
+    """The landing folder as a stream of store records (new files are new records).
+
+    With `recursive`, files in subfolders (one per landing drop) are read too.
+    """
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -76,12 +82,14 @@ def ingest_payloads_stream(
 def upsert_by_key(table: VersionedTable, changed: DataFrame, keys: Sequence[str], batch_id: int, schema: StructType) -> None:
     """Replace the rows of `keys` present in `changed` and publish version batch_id + 1.
 
-    A batch replayed after its version was published is skipped, so each batch is
-    applied exactly once.
+    A batch replayed after its version was published is not applied again, so each batch
+    is applied exactly once; it is still run (into the no-op sink) so the streaming state
+    of the replayed batch is committed.
     """
     version = batch_id + 1
     current = table.current_version()
     if current is not None and current >= version:
+        changed.write.format("noop").mode("overwrite").save()
         return
     existing = table.read(schema)
     rows = changed.select(*schema.fieldNames())
