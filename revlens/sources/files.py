@@ -29,7 +29,9 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field parses to nullValue and then to null; a quoted empty field
+    # parses to emptyValue. A NUL sentinel keeps "" from being taken for null.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
