@@ -84,3 +84,14 @@ def adjacent_bigrams(tokens: Column) -> Column:
         F.slice(tokens, F.lit(2), n),
         lambda a, b: F.concat_ws(" ", a, b),
     )
+
+
+def explode_values(values: Column) -> Column:
+    """Explode a computed array without Spark inferring a `size(array) > 0` filter.
+
+    `explode` makes the optimizer add that filter below the projection that builds the
+    array (and below any repartition), so the array would be computed twice per row.
+    `explode_outer` infers nothing; callers drop its null row of empty arrays with
+    `where(col.isNotNull())`. Only for arrays whose elements are never null.
+    """
+    return F.explode_outer(values)

@@ -35,8 +35,14 @@ def tag_themes(
     taxonomy order; null text gives an empty list.
     """
     text = normalize_text(F.col(text_col)) if normalized else F.lower(F.col(text_col))
-    themes = tag_themes_expr(text, taxonomy)
-    return df.withColumn("themes", themes).withColumn("theme_count", F.size("themes").cast("int"))
+    # The matched text is its own column so it is computed once, not once per keyword.
+    prepared = df.withColumn("_match_text", text)
+    themes = tag_themes_expr(F.col("_match_text"), taxonomy)
+    return (
+        prepared.withColumn("themes", themes)
+        .withColumn("theme_count", F.size("themes").cast("int"))
+        .drop("_match_text")
+    )
 
 
 def parse_theme_lists(df: DataFrame, col: str = "themes", out_col: str = "themes", count_col: str | None = "n_themes") -> DataFrame:
@@ -60,13 +66,13 @@ def lexicon_counts(
     each review and summed, so no phrase is matched across two reviews. All terms are
     summed in one aggregation pass, then turned into rows.
     """
-    lowered = F.lower(F.col(text_col))
+    lowered = F.col("_lowered")
     terms = [("positive", t) for t in positive] + [("negative", t) for t in negative]
     sums = [
         F.coalesce(F.sum(count_occurrences(lowered, t)), F.lit(0)).cast("long").alias(f"_t{i}")
         for i, (_, t) in enumerate(terms)
     ]
-    agg = df.groupBy(by).agg(*sums)
+    agg = df.select(by, F.lower(F.col(text_col)).alias("_lowered")).groupBy(by).agg(*sums)
     rows = F.array(
         *[
             F.struct(F.lit(p).alias("polarity"), F.lit(t).alias("term"), F.col(f"_t{i}").alias("count"))
@@ -117,6 +123,8 @@ class LexiconScorer:
     labels: Sequence[str] = (config.NEGATIVE, config.POSITIVE)
 
     def logits(self, text: Column) -> Column:
+        # lower() appears in every hit count; Spark evaluates the shared subexpression
+        # once per row inside the generated code of this single projection.
         lowered = F.lower(text)
         neg = lexicon_hits(lowered, self.negative).cast("double")
         pos = lexicon_hits(lowered, self.positive).cast("double")
@@ -164,6 +172,7 @@ def score_sentiment(
     scorer = scorer or LexiconScorer()
     text = F.col(text_col)
     with_logits = df.withColumn("_logits", scorer.logits(text))
+    with_logits = with_logits.select(*df.columns, "_logits")
     label, score = label_from_logits(F.col("_logits"), scorer.labels, text)
     return (
         with_logits.withColumn("sentiment_label", label)
@@ -182,10 +191,10 @@ def lexicon_sentiment(
 
     Ties go to NEGATIVE (the first label); blank text is NEUTRAL with 0.5.
     """
-    lowered = F.lower(F.col(text_col))
-    neg = lexicon_hits(lowered, negative)
-    pos = lexicon_hits(lowered, positive)
-    scored = df.withColumn("neg_hits", neg).withColumn("pos_hits", pos)
+    prepared = df.withColumn("_lowered", F.lower(F.col(text_col)))
+    neg = lexicon_hits(F.col("_lowered"), negative)
+    pos = lexicon_hits(F.col("_lowered"), positive)
+    scored = prepared.withColumn("neg_hits", neg).withColumn("pos_hits", pos).drop("_lowered")
     blank = is_blank(F.col(text_col))
     margin = F.abs(F.col("pos_hits") - F.col("neg_hits")).cast("double")
     return scored.withColumn(

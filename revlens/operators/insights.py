@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.numeric import percent
-from revlens.functions.text import count_occurrences
+from revlens.functions.text import count_occurrences, explode_values
 from revlens.functions.themes import parse_theme_list, taxonomy_position
 from revlens.operators.enrichment import cohort_flags, polarity_cohorts
 
@@ -56,7 +56,8 @@ def top_themes(
     percent of the group's rows; ties by taxonomy position, then theme."""
     totals = df.groupBy(by).agg(_count().alias("_rows"))
     counts = (
-        df.select(by, F.explode(F.array_distinct(_themes(themes_col, parsed))).alias("theme"))
+        df.select(by, explode_values(F.array_distinct(_themes(themes_col, parsed))).alias("theme"))
+        .where(F.col("theme").isNotNull())
         .groupBy(by, "theme")
         .agg(_count().cast("long").alias("count"))
     )
@@ -111,7 +112,8 @@ def _cohort_findings(
     pos, neg = cohort_flags(df, use_sentiment)
     rows = df.where(pos if cohort == "positive" else neg)
     theme_counts = (
-        rows.select(by, F.explode(_themes(themes_col, parsed)).alias("finding"))
+        rows.select(by, explode_values(_themes(themes_col, parsed)).alias("finding"))
+        .where(F.col("finding").isNotNull())
         .groupBy(by, "finding")
         .agg(_count().cast("long").alias("count"))
     )
@@ -123,8 +125,8 @@ def _cohort_findings(
         .where(F.col("_r") <= F.lit(n_themes))
         .select(by, F.lit("theme").alias("kind"), F.lit(0).alias("_kind_pos"), "finding", "count", "_r")
     )
-    lowered = F.lower(F.col("review"))
-    sums = rows.groupBy(by).agg(
+    lowered = F.col("_lowered")
+    sums = rows.select(by, F.lower(F.col("review")).alias("_lowered")).groupBy(by).agg(
         *[F.coalesce(F.sum(count_occurrences(lowered, t)), F.lit(0)).cast("long").alias(f"_t{i}") for i, t in enumerate(terms)]
     )
     term_rows = sums.select(
@@ -182,15 +184,46 @@ def pain_points(
     return _cohort_findings(df, "negative", terms, by, use_sentiment, n_themes, n_terms, limit, themes_col, parsed)
 
 
-def _rule_table(spark: SparkSession, preset: str) -> DataFrame:
+def fired_rules(pains: F.Column, drivers: F.Column, mean: F.Column, preset: str = "script") -> F.Column:
+    """The rules that fire for one group, in rule order, as array<struct<rule_no, priority,
+    action>>; when none fires, the single fallback rule 0 ('keep_monitoring').
+
+    Finding rules test exact membership of a finding in the group's pain-point or driver
+    list; rating rules test the unrounded mean. Evaluated per group row, with no join.
+    """
     used = set(config.PRESET_RULES[preset])
-    rows = [
-        (no, prio, action, source, finding)
-        for no, prio, action, source, findings in config.FINDING_RULES
-        if no in used
-        for finding in findings
-    ]
-    return spark.createDataFrame(rows, "rule_no int, priority string, action string, source string, finding string")
+    lists = {"pain": F.coalesce(pains, F.array().cast("array<string>")),
+             "driver": F.coalesce(drivers, F.array().cast("array<string>"))}
+
+    def rule(no: int, prio: str | None, action: str) -> F.Column:
+        return F.struct(
+            F.lit(no).cast("int").alias("rule_no"),
+            F.lit(prio).cast("string").alias("priority"),
+            F.lit(action).alias("action"),
+        )
+
+    candidates = []
+    for no, prio, action, source, findings in config.FINDING_RULES:
+        if no in used:
+            hit = F.arrays_overlap(lists[source], F.array(*[F.lit(f) for f in findings]))
+            candidates.append((no, F.when(F.coalesce(hit, F.lit(False)), rule(no, prio, action))))
+    for no, prio, action, lo, hi in config.RATING_RULES:
+        if no in used:
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (mean >= F.lit(lo))
+            if hi is not None:
+                cond = cond & (mean < F.lit(hi))
+            candidates.append((no, F.when(F.coalesce(cond, F.lit(False)), rule(no, prio, action))))
+    fired = F.array_compact(F.array(*[c for _, c in sorted(candidates, key=lambda x: x[0])]))
+    fallback = F.array(rule(0, None, config.FALLBACK_ACTION))
+    return F.when(F.size(fired) > 0, fired).otherwise(fallback)
+
+
+def _finding_lists(drivers: DataFrame, pains: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    d_list = drivers.groupBy(by).agg(_ordered_list("rank", "finding").alias("drivers"))
+    p_list = pains.groupBy(by).agg(_ordered_list("rank", "finding").alias("pain_points"))
+    return d_list, p_list
 
 
 def recommendations(
@@ -200,42 +233,15 @@ def recommendations(
     drivers: DataFrame | None = None,
     pains: DataFrame | None = None,
 ) -> DataFrame:
-    """Rule-based recommendations per group from pain points, drivers and mean rating.
-
-    Finding rules fire on exact membership of a finding; rating rules on the unrounded
-    mean. A group where nothing fires gets rule 0, 'keep_monitoring', with no priority.
-    """
-    spark = df.sparkSession
+    """Rule-based recommendations per group from pain points, drivers and mean rating:
+    one row per group and fired rule (rule 0, 'keep_monitoring', when none fires)."""
     drivers = drivers if drivers is not None else satisfaction_drivers(df, by)
     pains = pains if pains is not None else pain_points(df, by)
-    findings = pains.select(by, F.lit("pain").alias("source"), "finding").unionByName(
-        drivers.select(by, F.lit("driver").alias("source"), "finding")
-    )
-    rules = F.broadcast(_rule_table(spark, preset))  # a fixed literal table
-    fired = findings.join(rules, ["source", "finding"], "inner").select(by, "rule_no", "priority", "action").distinct()
+    d_list, p_list = _finding_lists(drivers, pains, by)
     means = df.groupBy(by).agg(F.avg("rating").alias("_mean"))
-    used = set(config.PRESET_RULES[preset])
-    rating_fired = None
-    for no, prio, action, lo, hi in config.RATING_RULES:
-        if no not in used:
-            continue
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_mean") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_mean") < F.lit(hi))
-        part = means.where(cond).select(
-            by, F.lit(no).alias("rule_no"), F.lit(prio).alias("priority"), F.lit(action).alias("action")
-        )
-        rating_fired = part if rating_fired is None else rating_fired.unionByName(part)
-    all_fired = fired if rating_fired is None else fired.unionByName(rating_fired)
-    quiet = means.select(by).join(all_fired.select(by).distinct(), by, "left_anti").select(
-        by,
-        F.lit(0).alias("rule_no"),
-        F.lit(None).cast("string").alias("priority"),
-        F.lit(config.FALLBACK_ACTION).alias("action"),
-    )
-    return all_fired.unionByName(quiet).select(by, F.col("rule_no").cast("int"), "priority", "action")
+    per_group = means.join(d_list, by, "left").join(p_list, by, "left")
+    rules = fired_rules(F.col("pain_points"), F.col("drivers"), F.col("_mean"), preset)
+    return per_group.select(by, F.inline(rules)).select(by, F.col("rule_no").cast("int"), "priority", "action")
 
 
 def _ordered_list(rank_col: str, value_col: str) -> F.Column:
@@ -254,25 +260,16 @@ def insight_report(df: DataFrame, by: str = "bank") -> DataFrame:
     """
     from revlens.operators.metrics import compare_banks
 
-    base = compare_banks(df, by)
-    drivers = satisfaction_drivers(df, by)
-    pains = pain_points(df, by)
+    base = compare_banks(df, by, ordered=False)
+    d_list, p_list = _finding_lists(satisfaction_drivers(df, by), pain_points(df, by), by)
     examples = example_reviews(df, by, n=1)
-    recs = recommendations(df, by, "script", drivers=drivers, pains=pains)
-    d_list = drivers.groupBy(by).agg(_ordered_list("rank", "finding").alias("drivers"))
-    p_list = pains.groupBy(by).agg(_ordered_list("rank", "finding").alias("pain_points"))
     ex = examples.groupBy(by).agg(
         F.max(F.when(F.col("cohort") == "positive", F.col("review"))).alias("positive_example"),
         F.max(F.when(F.col("cohort") == "negative", F.col("review"))).alias("negative_example"),
     )
-    r_list = recs.groupBy(by).agg(_ordered_list("rule_no", "action").alias("recommendations"))
     empty = F.array().cast("array<string>")
-    report = (
-        base.join(d_list, by, "left")
-        .join(p_list, by, "left")
-        .join(ex, by, "left")
-        .join(r_list, by, "left")
-    )
+    report = base.join(d_list, by, "left").join(p_list, by, "left").join(ex, by, "left")
+    actions = F.transform(fired_rules(F.col("pain_points"), F.col("drivers"), F.col("avg_rating")), lambda r: r["action"])
     return report.select(
         by,
         "total_reviews",
@@ -285,7 +282,7 @@ def insight_report(df: DataFrame, by: str = "bank") -> DataFrame:
         F.coalesce(F.col("pain_points"), empty).alias("pain_points"),
         "positive_example",
         "negative_example",
-        F.coalesce(F.col("recommendations"), F.array(F.lit(config.FALLBACK_ACTION))).alias("recommendations"),
+        actions.alias("recommendations"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.functions.text import adjacent_bigrams, normalize_text, without_stop_words, word_tokens
+from revlens.functions.text import adjacent_bigrams, explode_values, without_stop_words, word_tokens
 
 
 def default_stop_words(spark: SparkSession | None = None) -> list[str]:
@@ -28,24 +28,50 @@ def _terms(df: DataFrame, text_col: str, stop_words: Sequence[str]) -> DataFrame
     )
 
 
-def _tfidf(
+def term_frequencies(
     df: DataFrame,
-    group: Sequence[str],
-    doc: str,
-    text_col: str,
-    max_features: int,
-    min_df: int,
-    stop_words: Sequence[str] | None,
-) -> tuple[DataFrame, DataFrame]:
-    """Returns (weights: group + doc + term + weight, vocabulary: group + term + df + idf + N)."""
-    stop = list(stop_words) if stop_words is not None else default_stop_words(df.sparkSession)
+    group: Sequence[str] = (),
+    doc: str = "review_id",
+    text_col: str = "review",
+    stop_words: Sequence[str] | None = None,
+) -> DataFrame:
+    """Long table (group..., doc, term, tf) of unigram and bigram counts per review.
+
+    Each review's terms are exploded in its own task and counted with a map-side
+    combine, so the shuffle carries one row per distinct (review, term).
+    """
+    stop = list(stop_words) if stop_words is not None else default_stop_words()
     group = list(group)
     docs = df.select(*group, doc, text_col)
-    terms = _terms(docs, text_col, stop).select(*group, doc, F.explode("_terms").alias("term"))
-    tf = terms.groupBy(*group, doc, "term").agg(F.count(F.lit(1)).alias("tf"))
-    stats = tf.groupBy(*group, "term").agg(
-        F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total")
+    terms = (
+        _terms(docs, text_col, stop)
+        .select(*group, doc, explode_values(F.col("_terms")).alias("term"))
+        .where(F.col("term").isNotNull())
     )
+    return terms.groupBy(*group, doc, "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def document_counts(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Reviews per group (N of the idf), reviews without any term included."""
+    group = list(group)
+    counted = df.groupBy(*group) if group else df.groupBy()
+    return counted.agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def fit_tfidf(
+    tf: DataFrame,
+    n_docs: DataFrame,
+    group: Sequence[str] = (),
+    doc: str = "review_id",
+    max_features: int = 50,
+    min_df: int = 1,
+) -> tuple[DataFrame, DataFrame]:
+    """Vocabulary and normalised weights from a term-frequency table.
+
+    Returns (weights: group + doc + term + weight, vocabulary: group + term + df + idf + n_docs).
+    """
+    group = list(group)
+    stats = tf.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
     frequent = stats.where(F.col("df") >= F.lit(min_df))
     by_count = (F.col("total").desc(), F.col("term").asc())
     if group:
@@ -53,16 +79,11 @@ def _tfidf(
         # before the shuffle, so a large group never reaches one task whole.
         ranked = frequent.withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy(*by_count)))
         vocab = ranked.where(F.col("_r") <= F.lit(int(max_features))).drop("_r", "total")
+        vocab = vocab.join(n_docs, group, "inner")
     else:
         # Corpus-wide: a distributed top-k (each task keeps its best k, then they merge).
         vocab = frequent.orderBy(*by_count).limit(int(max_features)).drop("total")
-    n_docs = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("n_docs")) if group else docs.agg(
-        F.count(F.lit(1)).alias("n_docs")
-    )
-    if group:
-        vocab = vocab.join(n_docs, group, "inner")
-    else:
-        vocab = vocab.withColumn("n_docs", n_docs.scalar())
+        vocab = vocab.withColumn("n_docs", n_docs.select("n_docs").scalar())
     vocab = vocab.withColumn(
         "idf",
         F.log((F.lit(1.0) + F.col("n_docs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0),
@@ -78,6 +99,19 @@ def _tfidf(
     return weights, vocab
 
 
+def _tfidf(
+    df: DataFrame,
+    group: Sequence[str],
+    doc: str,
+    text_col: str,
+    max_features: int,
+    min_df: int,
+    stop_words: Sequence[str] | None,
+) -> tuple[DataFrame, DataFrame]:
+    tf = term_frequencies(df, group, doc, text_col, stop_words)
+    return fit_tfidf(tf, document_counts(df, group), group, doc, max_features, min_df)
+
+
 def tfidf_matrix(
     df: DataFrame,
     max_features: int = 50,
@@ -114,6 +148,11 @@ def tfidf_keywords(
     no kept term count too. An empty vocabulary gives no rows for that group.
     """
     weights, vocab = _tfidf(df, [by], doc, text_col, max_features, min_df, stop_words)
+    return keyword_scores(weights, vocab, by)
+
+
+def keyword_scores(weights: DataFrame, vocab: DataFrame, by: str = "bank") -> DataFrame:
+    """Rank a group's vocabulary by mean weight over all the group's reviews."""
     sums = weights.groupBy(by, "term").agg(F.sum("weight").alias("_sum"))
     scored = vocab.join(sums, [by, "term"], "left").withColumn(
         "score", F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("n_docs")
@@ -143,8 +182,8 @@ def lemma_keywords(
     fewer are dropped. A lookup table ignores context, so it approximates a tagger.
     """
     tokens = df.select(
-        by, F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit("[a-z]+"), 0)).alias("token")
-    )
+        by, explode_values(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit("[a-z]+"), 0)).alias("token")
+    ).where(F.col("token").isNotNull())
     lookup = lemmas.where(
         F.col("pos").isin(*keep_pos) & ~F.col("is_stop") & (F.length("lemma") > 2)
     ).select("token", "lemma")
@@ -169,7 +208,7 @@ def approx_term_frequencies(
     an approximate counter is met with zero error at the cost of one small shuffle.
     """
     tokens = without_stop_words(word_tokens(F.col(text_col), 2), stop_words)
-    counts = df.select(F.explode(tokens).alias("term")).groupBy("term").agg(
+    counts = df.select(explode_values(tokens).alias("term")).where(F.col("term").isNotNull()).groupBy("term").agg(
         F.count(F.lit(1)).alias("approx_count")
     )
     top = counts.orderBy(F.col("approx_count").desc(), F.col("term").asc()).limit(int(k))
@@ -237,7 +276,9 @@ def word_frequencies(
     )
     words = F.filter(words, lambda w: ~w.rlike(r"(?U)^\d+\z") & (F.length(w) > 0))
     tokenized = df.select(words.alias("_w"))
-    unigrams = tokenized.select(F.explode(F.filter("_w", lambda w: ~w.isin(stop))).alias("word"))
+    unigrams = tokenized.select(explode_values(F.filter("_w", lambda w: ~w.isin(stop))).alias("word")).where(
+        F.col("word").isNotNull()
+    )
     uni_counts = unigrams.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     std = _merge_plurals(uni_counts, "word")
     counts = uni_counts.join(std, "word").groupBy(F.col("std").alias("term")).agg(
@@ -248,7 +289,7 @@ def word_frequencies(
     else:
         n_words = uni_counts.agg(F.sum("count")).scalar()
         pairs = tokenized.select(
-            F.explode(
+            explode_values(
                 F.filter(
                     F.zip_with(
                         F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0))),
@@ -258,7 +299,7 @@ def word_frequencies(
                     lambda p: ~p["a"].isin(stop) & ~p["b"].isin(stop),
                 )
             ).alias("p")
-        ).select(F.concat_ws(" ", "p.a", "p.b").alias("pair"))
+        ).where(F.col("p").isNotNull()).select(F.concat_ws(" ", "p.a", "p.b").alias("pair"))
         pair_counts = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("count"))
         pair_std = _merge_plurals(pair_counts, "pair")
         pair_totals = pair_counts.join(pair_std, "pair").groupBy(F.col("std").alias("pair")).agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.numeric import decimal_round_half_up, percent, ratio_round_half_up, round6
+from revlens.functions.text import explode_values
 from revlens.functions.themes import parse_theme_list
 
 
@@ -92,7 +93,7 @@ def rating_box_stats(df: DataFrame, by: str = "bank") -> DataFrame:
     return whiskers.join(outliers, by)
 
 
-def compare_banks(df: DataFrame, by: str = "bank") -> DataFrame:
+def compare_banks(df: DataFrame, by: str = "bank", ordered: bool = True) -> DataFrame:
     """Volume, mean rating, high and low rating shares and label shares per group.
 
     Shares are percent of all the group's rows (unscored rows stay in the divisor);
@@ -106,7 +107,7 @@ def compare_banks(df: DataFrame, by: str = "bank") -> DataFrame:
         percent(_label(config.POSITIVE), _count()).alias("pct_positive"),
         percent(_label(config.NEGATIVE), _count()).alias("pct_negative"),
     )
-    return out.orderBy(F.col("avg_rating").desc(), F.col(by).asc())
+    return out.orderBy(F.col("avg_rating").desc(), F.col(by).asc()) if ordered else out
 
 
 def sentiment_by_bank(df: DataFrame, by: str = "bank") -> DataFrame:
@@ -160,7 +161,8 @@ def _themes(df: DataFrame, themes_col: str, parsed: bool) -> F.Column:
 def theme_distribution(df: DataFrame, k: int | None = None, themes_col: str = "themes", parsed: bool = False) -> DataFrame:
     """Array elements per theme and their percent of all rows (untagged rows included)."""
     total = df.agg(_count()).scalar()
-    counts = df.select(F.explode(_themes(df, themes_col, parsed)).alias("theme")).groupBy("theme").agg(
+    exploded = df.select(explode_values(_themes(df, themes_col, parsed)).alias("theme"))
+    counts = exploded.where(F.col("theme").isNotNull()).groupBy("theme").agg(
         _count().cast("long").alias("count")
     )
     out = counts.withColumn("percentage", percent("count", total)).orderBy(
@@ -212,7 +214,7 @@ def theme_matrix(
 
     Other theme strings are ignored; groups with none of the themes are absent.
     """
-    exploded = df.select(by, F.explode(_themes(df, themes_col, parsed)).alias("_theme")).where(
+    exploded = df.select(by, explode_values(_themes(df, themes_col, parsed)).alias("_theme")).where(
         F.col("_theme").isin(list(columns))
     )
     return exploded.groupBy(by).agg(
@@ -254,7 +256,8 @@ def kpi_checks(raw: DataFrame, stage: DataFrame, facts: DataFrame, targets: Mapp
     named = stage.where(F.col("bank") != F.lit(config.UNKNOWN_BANK))
     per_bank_min = named.groupBy("bank").agg(_count().alias("_n")).agg(F.min("_n")).scalar()
     themes_min = (
-        named.select("bank", F.explode(parse_theme_list(F.col("themes"))).alias("_t"))
+        named.select("bank", explode_values(parse_theme_list(F.col("themes"))).alias("_t"))
+        .where(F.col("_t").isNotNull())
         .groupBy("bank")
         .agg(F.count_distinct("_t").alias("_n"))
         .agg(F.min("_n"))

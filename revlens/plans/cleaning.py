@@ -13,7 +13,7 @@ from revlens.sources.files import read_by_bank, write_by_bank
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "raw_reviews")
+    return table(spark, root, "raw_reviews", spread_out=True)
 
 
 def dedup_reviews(spark: SparkSession, root: str) -> DataFrame:

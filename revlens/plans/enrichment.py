@@ -15,7 +15,7 @@ SCORED_COLUMNS = (*STAGE_BASE, "sentiment_label", "sentiment_score")
 
 
 def _stage(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "themed_reviews")
+    return table(spark, root, "themed_reviews", spread_out=True)
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:

@@ -7,21 +7,42 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.operators import keywords
-from revlens.plans._common import table
+from revlens.plans._common import run_dir, table
 
 
 def _stage(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "themed_reviews")
-
-
-def tfidf_matrix(spark: SparkSession, root: str, max_features: int = 50, min_df: int = 1) -> DataFrame:
-    """Corpus-wide TF-IDF weights of unigrams and bigrams per review."""
-    return keywords.tfidf_matrix(_stage(spark, root), max_features=max_features, min_df=min_df)
-
-
-def tfidf_keywords(spark: SparkSession, root: str, max_features: int = 30, min_df: int = 2) -> DataFrame:
-    """Keywords per bank by mean TF-IDF, fitted per bank."""
-    return keywords.tfidf_keywords(_stage(spark, root), max_features=max_features, min_df=min_df)
+    return table(spark, root, "themed_reviews", spread_out=True)
+
+
+def tfidf_matrix(
+    spark: SparkSession, root: str, max_features: int = 50, min_df: int = 1, out_dir: str | None = None
+) -> DataFrame:
+    """Corpus-wide TF-IDF weights of unigrams and bigrams per review (term frequencies
+    written once, as in tfidf_keywords)."""
+    out = run_dir(spark, "tfidf_matrix", out_dir)
+    stage = _stage(spark, root)
+    tf = keywords.term_frequencies(stage)
+    tf.write.mode("overwrite").parquet(f"{out}/term_frequencies")
+    tf = spark.read.parquet(f"{out}/term_frequencies")
+    weights, _ = keywords.fit_tfidf(tf, keywords.document_counts(stage), max_features=max_features, min_df=min_df)
+    return weights
+
+
+def tfidf_keywords(
+    spark: SparkSession, root: str, max_features: int = 30, min_df: int = 2, out_dir: str | None = None
+) -> DataFrame:
+    """Keywords per bank by mean TF-IDF, fitted per bank.
+
+    The term-frequency table feeds three branches (document frequencies, weights, norms);
+    it is written once and read back instead of tokenising the reviews three times.
+    """
+    out = run_dir(spark, "tfidf_keywords", out_dir)
+    stage = _stage(spark, root)
+    tf = keywords.term_frequencies(stage, ["bank"])
+    tf.write.mode("overwrite").parquet(f"{out}/term_frequencies")
+    tf = spark.read.parquet(f"{out}/term_frequencies")
+    weights, vocab = keywords.fit_tfidf(tf, keywords.document_counts(stage, ["bank"]), ["bank"], max_features=max_features, min_df=min_df)
+    return keywords.keyword_scores(weights, vocab, "bank")
 
 
 def lemma_keywords(spark: SparkSession, root: str, k: int = 30) -> DataFrame:

@@ -12,7 +12,7 @@ from revlens.plans._common import run_dir, table, write_report
 
 
 def _stage(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "themed_reviews")
+    return table(spark, root, "themed_reviews", spread_out=True)
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +107,14 @@ def recommendations(spark: SparkSession, root: str, preset: str = "script") -> D
 def insight_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The per-bank insight report, written as a table and returned from storage."""
     out = run_dir(spark, "insight_report", out_dir)
-    return write_report(spark, insights.insight_report(_stage(spark, root)), f"{out}/insight_report")
+    # Five branches (comparison, drivers, pain points, examples, rules) read the stage;
+    # it is kept in memory while the report is written, and rebuilt from its source if
+    # an executor holding part of it is lost.
+    stage = _stage(spark, root).persist()
+    try:
+        return write_report(spark, insights.insight_report(stage), f"{out}/insight_report")
+    finally:
+        stage.unpersist()
 
 
 def visualization_data(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -119,11 +126,12 @@ def visualization_data(spark: SparkSession, root: str, out_dir: str | None = Non
     theme matrix, and the word-cloud frequencies.
     """
     out = run_dir(spark, "visualization_data", out_dir)
-    stage = _stage(spark, root)
+    stage = _stage(spark, root).persist()
+    labels = list(config.LABELS)
     parts = {
-        "bank_rating": bank_rating_crosstab(spark, root),
-        "bank_sentiment": bank_sentiment_crosstab(spark, root),
-        "rating_sentiment": rating_sentiment_crosstab(spark, root),
+        "bank_rating": metrics.crosstab(stage.where(F.col("rating").isNotNull()), "bank", "rating", [1, 2, 3, 4, 5], ["r1", "r2", "r3", "r4", "r5"]),
+        "bank_sentiment": metrics.crosstab(stage, "bank", "sentiment_label", labels, ["positive", "negative", "neutral"]),
+        "rating_sentiment": metrics.crosstab(stage, "rating", "sentiment_label", labels, ["positive", "negative", "neutral"]),
         "rating_box": metrics.rating_box_stats(stage),
         "dashboard": metrics.compare_banks(stage).join(metrics.rank_banks(stage).drop("avg_rating"), "bank"),
         "theme_matrix": metrics.theme_matrix(stage),
@@ -143,6 +151,7 @@ def visualization_data(spark: SparkSession, root: str, out_dir: str | None = Non
                 F.lit(chart).alias("chart"), F.col(key).cast("string").alias("row_key"), F.inline(F.array(*values))
             )
         )
+    stage.unpersist()
     result = longs[0]
     for part in longs[1:]:
         result = result.unionByName(part)

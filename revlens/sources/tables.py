@@ -29,6 +29,20 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read into fewer partitions than the cluster has cores.
+
+    A small table stored as one file reads as one partition, which would run per-row
+    text work in a single task. Inputs that already have enough partitions (any large
+    table) are returned unchanged, so this costs nothing at scale.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def pad_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in order, adding absent ones as typed nulls."""
     present = set(df.columns)
