@@ -2,8 +2,8 @@
 
 Facts are kept as immutable Parquet snapshots (see sources.snapshots). Loads are
 validated against the warehouse rules first; a load that breaks any rule publishes
-nothing. Merges are full-outer joins on review_id, one shuffle of each side, with no
-per-row or per-batch loops.
+nothing. Merges join only the facts an update touches, with no per-row or per-batch
+loops.
 """
 
 from __future__ import annotations
@@ -184,27 +184,33 @@ def upsert_reviews(target: DataFrame, updates: DataFrame, load_ts: _dt.datetime
     New ids are inserted with their bank_id and source and created_at = load_ts. An
     existing id takes text, rating, date, label, score and themes from the update, even
     when null, and keeps bank_id, source and created_at. Facts without update are kept.
+
+    The fact table is only filtered by semi- and anti-joins on the update keys, which
+    Spark broadcasts when the load is small, so an ordinary load does not shuffle the
+    facts; only the touched facts are joined with their updates.
     """
-    t = target.select(*schemas.FACT_COLUMNS, F.lit(True).alias("_t_present"))
+    facts = target.select(*schemas.FACT_COLUMNS)
+    keys = updates.select("review_id")
+    untouched = facts.join(keys, "review_id", "left_anti")
+    touched = facts.join(keys, "review_id", "left_semi")
     u = updates.select(
         "review_id",
         *[F.col(c).alias(f"_u_{c}") for c in MERGED_COLUMNS],
         F.col("bank_id").alias("_u_bank_id"),
         F.col("source").alias("_u_source"),
-        F.lit(True).alias("_u_present"),
     )
-    joined = t.join(u, "review_id", "full_outer")
-    has_u = F.col("_u_present").isNotNull()
-    has_t = F.col("_t_present").isNotNull()
-    out = [F.col("review_id")]
-    for c in schemas.FACT_COLUMNS[1:]:
-        if c in MERGED_COLUMNS:
-            out.append(F.when(has_u, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "created_at":
-            out.append(F.when(has_t, F.col(c)).otherwise(_ts(load_ts)).alias(c))
-        else:
-            out.append(F.when(has_t, F.col(c)).otherwise(F.col(f"_u_{c}")).alias(c))
-    merged = joined.select(*out)
+    changed = touched.join(u, "review_id", "inner").select(
+        "review_id",
+        *[F.col(f"_u_{c}").alias(c) if c in MERGED_COLUMNS else F.col(c) for c in schemas.FACT_COLUMNS[1:]],
+    )
+    inserted = u.join(touched.select("review_id"), "review_id", "left_anti").select(
+        "review_id",
+        *[
+            F.col(f"_u_{c}").alias(c) if c != "created_at" else _ts(load_ts).alias(c)
+            for c in schemas.FACT_COLUMNS[1:]
+        ],
+    )
+    merged = untouched.unionByName(changed.select(*schemas.FACT_COLUMNS)).unionByName(inserted.select(*schemas.FACT_COLUMNS))
     return merged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.REVIEW_FACTS.fields])
 
 

@@ -60,6 +60,11 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     seen_in, seen_dedup, seen_out = Observation("rows_in"), Observation("after_dedup"), Observation("rows_out")
     raw_in = raw.select(*cleaning.RAW_COLUMNS).observe(seen_in, F.count(F.lit(1)).alias("n"))
     deduped = cleaning.dedup_reviews(raw_in).observe(seen_dedup, F.count(F.lit(1)).alias("n"))
+    # Imputation reads the deduplicated feed three times (group medians, overall median,
+    # rows); writing it once keeps the deduplication shuffle from running three times.
+    deduped_path = f"{out}/deduped"
+    deduped.write.mode("overwrite").parquet(deduped_path)
+    deduped = spark.read.schema(schemas.RAW_REVIEWS).parquet(deduped_path)
     staged = cleaning.impute_ratings(cleaning.drop_missing_text(deduped))
     staged = cleaning.normalize_dates(cleaning.fill_defaults(staged))
     staged = cleaning.filter_valid_ratings(cleaning.normalize_whitespace(staged))

@@ -32,6 +32,10 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/versions"
+        # (version, path, note) of the current snapshot as this writer last saw it; the
+        # log is read once, then kept up to date by this writer's own commits.
+        self._head: tuple[int, str, str | None] | None = None
+        self._loaded = False
 
     def _log(self) -> DataFrame | None:
         try:
@@ -42,22 +46,21 @@ class VersionedTable:
             return None
 
     def current_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        head = self.current()
+        return None if head is None else head[0]
 
     def snapshot_path(self, version: int) -> str:
         return f"{self.root}/snapshots/v{version:010d}"
 
-    def current(self):
+    def current(self, refresh: bool = False):
         """(version, path, note) of the current snapshot, or None."""
+        if self._loaded and not refresh:
+            return self._head
         log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("version", "path", "note").first()
-        return None if row is None else (int(row["version"]), row["path"], row["note"])
+        row = None if log is None else log.orderBy(F.col("version").desc()).select("version", "path", "note").first()
+        self._head = None if row is None else (int(row["version"]), row["path"], row["note"])
+        self._loaded = True
+        return self._head
 
     def read(self, schema: StructType | None = None) -> DataFrame | None:
         """The current snapshot, or None when nothing was published yet."""
@@ -73,6 +76,8 @@ class VersionedTable:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(version, path, note, now)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._head = (version, path, note)
+        self._loaded = True
 
     def register(self, path: str, note: str | None = None) -> int:
         """Adopt an existing, complete table as the first snapshot, without copying it."""
