@@ -14,7 +14,6 @@ from revlens.operators import warehouse as wh
 from revlens.operators import warehouse_queries as q
 from revlens.plans._common import log_figures, run_dir, table, write_report
 from revlens.sources.snapshots import VersionedTable
-from revlens.sources.tables import table_path
 
 DEFAULT_LOAD_TS = wh.DEFAULT_LOAD_TS
 
@@ -31,6 +30,12 @@ def _stage(spark, root):
     return table(spark, root, "themed_reviews")
 
 
+def _current(snapshots: VersionedTable, schema, fallback: DataFrame) -> DataFrame:
+    """The latest published snapshot, or `fallback` when none was published yet."""
+    published = snapshots.read(schema)
+    return fallback if published is None else published
+
+
 def to_fact_rows(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Stage rows shaped as warehouse facts; rows of unknown banks are skipped."""
     return wh.to_fact_rows(_stage(spark, root), _banks(spark, root), load_ts)
@@ -48,9 +53,8 @@ def seed_banks(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_L
     """Add registry banks missing from the dimension and publish the new dimension."""
     out = run_dir(spark, "seed_banks", out_dir)
     dims = VersionedTable(spark, f"{out}/warehouse/banks")
-    dims.register(table_path(root, "banks"), note="initial")
-    seeded = wh.seed_banks(dims.read(schemas.BANKS), table(spark, root, "apps"), load_ts)
-    dims.publish(seeded, note="seeded from the app registry")
+    base = _current(dims, schemas.BANKS, _banks(spark, root))
+    dims.publish(wh.seed_banks(base, table(spark, root, "apps"), load_ts), note="seeded from the app registry")
     return dims.read(schemas.BANKS)
 
 
@@ -80,15 +84,15 @@ def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAU
 
     Seeds missing registry banks, reports stage rows of unknown banks, validates the
     prepared rows, and on success publishes the merged snapshot atomically. On any
-    violation nothing is published and the current facts are returned unchanged.
+    violation nothing is published and the current facts are returned unchanged. Until
+    a snapshot is published under `out_dir`, the tables under `root` are current.
     """
     out = run_dir(spark, "load_warehouse", out_dir)
     dims = VersionedTable(spark, f"{out}/warehouse/banks")
     facts = VersionedTable(spark, f"{out}/warehouse/review_facts")
-    dims.register(table_path(root, "banks"), note="initial")
-    facts.register(table_path(root, "review_facts"), note="initial")
-    seeded = wh.seed_banks(dims.read(schemas.BANKS), table(spark, root, "apps"), load_ts)
-    dims.publish(seeded, note="seeded from the app registry")
+    current_banks = _current(dims, schemas.BANKS, _banks(spark, root))
+    current_facts = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root))
+    dims.publish(wh.seed_banks(current_banks, table(spark, root, "apps"), load_ts), note="seeded from the app registry")
     banks = dims.read(schemas.BANKS)
     stage = _stage(spark, root)
     write_report(
@@ -98,11 +102,10 @@ def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAU
     )
     prepared = wh.to_fact_rows(stage, banks, load_ts)
     violations = write_report(spark, wh.constraint_violations(prepared, banks, batch_col=None), f"{out}/reports/violations")
-    current = facts.read(schemas.REVIEW_FACTS)
     if not violations.isEmpty():
         log_figures("load_warehouse.rejected", {"violations": violations.count()})
-        return current
-    facts.publish(wh.upsert_reviews(current, prepared, load_ts), note="stage load")
+        return current_facts
+    facts.publish(wh.upsert_reviews(current_facts, prepared, load_ts), note="stage load")
     return facts.read(schemas.REVIEW_FACTS)
 
 
@@ -115,9 +118,9 @@ def apply_review_batches(spark: SparkSession, root: str, load_ts: _dt.datetime =
     """
     out = run_dir(spark, "apply_review_batches", out_dir)
     facts = VersionedTable(spark, f"{out}/warehouse/review_facts")
-    facts.register(table_path(root, "review_facts"), note="applied_through=")
-    current = facts.current()
-    applied_through = current[2].split("=", 1)[1] if current and current[2] and "=" in current[2] else ""
+    head = facts.current()
+    applied_through = head[2].split("=", 1)[1] if head and head[2] and "=" in head[2] else ""
+    current_facts = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root))
     updates = table(spark, root, "review_updates")
     if applied_through:
         updates = updates.where(F.col("batch_id") > F.lit(int(applied_through)))
@@ -127,8 +130,8 @@ def apply_review_batches(spark: SparkSession, root: str, load_ts: _dt.datetime =
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine/rows")
     top = updates.agg(F.max("batch_id")).first()[0]
     if top is None:
-        return facts.read(schemas.REVIEW_FACTS)
-    merged = wh.apply_review_batches(facts.read(schemas.REVIEW_FACTS), updates, banks, load_ts, violations)
+        return current_facts
+    merged = wh.apply_review_batches(current_facts, updates, banks, load_ts, violations)
     facts.publish(merged, note=f"applied_through={int(top)}")
     return facts.read(schemas.REVIEW_FACTS)
 
