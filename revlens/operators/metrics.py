@@ -291,3 +291,20 @@ def kpi_checks(raw: DataFrame, stage: DataFrame, facts: DataFrame, targets: Mapp
             )
         )
     return stage_stats.select(F.inline(F.array(*rows)))
+
+
+def theme_sentiment_by_bank(df: DataFrame, by: str = "bank", themes_col: str = "themes", parsed: bool = False) -> DataFrame:
+    """Per group and theme: reviews carrying the theme, their label counts, and the share
+    of NEGATIVE labels among them, showing which themes drive negative reviews.
+
+    A review counts once per theme however often the theme repeats in its list.
+    """
+    themes = F.array_distinct(_themes(df, themes_col, parsed))
+    rows = df.select(by, "sentiment_label", explode_values(themes).alias("theme")).where(F.col("theme").isNotNull())
+    out = rows.groupBy(by, "theme").agg(
+        _count().cast("long").alias("n_reviews"),
+        _label(config.POSITIVE).cast("long").alias("n_positive"),
+        _label(config.NEGATIVE).cast("long").alias("n_negative"),
+        _label(config.NEUTRAL).cast("long").alias("n_neutral"),
+    )
+    return out.withColumn("pct_negative", percent("n_negative", "n_reviews"))

@@ -197,3 +197,23 @@ def overall_statistics(banks: DataFrame, facts: DataFrame) -> DataFrame:
         "earliest_review",
         "latest_review",
     )
+
+
+def monthly_rating_trend(banks: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per bank and review month: fact count and mean rating (2 dp, half-up), to follow
+    satisfaction over time. Facts without a date are left out."""
+    stats = (
+        facts.where(F.col("review_date").isNotNull())
+        .groupBy("bank_id", F.trunc("review_date", "month").alias("month"))
+        .agg(_count().alias("n_reviews"), F.sum("rating").alias("_sum"))
+    )
+    return (
+        stats.join(banks.select("bank_id", "bank_name"), "bank_id", "inner")
+        .select(
+            "bank_name",
+            "month",
+            F.col("n_reviews").cast("long"),
+            ratio_round_half_up("_sum", "n_reviews", 2).alias("avg_rating"),
+        )
+        .orderBy("bank_name", "month")
+    )

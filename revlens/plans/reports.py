@@ -72,6 +72,11 @@ def theme_matrix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.theme_matrix(_stage(spark, root))
 
 
+def theme_sentiment_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    """Label counts and negative share per bank and theme of the enriched stage."""
+    return metrics.theme_sentiment_by_bank(_stage(spark, root))
+
+
 def rank_banks(spark: SparkSession, root: str) -> DataFrame:
     return metrics.rank_banks(_stage(spark, root))
 
@@ -396,3 +401,65 @@ SELECT bank, CAST(rank AS INTEGER) AS rank, finding, kind, count FROM ranked WHE
 
 SATISFACTION_DRIVERS_SQL = _findings_sql("rating >= 4 OR sentiment_label = 'POSITIVE'", config.POSITIVE_TERMS)
 PAIN_POINTS_SQL = _findings_sql("rating <= 2 OR sentiment_label = 'NEGATIVE'", config.NEGATIVE_TERMS)
+
+THEME_SENTIMENT_BY_BANK_SQL = f"""
+WITH p AS ({PARSED_STAGE_SQL}), e AS (SELECT bank, sentiment_label, unnest(list_distinct(tl)) AS theme FROM p)
+SELECT bank, theme, count(*) AS n_reviews,
+  count(*) FILTER (WHERE sentiment_label = 'POSITIVE') AS n_positive,
+  count(*) FILTER (WHERE sentiment_label = 'NEGATIVE') AS n_negative,
+  count(*) FILTER (WHERE sentiment_label = 'NEUTRAL') AS n_neutral,
+  100.0 * count(*) FILTER (WHERE sentiment_label = 'NEGATIVE') / count(*) AS pct_negative
+FROM e GROUP BY bank, theme
+"""
+
+
+def _rules_sql() -> str:
+    parts = []
+    used = set(config.PRESET_RULES["script"])
+    for no, prio, action, source, findings in config.FINDING_RULES:
+        if no in used:
+            col = "pains" if source == "pain" else "drivers"
+            lst = "[" + ", ".join(_q(f) for f in findings) + "]"
+            parts.append(f"SELECT bank, {no} AS rule_no, {_q(prio)} AS priority, {_q(action)} AS action FROM f WHERE list_has_any({col}, {lst})")
+    for no, prio, action, lo, hi in config.RATING_RULES:
+        if no in used:
+            conds = [c for c in (f"mean >= {lo}" if lo is not None else None, f"mean < {hi}" if hi is not None else None) if c]
+            parts.append(f"SELECT bank, {no}, {_q(prio)}, {_q(action)} FROM f WHERE " + " AND ".join(conds))
+    return "\nUNION ALL ".join(parts)
+
+
+_RECOMMENDATION_CTES = f"""
+d AS ({SATISFACTION_DRIVERS_SQL}),
+pn AS ({PAIN_POINTS_SQL}),
+m AS (SELECT bank, avg(rating) AS mean FROM themed_reviews GROUP BY bank),
+f AS (
+  SELECT m.bank, m.mean,
+    coalesce((SELECT list(finding ORDER BY rank) FROM pn WHERE pn.bank = m.bank), []) AS pains,
+    coalesce((SELECT list(finding ORDER BY rank) FROM d WHERE d.bank = m.bank), []) AS drivers
+  FROM m
+),
+fired AS ({_rules_sql()}),
+recs AS (
+  SELECT bank, CAST(rule_no AS INTEGER) AS rule_no, priority, action FROM fired
+  UNION ALL
+  SELECT bank, 0, CAST(NULL AS VARCHAR), 'keep_monitoring' FROM f
+  WHERE NOT EXISTS (SELECT 1 FROM fired WHERE fired.bank = f.bank)
+)"""
+
+RECOMMENDATIONS_SQL = "WITH " + _RECOMMENDATION_CTES + "\nSELECT * FROM recs"
+
+INSIGHT_REPORT_SQL = (
+    "WITH "
+    + _RECOMMENDATION_CTES
+    + f""",
+c AS ({COMPARE_BANKS_SQL}),
+ex AS ({EXAMPLE_REVIEWS_SQL}),
+acts AS (SELECT bank, list(action ORDER BY rule_no) AS recommendations FROM recs GROUP BY bank)
+SELECT c.bank, c.total_reviews, c.avg_rating, c.pct_high, c.pct_low, c.pct_positive, c.pct_negative,
+       f.drivers, f.pains AS pain_points,
+       (SELECT review FROM ex WHERE ex.bank = c.bank AND cohort = 'positive' AND rank = 1) AS positive_example,
+       (SELECT review FROM ex WHERE ex.bank = c.bank AND cohort = 'negative' AND rank = 1) AS negative_example,
+       acts.recommendations
+FROM c JOIN f ON c.bank = f.bank JOIN acts ON c.bank = acts.bank
+"""
+)

@@ -172,6 +172,10 @@ def top_positive_reviews(spark: SparkSession, root: str, n: int = 10, per_bank:
     return q.top_positive_reviews(_banks(spark, root), _facts(spark, root), n, per_bank)
 
 
+def monthly_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return q.monthly_rating_trend(_banks(spark, root), _facts(spark, root))
+
+
 def overall_statistics(spark: SparkSession, root: str) -> DataFrame:
     return q.overall_statistics(_banks(spark, root), _facts(spark, root))
 
@@ -379,3 +383,11 @@ SELECT (SELECT count(DISTINCT bank_id) FROM banks) AS total_banks,
        min(f.review_date) AS earliest_review, max(f.review_date) AS latest_review
 FROM banks b LEFT JOIN review_facts f ON f.bank_id = b.bank_id
 """
+
+MONTHLY_RATING_TREND_SQL = f"""
+SELECT b.bank_name, CAST(date_trunc('month', f.review_date) AS DATE) AS month, count(*) AS n_reviews,
+       {AVG2_SQL.format(s='sum(f.rating)', n='count(*)')} AS avg_rating
+FROM review_facts f JOIN banks b ON f.bank_id = b.bank_id
+WHERE f.review_date IS NOT NULL
+GROUP BY b.bank_name, CAST(date_trunc('month', f.review_date) AS DATE)
+"""

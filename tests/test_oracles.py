@@ -80,6 +80,10 @@ CASES = {
     "sample_reviews": (pr.sample_reviews, pr.SAMPLE_REVIEWS_SQL, 1),
     "satisfaction_drivers": (pr.satisfaction_drivers, pr.SATISFACTION_DRIVERS_SQL, 2),
     "pain_points": (pr.pain_points, pr.PAIN_POINTS_SQL, 2),
+    "recommendations": (pr.recommendations, pr.RECOMMENDATIONS_SQL, 2),
+    "insight_report": (pr.insight_report, pr.INSIGHT_REPORT_SQL, 1),
+    "theme_sentiment_by_bank": (pr.theme_sentiment_by_bank, pr.THEME_SENTIMENT_BY_BANK_SQL, 2),
+    "monthly_rating_trend": (pw.monthly_rating_trend, pw.MONTHLY_RATING_TREND_SQL, 2),
     "tfidf_matrix": (pk.tfidf_matrix, pk.TFIDF_MATRIX_SQL, 2),
     "tfidf_keywords": (pk.tfidf_keywords, pk.TFIDF_KEYWORDS_SQL, 2),
     "lemma_keywords": (pk.lemma_keywords, pk.LEMMA_KEYWORDS_SQL, 2),
