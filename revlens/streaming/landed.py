@@ -4,21 +4,19 @@ Each job reads the landing folder as a file stream and writes through `foreachBa
 into outputs keyed by the micro-batch id: a replayed batch (after a crash between
 writing and committing its offsets) rewrites exactly its own output, so no record is
 lost or written twice. Aggregating jobs keep their running state in the checkpoint's
-state store and upsert the changed keys into a versioned snapshot table, one version
-per micro-batch.
+state store and write the changed keys of each micro-batch as a delta of a keyed table,
+so a micro-batch costs its own size, not the size of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlens import schemas
 from revlens.operators import ingest
-from revlens.sources.snapshots import VersionedTable
+from revlens.sources.deltas import KeyedDeltaTable
 
 
 def read_landed(
@@ -79,37 +77,14 @@ def ingest_payloads_stream(
     return feed_path
 
 
-def upsert_by_key(table: VersionedTable, changed: DataFrame, keys: Sequence[str], batch_id: int, schema: StructType) -> None:
-    """Replace the rows of `keys` present in `changed` and publish version batch_id + 1.
-
-    A batch replayed after its version was published is not applied again, so each batch
-    is applied exactly once; it is still run (into the no-op sink) so the streaming state
-    of the replayed batch is committed.
-    """
-    version = batch_id + 1
-    current = table.current_version()
-    if current is not None and current >= version:
-        changed.write.format("noop").mode("overwrite").save()
-        return
-    existing = table.read(schema)
-    rows = changed.select(*schema.fieldNames())
-    if existing is not None:
-        rows = existing.join(changed.select(*keys), list(keys), "left_anti").unionByName(rows)
-    table.publish(rows, version=version, note=f"batch={batch_id}")
-
-
-LATEST_SCHEMA = StructType(
-    [f for f in schemas.STORE_PAYLOADS.fields if f.name in ("review_key", "app_id", "content", "score", "at", "fetched_at", "ingest_seq")]
-)
-
-
-def latest_reviews_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> VersionedTable:
+def latest_reviews_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> KeyedDeltaTable:
     """Maintain the current version of every store review from the record stream.
 
     The current version of a review_key is its record with the greatest ingest_seq
     (landing order decides, however old `at` is); times_seen counts its records and
     first_fetched_at is their earliest fetch time. Running state lives in the state
-    store; changed keys are upserted into a snapshot table each micro-batch.
+    store; each micro-batch writes its changed keys as a delta of the current-review
+    table.
     """
     latest = F.max(
         F.struct("ingest_seq", "app_id", "content", "score", "at", "fetched_at")
@@ -130,18 +105,17 @@ def latest_reviews_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str
         F.col("times_seen").cast("long"),
         "first_fetched_at",
     )
-    table = VersionedTable(stream.sparkSession, table_dir)
-    out_schema = shaped.schema
+    table = KeyedDeltaTable(stream.sparkSession, table_dir, ["review_key"], shaped.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(table, batch, ["review_key"], batch_id, out_schema)
+        table.write_batch(batch, batch_id)
 
     writer = shaped.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     _run(writer, once)
     return table
 
 
-def rating_counts_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> VersionedTable:
+def rating_counts_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> KeyedDeltaTable:
     """Running per-app, per-day record counts and mean stars, late records included.
 
     No watermark is set on purpose: a record landing years after its review day still
@@ -158,11 +132,10 @@ def rating_counts_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str,
         )
         .select("app_id", "review_day", F.col("n_records").cast("long"), F.col("n_scored").cast("long"), "mean_score")
     )
-    table = VersionedTable(stream.sparkSession, table_dir)
-    out_schema = agg.schema
+    table = KeyedDeltaTable(stream.sparkSession, table_dir, ["app_id", "review_day"], agg.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(table, batch, ["app_id", "review_day"], batch_id, out_schema)
+        table.write_batch(batch, batch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     _run(writer, once)

@@ -88,3 +88,18 @@ def test_latest_reviews_and_counts_match_batch(spark, root_small):
     )
     cols = want_counts.columns
     assert_same_rows(spark_rows(counts.read(), cols), spark_rows(want_counts, cols), key_len=2)
+
+
+def test_keyed_delta_table_compaction(spark):
+    from revlens.sources.deltas import KeyedDeltaTable
+
+    schema = "k string, v long"
+    table = KeyedDeltaTable(spark, tempfile.mkdtemp(prefix="revlens-deltas-"), ["k"], spark.createDataFrame([], schema).schema)
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    table.compact(1)
+    table.write_batch(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
+    table.write_batch(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)  # a replayed batch
+    got = sorted((r.k, r.v) for r in table.read().collect())
+    assert got == [("a", 2), ("b", 3), ("c", 3)]
+    assert sorted((r.k, r.v) for r in table.read_until(1).collect()) == [("a", 2), ("b", 1)]
