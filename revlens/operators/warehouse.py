@@ -26,7 +26,9 @@ KEPT_COLUMNS = ("bank_id", "source", "created_at")
 
 
 def _ts(load_ts: _dt.datetime) -> Column:
-    return F.lit(load_ts).cast("timestamp_ntz")
+    """The load time as a timestamp without zone, built from its text so that neither
+    the Python process's nor the session's time zone can shift it."""
+    return F.lit(load_ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def score_to_decimal(score: Column) -> Column:
