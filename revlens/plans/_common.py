@@ -25,7 +25,7 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 def write_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a small report table and return it read back from storage."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

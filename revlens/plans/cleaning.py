@@ -63,7 +63,7 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     # Imputation reads the deduplicated feed three times (group medians, overall median,
     # rows); writing it once keeps the deduplication shuffle from running three times.
     deduped_path = f"{out}/deduped"
-    deduped.write.mode("overwrite").parquet(deduped_path)
+    deduped.write.parquet(deduped_path)
     deduped = spark.read.schema(schemas.RAW_REVIEWS).parquet(deduped_path)
     staged = cleaning.impute_ratings(cleaning.drop_missing_text(deduped))
     staged = cleaning.normalize_dates(cleaning.fill_defaults(staged))
@@ -71,15 +71,15 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     # Numbering reads its input three times; write the cleaned rows once so the
     # deduplication and imputation shuffles are not repeated.
     staged_path = f"{out}/staged"
-    staged.observe(seen_out, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(staged_path)
+    staged.observe(seen_out, F.count(F.lit(1)).alias("n")).write.parquet(staged_path)
     cleaned = cleaning.assign_review_ids(spark.read.parquet(staged_path)).select(*cleaning.CLEAN_COLUMNS)
     stage_path = f"{out}/cleaned"
-    cleaned.write.mode("overwrite").parquet(stage_path)
+    cleaned.write.parquet(stage_path)
     audit = cleaning.audit_from_counts(seen_in.get["n"], seen_dedup.get["n"], seen_out.get["n"])
     log_figures("clean_reviews.audit", audit)
-    spark.createDataFrame([audit], "rows_in long, duplicates_removed long, rows_out long, rows_removed long").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/reports/cleaning_audit")
+    spark.createDataFrame([audit], "rows_in long, duplicates_removed long, rows_out long, rows_removed long").write.parquet(
+        f"{out}/reports/cleaning_audit"
+    )
     stage = spark.read.schema(schemas.CLEANED).parquet(stage_path)
     write_report(spark, cleaning.missing_profile(stage), f"{out}/reports/missing_after_clean")
     return stage
@@ -105,7 +105,7 @@ def run_collection(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Collect the raw feed, write it whole and per bank, report rows per bank; return it."""
     feed = ingest.collect_reviews(table(spark, root, "store_payloads"), table(spark, root, "apps"))
     feed_path = f"{out}/raw_feed"
-    feed.write.mode("overwrite").parquet(feed_path)
+    feed.write.parquet(feed_path)
     written = spark.read.schema(schemas.RAW_REVIEWS).parquet(feed_path)
     write_by_bank(written, f"{out}/raw_by_bank")
     write_report(

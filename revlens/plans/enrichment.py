@@ -62,7 +62,7 @@ def tag_themes(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     out = run_dir(spark, "tag_themes", out_dir)
     tagged = enrichment.tag_themes(_stage(spark, root))
     path = f"{out}/themed"
-    tagged.write.mode("overwrite").parquet(path)
+    tagged.write.parquet(path)
     themed = spark.read.parquet(path)
     write_report(spark, metrics.theme_distribution(themed, parsed=True), f"{out}/reports/theme_distribution")
     write_report(spark, metrics.theme_coverage(themed, parsed=True), f"{out}/reports/theme_coverage")
@@ -76,7 +76,7 @@ def score_sentiment(spark: SparkSession, root: str, out_dir: str | None = None,
     cleaned = _stage(spark, root).select(*STAGE_BASE)
     scored = enrichment.score_sentiment(cleaned, scorer).select(*SCORED_COLUMNS)
     path = f"{out}/scored"
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.parquet(path)
     written = spark.read.parquet(path)
     write_report(spark, metrics.sentiment_overall(written), f"{out}/reports/sentiment_overall")
     return written
@@ -89,7 +89,7 @@ def enrich_reviews(spark: SparkSession, root: str, out_dir: str | None = None, s
     scored = score_sentiment(spark, root, out_dir=out, scorer=scorer)
     themed = enrichment.tag_themes(scored)
     path = f"{out}/themed"
-    themed.write.mode("overwrite").parquet(path)
+    themed.write.parquet(path)
     written = spark.read.parquet(path)
     write_report(spark, keywords.tfidf_keywords(written), f"{out}/reports/keywords_by_bank")
     write_report(spark, metrics.theme_distribution(written, parsed=True), f"{out}/reports/theme_distribution")

@@ -1,14 +1,15 @@
 """Incremental cleaning: clean only newly arrived raw rows and append them to the cleaned
 stage with ids that continue where the last increment stopped.
 
-State kept next to the cleaned stage, one immutable copy per increment:
-  keys/v<n>      the (review, bank) keys that survived deduplication so far;
-  hist/v<n>      rating histograms: per bank for the group medians, and of all ratings
-                 after the group fill for the overall median (exact medians from counts);
-  progress       a versioned one-row table (last ingest_seq, last review_id). Publishing
-                 it is the commit point of an increment.
-A run first reads the committed progress, so a run that stopped half-way is redone from
-the last committed increment; its partial outputs are rewritten, never appended twice.
+Each attempt at an increment writes into its own folder `increments/<n>/<attempt>/`:
+  keys       the (review, bank) keys that survived deduplication so far;
+  hist       rating histograms: per bank for the group medians, and of all ratings after
+             the group fill for the overall median (exact medians from counts);
+  cleaned    the increment's cleaned rows.
+A versioned one-row `progress` table (last ingest_seq, last review_id and the folders of
+the committed increments) is published last and is the commit point. A run that stopped
+half-way leaves an attempt folder nobody reads; the next run redoes the increment in a
+new folder, so nothing is written twice and nothing is overwritten.
 
 Medians of earlier increments stay frozen: a rating filled in increment 1 is not
 refilled when increment 2 moves the bank median. Ids are stable for the same reason.
@@ -18,12 +19,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from revlens import schemas
 from revlens.operators import cleaning
 from revlens.plans._common import run_dir, table
 from revlens.sources.snapshots import VersionedTable
+from revlens.sources.workspace import attempt_id
 
 KEYS_SCHEMA = StructType([StructField("review", StringType()), StructField("bank", StringType())])
 HIST_SCHEMA = StructType(
@@ -34,7 +36,14 @@ HIST_SCHEMA = StructType(
         StructField("n", LongType()),
     ]
 )
-PROGRESS_SCHEMA = StructType([StructField("last_seq", LongType()), StructField("last_id", LongType())])
+PROGRESS_SCHEMA = StructType(
+    [
+        StructField("last_seq", LongType()),
+        StructField("last_id", LongType()),
+        StructField("state_dir", StringType()),
+        StructField("cleaned_dirs", ArrayType(StringType())),
+    ]
+)
 
 
 def _null_safe_anti(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
@@ -50,22 +59,24 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str) -> Data
     if committed:
         row = spark.read.schema(PROGRESS_SCHEMA).parquet(committed[1]).first()
         last_seq, last_id = row["last_seq"], row["last_id"]
-        keys_old = spark.read.schema(KEYS_SCHEMA).parquet(f"{state_dir}/keys/v{version}")
-        hist_old = spark.read.schema(HIST_SCHEMA).parquet(f"{state_dir}/hist/v{version}")
+        cleaned_dirs = list(row["cleaned_dirs"])
+        keys_old = spark.read.schema(KEYS_SCHEMA).parquet(f"{row['state_dir']}/keys")
+        hist_old = spark.read.schema(HIST_SCHEMA).parquet(f"{row['state_dir']}/hist")
     else:
-        last_seq, last_id = None, 0
+        last_seq, last_id, cleaned_dirs = None, 0, []
         keys_old = spark.createDataFrame([], KEYS_SCHEMA)
         hist_old = spark.createDataFrame([], HIST_SCHEMA)
     new = raw.select(*cleaning.RAW_COLUMNS)
     if last_seq is not None:
         new = new.where(F.col("ingest_seq") > F.lit(last_seq))
     nxt = version + 1
+    work = f"{state_dir}/increments/{nxt}/{attempt_id()}"
 
     # 1-2: first copy per key within the increment and never seen before; drop null text.
     firsts = cleaning.dedup_reviews(new)
     survivors = _null_safe_anti(firsts, keys_old, ["review", "bank"])
-    survivors_path = f"{state_dir}/work/v{nxt}/survivors"
-    survivors.write.mode("overwrite").parquet(survivors_path)
+    survivors_path = f"{work}/survivors"
+    survivors.write.parquet(survivors_path)
     survivors = spark.read.schema(schemas.RAW_REVIEWS).parquet(survivors_path)
     kept = cleaning.drop_missing_text(survivors).withColumn("rating", cleaning.nan_to_null("rating"))
 
@@ -99,35 +110,33 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str) -> Data
     staged = cleaning.filter_valid_ratings(
         cleaning.normalize_whitespace(cleaning.normalize_dates(cleaning.fill_defaults(imputed)))
     )
-    staged_path = f"{state_dir}/work/v{nxt}/staged"
-    staged.write.mode("overwrite").parquet(staged_path)
+    staged_path = f"{work}/staged"
+    staged.write.parquet(staged_path)
     numbered = cleaning.assign_review_ids(spark.read.parquet(staged_path), id_col="_local")
     out = numbered.withColumn("review_id", (F.col("_local") + F.lit(int(last_id))).cast("long"))
-    out.select(*cleaning.CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/cleaned/increment={nxt}")
+    out.select(*cleaning.CLEAN_COLUMNS).write.parquet(f"{work}/cleaned")
 
     # State of the next increment, then the commit point.
-    keys_old.unionByName(survivors.select("review", "bank")).write.mode("overwrite").parquet(f"{state_dir}/keys/v{nxt}")
+    keys_old.unionByName(survivors.select("review", "bank")).write.parquet(f"{work}/keys")
     hist_new = bank_hist.select(F.lit("bank").alias("kind"), "bank", "rating", "n").unionByName(
         filled_hist.select(F.lit("filled").alias("kind"), F.lit(None).cast("string").alias("bank"), "rating", "n")
     )
-    hist_new.write.mode("overwrite").parquet(f"{state_dir}/hist/v{nxt}")
-    added = spark.read.parquet(f"{state_dir}/cleaned/increment={nxt}").count()
+    hist_new.write.parquet(f"{work}/hist")
+    added = spark.read.parquet(f"{work}/cleaned").count()
     top = new.agg(F.max("ingest_seq")).first()[0]
     new_seq = top if top is not None else last_seq
-    progress.publish(
-        spark.createDataFrame([(new_seq, int(last_id) + added)], PROGRESS_SCHEMA), version=nxt, note=f"increment={nxt}"
-    )
+    row = (new_seq, int(last_id) + added, work, [*cleaned_dirs, f"{work}/cleaned"])
+    progress.publish(spark.createDataFrame([row], PROGRESS_SCHEMA), version=nxt, note=f"increment={nxt}")
     return read_cleaned(spark, state_dir)
 
 
 def read_cleaned(spark: SparkSession, state_dir: str) -> DataFrame:
     """All committed increments of the cleaned stage."""
-    progress = VersionedTable(spark, f"{state_dir}/progress")
-    committed = progress.current()
+    committed = VersionedTable(spark, f"{state_dir}/progress").current()
     if committed is None:
         return spark.createDataFrame([], schemas.CLEANED)
-    stage = spark.read.parquet(f"{state_dir}/cleaned")
-    return stage.where(F.col("increment") <= F.lit(committed[0])).select(*schemas.CLEANED.fieldNames())
+    dirs = spark.read.schema(PROGRESS_SCHEMA).parquet(committed[1]).first()["cleaned_dirs"]
+    return spark.read.schema(schemas.CLEANED).parquet(*dirs)
 
 
 def incremental_clean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def tfidf_matrix(
     out = run_dir(spark, "tfidf_matrix", out_dir)
     stage = _stage(spark, root)
     tf = keywords.term_frequencies(stage)
-    tf.write.mode("overwrite").parquet(f"{out}/term_frequencies")
+    tf.write.parquet(f"{out}/term_frequencies")
     tf = spark.read.parquet(f"{out}/term_frequencies")
     weights, _ = keywords.fit_tfidf(tf, keywords.document_counts(stage), max_features=max_features, min_df=min_df)
     return weights
@@ -39,7 +39,7 @@ def tfidf_keywords(
     out = run_dir(spark, "tfidf_keywords", out_dir)
     stage = _stage(spark, root)
     tf = keywords.term_frequencies(stage, ["bank"])
-    tf.write.mode("overwrite").parquet(f"{out}/term_frequencies")
+    tf.write.parquet(f"{out}/term_frequencies")
     tf = spark.read.parquet(f"{out}/term_frequencies")
     weights, vocab = keywords.fit_tfidf(tf, keywords.document_counts(stage, ["bank"]), ["bank"], max_features=max_features, min_df=min_df)
     return keywords.keyword_scores(weights, vocab, "bank")

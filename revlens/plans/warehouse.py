@@ -14,6 +14,7 @@ from revlens.operators import warehouse as wh
 from revlens.operators import warehouse_queries as q
 from revlens.plans._common import log_figures, run_dir, table, write_report
 from revlens.sources.snapshots import VersionedTable
+from revlens.sources.workspace import attempt_id
 
 DEFAULT_LOAD_TS = wh.DEFAULT_LOAD_TS
 
@@ -88,6 +89,7 @@ def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAU
     a snapshot is published under `out_dir`, the tables under `root` are current.
     """
     out = run_dir(spark, "load_warehouse", out_dir)
+    reports = f"{out}/attempts/{attempt_id()}"
     dims = VersionedTable(spark, f"{out}/warehouse/banks")
     facts = VersionedTable(spark, f"{out}/warehouse/review_facts")
     current_banks = _current(dims, schemas.BANKS, _banks(spark, root))
@@ -98,10 +100,10 @@ def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAU
     write_report(
         spark,
         wh.unmatched_reviews(stage, banks).groupBy("bank").agg(F.count(F.lit(1)).alias("rows")),
-        f"{out}/reports/unmatched_per_bank",
+        f"{reports}/unmatched_per_bank",
     )
     prepared = wh.to_fact_rows(stage, banks, load_ts)
-    violations = write_report(spark, wh.constraint_violations(prepared, banks, batch_col=None), f"{out}/reports/violations")
+    violations = write_report(spark, wh.constraint_violations(prepared, banks, batch_col=None), f"{reports}/violations")
     if not violations.isEmpty():
         log_figures("load_warehouse.rejected", {"violations": violations.count()})
         return current_facts
@@ -111,12 +113,14 @@ def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAU
 
 def apply_review_batches(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS, out_dir: str | None = None) -> DataFrame:
     """Apply the incoming load batches in batch order, rejecting whole batches that break
-    a rule; rejected rows are quarantined with their violations.
+    a rule; rejected rows are quarantined next to their violations, in a folder of this
+    attempt under `out_dir/attempts/`.
 
     The snapshot log records the last batch folded into each snapshot, so a rerun over the
     same folder after a stop skips batches already applied and applies none twice.
     """
     out = run_dir(spark, "apply_review_batches", out_dir)
+    reports = f"{out}/attempts/{attempt_id()}"
     facts = VersionedTable(spark, f"{out}/warehouse/review_facts")
     head = facts.current()
     applied_through = head[2].split("=", 1)[1] if head and head[2] and "=" in head[2] else ""
@@ -125,9 +129,9 @@ def apply_review_batches(spark: SparkSession, root: str, load_ts: _dt.datetime =
     if applied_through:
         updates = updates.where(F.col("batch_id") > F.lit(int(applied_through)))
     banks = _banks(spark, root)
-    violations = write_report(spark, wh.constraint_violations(updates, banks), f"{out}/reports/violations")
+    violations = write_report(spark, wh.constraint_violations(updates, banks), f"{reports}/violations")
     rejected = updates.join(violations.select("batch_id").distinct(), "batch_id", "left_semi")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine/rows")
+    rejected.write.parquet(f"{reports}/quarantine")
     top = updates.agg(F.max("batch_id")).first()[0]
     if top is None:
         return current_facts

@@ -1,9 +1,9 @@
 """A keyed table kept as per-batch deltas: writes cost the size of a batch, not the table.
 
-Each micro-batch writes the rows whose key changed into its own folder
-`deltas/batch_id=<n>`; writing a batch again (a replay after a crash) rewrites exactly
-that folder, so every batch lands once. Readers take, per key, the row of the newest
-batch. `compact` folds the deltas up to a batch into a base snapshot `base/through=<n>`;
+Each micro-batch writes the rows whose key changed into its own folder under
+`deltas/batch_id=<n>/`; a replay after a crash writes a second attempt with the same
+rows, and readers keep one attempt per batch, so every batch counts once. Readers take, per key, the row of the newest
+batch. `compact` folds the deltas up to a batch into a base snapshot under `base/`;
 readers then combine the newest base with the deltas after it. Nothing is deleted: older
 deltas and bases stay until their owner removes them.
 """
@@ -16,6 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revlens.sources.workspace import attempt_id
+
+
+def write_batch_attempt(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one batch's rows to a new attempt folder `<root>/batch_id=<n>/attempt=<id>`.
+
+    A replayed batch writes another attempt with the same rows instead of replacing the
+    first; readers keep one attempt per batch (see read_batches). A failed attempt leaves
+    no visible files, because Spark publishes a write's files only when it commits.
+    """
+    path = f"{root}/batch_id={int(batch_id)}/attempt={attempt_id()}"
+    df.write.parquet(path)
+    return path
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All batches under `root`, one committed attempt each (the earliest), with batch_id."""
+    try:
+        rows = spark.read.parquet(root)
+        rows.schema
+    except Exception:  # nothing written yet
+        return None
+    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
 
 class KeyedDeltaTable:
     """Rows unique by `keys`, written as batch deltas and read as the latest per key."""
@@ -27,24 +52,15 @@ class KeyedDeltaTable:
         self.schema = schema
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the changed rows of one batch (idempotent per batch id)."""
-        rows = changed.select(*self.schema.fieldNames())
-        rows.write.mode("overwrite").parquet(f"{self.root}/deltas/batch_id={int(batch_id)}")
-
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(path)
-            df.schema
-            return df
-        except Exception:  # nothing written there yet
-            return None
+        """Store the changed rows of one batch; a replay of the batch stores nothing new."""
+        write_batch_attempt(changed.select(*self.schema.fieldNames()), f"{self.root}/deltas", batch_id)
 
     def _base(self) -> tuple[int, DataFrame | None]:
-        bases = self._read(f"{self.root}/base")
+        bases = read_batches(self.spark, f"{self.root}/base")
         if bases is None:
             return -1, None
-        top = bases.agg(F.max("through")).first()[0]
-        newest = bases.where(F.col("through") == F.lit(top)).drop("through")
+        top = bases.agg(F.max("batch_id")).first()[0]
+        newest = bases.where(F.col("batch_id") == F.lit(top)).drop("batch_id")
         return int(top), newest
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -56,7 +72,7 @@ class KeyedDeltaTable:
     def read(self) -> DataFrame:
         """The latest row of every key: the newest base, overridden by later deltas."""
         through, base = self._base()
-        deltas = self._read(f"{self.root}/deltas")
+        deltas = read_batches(self.spark, f"{self.root}/deltas")
         parts = []
         if base is not None:
             parts.append(base.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(through).cast("long")))
@@ -71,12 +87,12 @@ class KeyedDeltaTable:
 
     def compact(self, through: int) -> None:
         """Fold every delta up to batch `through` into a new base snapshot."""
-        self.read_until(through).write.mode("overwrite").parquet(f"{self.root}/base/through={int(through)}")
+        write_batch_attempt(self.read_until(through), f"{self.root}/base", through)
 
     def read_until(self, through: int) -> DataFrame:
         """The table as it stood after batch `through`."""
         base_through, base = self._base()
-        deltas = self._read(f"{self.root}/deltas")
+        deltas = read_batches(self.spark, f"{self.root}/deltas")
         parts = []
         if base is not None and base_through <= through:
             parts.append(base.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(base_through).cast("long")))

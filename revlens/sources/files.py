@@ -38,21 +38,25 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite a stage's output. Array columns become JSON text in CSV."""
+def write_stage(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write a stage's output (array columns become JSON text in CSV).
+
+    The default refuses to replace an existing output; jobs write each run into a new
+    folder instead, so a new copy never removes an older one.
+    """
     if fmt == "csv":
-        write_stage_csv(df, path)
+        write_stage_csv(df, path, mode)
     else:
-        df.write.mode("overwrite").format(fmt).save(path)
+        df.write.mode(mode).format(fmt).save(path)
 
 
-def write_stage_csv(df: DataFrame, path: str) -> None:
-    """Write a stage as headed CSV, overwriting earlier output; arrays are stored as JSON."""
+def write_stage_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a stage as headed CSV; arrays are stored as JSON."""
     cols = [
         F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.select(*cols).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_stage_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -75,7 +79,9 @@ def bank_folder(bank: F.Column) -> F.Column:
     return F.coalesce(F.concat(readable, F.lit("-"), digest), F.lit("null"))
 
 
-def write_by_bank(df: DataFrame, path: str, bank_col: str = "bank", parts_hint: int | None = None) -> None:
+def write_by_bank(
+    df: DataFrame, path: str, bank_col: str = "bank", parts_hint: int | None = None, mode: str = "errorifexists"
+) -> None:
     """Write one output folder per distinct bank value (null banks in their own folder).
 
     Rows are range-partitioned on (bank, ingest order) first, so a bank holding a large
@@ -87,7 +93,7 @@ def write_by_bank(df: DataFrame, path: str, bank_col: str = "bank", parts_hint:
     order_cols = [c for c in ("ingest_seq", "review_id") if c in df.columns]
     routed = df.withColumn("bank_key", bank_folder(F.col(bank_col)))
     routed = routed.repartitionByRange(n, F.col("bank_key"), *[F.col(c) for c in order_cols])
-    routed.write.mode("overwrite").partitionBy("bank_key").parquet(path)
+    routed.write.mode(mode).partitionBy("bank_key").parquet(path)
 
 
 def read_by_bank(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

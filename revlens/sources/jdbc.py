@@ -16,7 +16,7 @@ def write_jdbc(
     df: DataFrame,
     url: str,
     table: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     batchsize: int = 10_000,
     num_partitions: int | None = None,
     properties: dict[str, str] | None = None,

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from revlens.sources.workspace import attempt_id
+
 _LOG_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -50,7 +52,8 @@ class VersionedTable:
         return None if head is None else head[0]
 
     def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshots/v{version:010d}"
+        """A new folder for one attempt at writing `version`; attempts never share one."""
+        return f"{self.root}/snapshots/v{version:010d}-{attempt_id()}"
 
     def current(self, refresh: bool = False):
         """(version, path, note) of the current snapshot, or None."""
@@ -90,8 +93,8 @@ class VersionedTable:
     def publish(self, df: DataFrame, version: int | None = None, note: str | None = None) -> int:
         """Write `df` as a new snapshot and make it current; returns its version.
 
-        Rewriting an uncommitted version (after a crash mid-write) overwrites only that
-        version's own folder, never the current snapshot.
+        Every attempt writes its own folder, so a retry after a crash mid-write neither
+        touches the current snapshot nor the leftovers of the failed attempt.
         """
         current = self.current_version()
         if version is None:
@@ -99,6 +102,6 @@ class VersionedTable:
         if current is not None and version <= current:
             raise ValueError(f"version {version} is not newer than current {current}")
         path = self.snapshot_path(version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         self._append_log(version, path, note)
         return version

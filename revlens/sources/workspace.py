@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def attempt_id() -> str:
+    """A unique, time-ordered name for one attempt at writing something."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job`; runs never share or overwrite each other."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

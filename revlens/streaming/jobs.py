@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens import schemas
 from revlens.plans._common import run_dir, table
+from revlens.sources.deltas import read_batches
 from revlens.streaming.landed import (
     ingest_payloads_stream,
     latest_reviews_stream,
@@ -22,7 +23,7 @@ def stream_ingest_payloads(spark: SparkSession, root: str, out_dir: str | None =
     """Stream landed records into the raw feed; returns the raw feed after the stream."""
     out = run_dir(spark, "stream_ingest_payloads", out_dir)
     feed = ingest_payloads_stream(_landed(spark, root), table(spark, root, "apps"), out, f"{out}/checkpoint")
-    return spark.read.parquet(feed).select(*schemas.RAW_REVIEWS.fieldNames())
+    return read_batches(spark, feed).select(*schemas.RAW_REVIEWS.fieldNames())
 
 
 def stream_latest_reviews(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

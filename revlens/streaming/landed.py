@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from revlens import schemas
 from revlens.operators import ingest
-from revlens.sources.deltas import KeyedDeltaTable
+from revlens.sources.deltas import KeyedDeltaTable, write_batch_attempt
 
 
 def read_landed(
@@ -60,17 +60,16 @@ def ingest_payloads_stream(
     """Append registered-app records, mapped to the raw feed schema, to `<out>/raw_feed`;
     count records of unlisted apps per batch in `<out>/reports/unlisted_apps`.
 
-    Returns the raw feed folder. Stopping and restarting with the same checkpoint resumes
-    where the last committed batch ended.
+    Returns the raw feed folder; read it with `revlens.sources.deltas.read_batches`.
+    Stopping and restarting with the same checkpoint resumes where the last committed
+    batch ended.
     """
     feed_path = f"{out_dir}/raw_feed"
     unlisted_path = f"{out_dir}/reports/unlisted_apps"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        mapped = ingest.map_payloads(batch, apps)
-        mapped.write.mode("overwrite").parquet(f"{feed_path}/batch_id={batch_id}")
-        unlisted = ingest.unlisted_app_records(batch, apps).withColumn("batch_id", F.lit(batch_id))
-        unlisted.write.mode("overwrite").parquet(f"{unlisted_path}/batch_id={batch_id}")
+        write_batch_attempt(ingest.map_payloads(batch, apps), feed_path, batch_id)
+        write_batch_attempt(ingest.unlisted_app_records(batch, apps), unlisted_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     _run(writer, once)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens import schemas
 from revlens.operators import ingest
+from revlens.sources.deltas import read_batches
 from revlens.streaming.landed import (
     ingest_payloads_stream,
     latest_reviews_stream,
@@ -55,7 +56,7 @@ def test_ingest_resumes_and_replays_exactly_once(spark, root_small):
     _drop_last_commit(cp)
     _land(spark, payloads, landing, *ranges[2], "part2")
     feed = ingest_payloads_stream(_stream(spark, landing), apps, out, cp)
-    got = spark.read.parquet(feed).select(*schemas.RAW_REVIEWS.fieldNames())
+    got = read_batches(spark, feed).select(*schemas.RAW_REVIEWS.fieldNames())
     want = ingest.map_payloads(payloads, apps)
     cols = got.columns
     assert_same_rows(spark_rows(got, cols), spark_rows(want, cols), key_len=1)

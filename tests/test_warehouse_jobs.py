@@ -39,7 +39,9 @@ def test_rejected_load_publishes_nothing(spark, root_small):
     facts = spark.read.schema(schemas.REVIEW_FACTS).parquet(f"{root}/review_facts.parquet")
     assert got.exceptAll(facts).count() == 0 and facts.exceptAll(got).count() == 0
     assert VersionedTable(spark, f"{out}/warehouse/review_facts").current_version() is None
-    violations = spark.read.parquet(f"{out}/reports/violations")
+    attempts = os.listdir(f"{out}/attempts")
+    assert len(attempts) == 1
+    violations = spark.read.parquet(f"{out}/attempts/{attempts[0]}/violations")
     assert violations.where(F.col("rule") == "rating_range").count() == 1
 
 
