@@ -10,23 +10,27 @@ def assign_dense_ids(df: DataFrame, order_col: str, id_col: str, buckets: int |
     """Number rows 1..N by ascending `order_col` (unique, non-null), with no gaps or repeats.
 
     A global `row_number()` window would move every row to one task. Instead the order
-    key's exact range is cut into equal-width buckets; rows are numbered within their
-    bucket by a window partitioned on the bucket, and each bucket's offset is a running
-    sum over the small table of bucket counts (one row per bucket, broadcast).
+    key is cut into ranges at approximate quantiles; rows are numbered within their range
+    by a window partitioned on the range, and each range's offset is a running sum over
+    the small table of range counts (one row per range, broadcast).
 
-    The bucket is a pure function of the order key and exact aggregates (min and max),
-    so every recomputation of any part of the plan gives the same numbering. The input is
-    read three times (range, counts, numbering); callers with an expensive input should
-    write it out first.
+    The cut points are computed once and become literals of the plan, so the range of a
+    row is a fixed function of its key: every recomputation of any part of the plan gives
+    the same numbering. Quantile cut points keep the ranges balanced however the keys are
+    spread (gaps, clusters). The input is read twice more (cut points, counts); callers
+    with an expensive input should write it out first.
     """
     spark = df.sparkSession
     n = buckets or 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    key = F.col(order_col).cast("decimal(38,0)")
-    lo = df.agg(F.min(order_col).cast("decimal(38,0)")).scalar()
-    hi = df.agg(F.max(order_col).cast("decimal(38,0)")).scalar()
-    span = hi - lo + F.lit(1)
-    bucket = F.floor((key - lo) * F.lit(n) / span).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
+    probs = [i / n for i in range(1, n)]
+    cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n)))) if n > 1 else []
+    key = F.col(order_col)
+    if cuts:
+        bounds = F.array(*[F.lit(c) for c in cuts])
+        bucket = F.size(F.filter(bounds, lambda b: b <= key.cast("double")))
+    else:
+        bucket = F.lit(0)
+    tagged = df.withColumn("_bucket", bucket.cast("int"))
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
@@ -35,7 +39,7 @@ def assign_dense_ids(df: DataFrame, order_col: str, id_col: str, buckets: int |
             F.lit(0),
         ).alias("_offset"),
     )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(order_col)))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
     return (
         tagged.withColumn("_pos", within)
         .join(F.broadcast(offsets), "_bucket")

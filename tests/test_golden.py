@@ -303,3 +303,12 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, parts):
     df = spark.createDataFrame([(s,) for s in seqs], "ingest_seq long").repartition(parts)
     got = {r.ingest_seq: r.review_id for r in cleaning.assign_review_ids(df).collect()}
     assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+
+
+def test_dense_ids_balance_clustered_keys(spark):
+    # Two far-apart clusters of keys: equal-width ranges would put each cluster in one range.
+    seqs = list(range(1, 501)) + list(range(10**15, 10**15 + 500))
+    df = spark.createDataFrame([(s,) for s in seqs], "ingest_seq long").repartition(4)
+    out = cleaning.assign_review_ids(df)
+    got = {r.ingest_seq: r.review_id for r in out.collect()}
+    assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
