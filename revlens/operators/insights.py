@@ -70,24 +70,33 @@ def top_themes(
     )
 
 
-def example_reviews(df: DataFrame, by: str = "bank", n: int = 2, use_sentiment: bool = True) -> DataFrame:
+def example_reviews(
+    df: DataFrame, by: str = "bank", n: int = 2, use_sentiment: bool = True, chars: int | None = None
+) -> DataFrame:
     """Per group and cohort, the n most extreme reviews: highest-rated of the positive
-    cohort, lowest-rated of the negative, ties by review_id."""
+    cohort, lowest-rated of the negative, ties by review_id; with `chars`, the text is cut
+    to that many characters."""
     pos, neg = cohort_flags(df, use_sentiment)
     cohorts = F.array_compact(F.array(F.when(pos, F.lit("positive")), F.when(neg, F.lit("negative"))))
     rows = df.select(by, "review_id", "review", "rating", F.explode(cohorts).alias("cohort"))
     key = F.when(F.col("cohort") == "positive", -F.col("rating")).otherwise(F.col("rating"))
     w = Window.partitionBy(by, "cohort").orderBy(key.asc(), F.col("review_id").asc())
     ranked = rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(int(n)))
-    return ranked.select(by, "cohort", "rank", "review_id", "review", "rating")
+    text = F.col("review") if chars is None else F.substring(F.col("review"), 1, int(chars))
+    return ranked.select(by, "cohort", "rank", "review_id", text.alias("review"), "rating")
 
 
-def sample_reviews(df: DataFrame, n: int = 10, seed: int | None = 42, chars: int | None = None) -> DataFrame:
+def sample_reviews(
+    df: DataFrame, n: int = 10, seed: int | None = 42, chars: int | None = None, where: F.Column | None = None
+) -> DataFrame:
     """A repeatable sample: the n smallest review_ids, or with a seed the n rows with the
-    smallest md5('<seed>:<review_id>'); text optionally cut to `chars` characters.
+    smallest md5('<seed>:<review_id>'); text optionally cut to `chars` characters, rows
+    optionally limited by a `where` condition (for example, tagged reviews only).
 
     The hash makes the sample independent of partitioning and reproducible anywhere.
     """
+    if where is not None:
+        df = df.where(where)
     if seed is None:
         picked = df.orderBy(F.col("review_id").asc()).limit(int(n))
     else:

@@ -312,3 +312,12 @@ def test_dense_ids_balance_clustered_keys(spark):
     out = cleaning.assign_review_ids(df)
     got = {r.ingest_seq: r.review_id for r in out.collect()}
     assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+
+
+def test_sample_and_examples_options(spark):
+    rows = [("A", "x" * 300, 5, "POSITIVE", "['T']"), ("A", "short", 1, "NEGATIVE", "[]"), ("A", "mid", 3, None, None)]
+    df = _stage(spark, rows)
+    ex = insights.example_reviews(df, n=1, chars=150).collect()
+    assert {len(r.review) for r in ex} <= {150, 5}
+    tagged = insights.sample_reviews(df, n=10, seed=None, where=F.col("theme_count").isNotNull() | F.col("themes").isNotNull())
+    assert {r.review_id for r in tagged.collect()} == {0, 1}
