@@ -7,7 +7,7 @@ lexicon totals, which are one grouped aggregation with map-side combining.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,7 +146,6 @@ class BatchModelScorer:
     labels: Sequence[str]
     batch_size: int = 32
     max_chars: int | None = 2048
-    extra: dict = field(default_factory=dict)
 
     def logits(self, text: Column) -> Column:
         from pyspark.ml.functions import predict_batch_udf

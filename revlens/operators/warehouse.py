@@ -20,9 +20,9 @@ from revlens.functions.themes import parse_theme_list
 
 DEFAULT_LOAD_TS = _dt.datetime(2026, 8, 1, 0, 0, 0)
 
-# Columns an upsert overwrites on an existing fact, even with null; the rest are kept.
+# Columns an upsert replaces on an existing fact, even with null; bank_id, source and
+# created_at are kept.
 MERGED_COLUMNS = ("review_text", "rating", "review_date", "sentiment_label", "sentiment_score", "themes")
-KEPT_COLUMNS = ("bank_id", "source", "created_at")
 
 
 def _ts(load_ts: _dt.datetime) -> Column:
