@@ -308,3 +308,35 @@ def theme_sentiment_by_bank(df: DataFrame, by: str = "bank", themes_col: str = "
         _label(config.NEUTRAL).cast("long").alias("n_neutral"),
     )
     return out.withColumn("pct_negative", percent("n_negative", "n_reviews"))
+
+
+def review_length_profile(df: DataFrame, by: str = "bank", text_col: str = "review") -> DataFrame:
+    """Per group: reviews, and the minimum, quartiles, maximum and mean of their length in
+    characters, plus the mean number of words (runs of non-space characters).
+
+    Quartiles are exact and linear between order statistics; lengths take a bounded set
+    of values, so the histogram behind each group stays small however large it is.
+    """
+    chars = F.length(F.col(text_col)).cast("double")
+    words = F.regexp_count(F.col(text_col), F.lit(r"\S+")).cast("double")
+    rows = df.where(F.col(text_col).isNotNull()).select(by, chars.alias("_chars"), words.alias("_words"))
+    q = F.percentile("_chars", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    agg = rows.groupBy(by).agg(
+        _count().cast("long").alias("n_reviews"),
+        F.min("_chars").alias("min_chars"),
+        q.alias("_q"),
+        F.max("_chars").alias("max_chars"),
+        F.avg("_chars").alias("mean_chars"),
+        F.avg("_words").alias("mean_words"),
+    )
+    return agg.select(
+        by,
+        "n_reviews",
+        "min_chars",
+        F.col("_q")[0].alias("q1_chars"),
+        F.col("_q")[1].alias("median_chars"),
+        F.col("_q")[2].alias("q3_chars"),
+        "max_chars",
+        "mean_chars",
+        "mean_words",
+    )

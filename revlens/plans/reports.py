@@ -72,6 +72,11 @@ def theme_matrix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.theme_matrix(_stage(spark, root))
 
 
+def review_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Text length quantiles and word counts per bank of the enriched stage."""
+    return metrics.review_length_profile(_stage(spark, root))
+
+
 def theme_sentiment_by_bank(spark: SparkSession, root: str) -> DataFrame:
     """Label counts and negative share per bank and theme of the enriched stage."""
     return metrics.theme_sentiment_by_bank(_stage(spark, root))
@@ -463,3 +468,15 @@ SELECT c.bank, c.total_reviews, c.avg_rating, c.pct_high, c.pct_low, c.pct_posit
 FROM c JOIN f ON c.bank = f.bank JOIN acts ON c.bank = acts.bank
 """
 )
+
+REVIEW_LENGTH_PROFILE_SQL = """
+WITH r AS (
+  SELECT bank, CAST(length(review) AS DOUBLE) AS c,
+         CAST(len(regexp_extract_all(review, '\\S+')) AS DOUBLE) AS w
+  FROM themed_reviews WHERE review IS NOT NULL
+)
+SELECT bank, count(*) AS n_reviews, min(c) AS min_chars, quantile_cont(c, 0.25) AS q1_chars,
+       quantile_cont(c, 0.5) AS median_chars, quantile_cont(c, 0.75) AS q3_chars, max(c) AS max_chars,
+       avg(c) AS mean_chars, avg(w) AS mean_words
+FROM r GROUP BY bank
+"""

@@ -82,6 +82,7 @@ CASES = {
     "pain_points": (pr.pain_points, pr.PAIN_POINTS_SQL, 2),
     "recommendations": (pr.recommendations, pr.RECOMMENDATIONS_SQL, 2),
     "insight_report": (pr.insight_report, pr.INSIGHT_REPORT_SQL, 1),
+    "review_length_profile": (pr.review_length_profile, pr.REVIEW_LENGTH_PROFILE_SQL, 1),
     "theme_sentiment_by_bank": (pr.theme_sentiment_by_bank, pr.THEME_SENTIMENT_BY_BANK_SQL, 2),
     "monthly_rating_trend": (pw.monthly_rating_trend, pw.MONTHLY_RATING_TREND_SQL, 2),
     "tfidf_matrix": (pk.tfidf_matrix, pk.TFIDF_MATRIX_SQL, 2),
