@@ -117,14 +117,7 @@ def recommendations(spark: SparkSession, root: str, preset: str = "script") -> D
 def insight_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The per-bank insight report, written as a table and returned from storage."""
     out = run_dir(spark, "insight_report", out_dir)
-    # Five branches (comparison, drivers, pain points, examples, rules) read the stage;
-    # it is kept in memory while the report is written, and rebuilt from its source if
-    # an executor holding part of it is lost.
-    stage = _stage(spark, root).persist()
-    try:
-        return write_report(spark, insights.insight_report(stage), f"{out}/insight_report")
-    finally:
-        stage.unpersist()
+    return write_report(spark, insights.insight_report(_stage(spark, root)), f"{out}/insight_report")
 
 
 def visualization_data(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -136,6 +129,8 @@ def visualization_data(spark: SparkSession, root: str, out_dir: str | None = Non
     theme matrix, and the word-cloud frequencies.
     """
     out = run_dir(spark, "visualization_data", out_dir)
+    # Each chart is written by its own job; the stage is kept in memory across them and
+    # rebuilt from its source if an executor holding part of it is lost.
     stage = _stage(spark, root).persist()
     labels = list(config.LABELS)
     parts = {
