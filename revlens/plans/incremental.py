@@ -51,9 +51,10 @@ def _null_safe_anti(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFram
     return df.join(keys, cond, "left_anti")
 
 
-def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str) -> DataFrame:
-    """Clean the rows of `raw` newer than the last committed increment and append them."""
-    progress = VersionedTable(spark, f"{state_dir}/progress")
+def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str, new: bool = False) -> DataFrame:
+    """Clean the rows of `raw` newer than the last committed increment and append them;
+    `new=True` says `state_dir` was just created and holds no state yet."""
+    progress = VersionedTable(spark, f"{state_dir}/progress", new=new)
     committed = progress.current()
     version = committed[0] if committed else 0
     if committed:
@@ -127,12 +128,12 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str) -> Data
     new_seq = top if top is not None else last_seq
     row = (new_seq, int(last_id) + added, work, [*cleaned_dirs, f"{work}/cleaned"])
     progress.publish(spark.createDataFrame([row], PROGRESS_SCHEMA), version=nxt, note=f"increment={nxt}")
-    return read_cleaned(spark, state_dir)
+    return read_cleaned(spark, state_dir, progress)
 
 
-def read_cleaned(spark: SparkSession, state_dir: str) -> DataFrame:
+def read_cleaned(spark: SparkSession, state_dir: str, progress: VersionedTable | None = None) -> DataFrame:
     """All committed increments of the cleaned stage."""
-    committed = VersionedTable(spark, f"{state_dir}/progress").current()
+    committed = (progress or VersionedTable(spark, f"{state_dir}/progress")).current()
     if committed is None:
         return spark.createDataFrame([], schemas.CLEANED)
     dirs = spark.read.schema(PROGRESS_SCHEMA).parquet(committed[1]).first()["cleaned_dirs"]
@@ -143,4 +144,4 @@ def incremental_clean(spark: SparkSession, root: str, out_dir: str | None = None
     """Clean the raw feed rows that arrived since the last run into the cleaned stage kept
     under `out_dir` (a fresh folder means every row is new) and return the whole stage."""
     state = run_dir(spark, "incremental_clean", out_dir)
-    return clean_increment(spark, table(spark, root, "raw_reviews"), state)
+    return clean_increment(spark, table(spark, root, "raw_reviews"), state, new=out_dir is None)

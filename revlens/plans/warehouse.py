@@ -53,7 +53,7 @@ def unmatched_reviews(spark: SparkSession, root: str, out_dir: str | None = None
 def seed_banks(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS, out_dir: str | None = None) -> DataFrame:
     """Add registry banks missing from the dimension and publish the new dimension."""
     out = run_dir(spark, "seed_banks", out_dir)
-    dims = VersionedTable(spark, f"{out}/warehouse/banks")
+    dims = VersionedTable(spark, f"{out}/warehouse/banks", new=out_dir is None)
     base = _current(dims, schemas.BANKS, _banks(spark, root))
     dims.publish(wh.seed_banks(base, table(spark, root, "apps"), load_ts), note="seeded from the app registry")
     return dims.read(schemas.BANKS)
@@ -73,8 +73,8 @@ def delete_banks_cascade(spark: SparkSession, root: str, names: Sequence[str] =
     """Delete the named banks and their facts; publish both remaining tables."""
     out = run_dir(spark, "delete_banks_cascade", out_dir)
     banks, facts = wh.delete_banks_cascade(_banks(spark, root), _facts(spark, root), names)
-    dims = VersionedTable(spark, f"{out}/warehouse/banks")
-    fact_table = VersionedTable(spark, f"{out}/warehouse/review_facts")
+    dims = VersionedTable(spark, f"{out}/warehouse/banks", new=out_dir is None)
+    fact_table = VersionedTable(spark, f"{out}/warehouse/review_facts", new=out_dir is None)
     dims.publish(banks, note=f"deleted {list(names)}")
     fact_table.publish(facts, note=f"deleted facts of {list(names)}")
     return fact_table.read(schemas.REVIEW_FACTS).select("review_id", "bank_id")
@@ -90,8 +90,8 @@ def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAU
     """
     out = run_dir(spark, "load_warehouse", out_dir)
     reports = f"{out}/attempts/{attempt_id()}"
-    dims = VersionedTable(spark, f"{out}/warehouse/banks")
-    facts = VersionedTable(spark, f"{out}/warehouse/review_facts")
+    dims = VersionedTable(spark, f"{out}/warehouse/banks", new=out_dir is None)
+    facts = VersionedTable(spark, f"{out}/warehouse/review_facts", new=out_dir is None)
     current_banks = _current(dims, schemas.BANKS, _banks(spark, root))
     current_facts = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root))
     dims.publish(wh.seed_banks(current_banks, table(spark, root, "apps"), load_ts), note="seeded from the app registry")
@@ -121,7 +121,7 @@ def apply_review_batches(spark: SparkSession, root: str, load_ts: _dt.datetime =
     """
     out = run_dir(spark, "apply_review_batches", out_dir)
     reports = f"{out}/attempts/{attempt_id()}"
-    facts = VersionedTable(spark, f"{out}/warehouse/review_facts")
+    facts = VersionedTable(spark, f"{out}/warehouse/review_facts", new=out_dir is None)
     head = facts.current()
     applied_through = head[2].split("=", 1)[1] if head and head[2] and "=" in head[2] else ""
     current_facts = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root))

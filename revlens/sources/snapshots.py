@@ -30,14 +30,16 @@ _LOG_SCHEMA = StructType(
 class VersionedTable:
     """A table kept as immutable snapshots under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """`new=True` declares a table folder created by the caller in this run, so the
+        empty log is not probed."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/versions"
         # (version, path, note) of the current snapshot as this writer last saw it; the
         # log is read once, then kept up to date by this writer's own commits.
         self._head: tuple[int, str, str | None] | None = None
-        self._loaded = False
+        self._loaded = new
 
     def _log(self) -> DataFrame | None:
         try:
