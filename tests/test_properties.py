@@ -83,3 +83,28 @@ def test_cleaning_equals_brute_force(spark, rows, seq_step, parts):
     got = [tuple(r) for r in cleaning.clean_reviews(df).orderBy("review_id").collect()]
     want = brute_force_clean(numbered)
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, root_odd):
+    from revlens.operators import enrichment, insights, keywords, metrics
+    from tests.compare import assert_same_rows, spark_rows
+
+    stage = spark.read.schema(schemas.THEMED_STAGE).parquet(f"{root_odd}/themed_reviews.parquet")
+    operators = {
+        "compare_banks": metrics.compare_banks,
+        "rating_box_stats": metrics.rating_box_stats,
+        "top_themes": insights.top_themes,
+        "satisfaction_drivers": insights.satisfaction_drivers,
+        "pain_points": insights.pain_points,
+        "example_reviews": insights.example_reviews,
+        "insight_report": insights.insight_report,
+        "lexicon_counts": enrichment.lexicon_counts,
+        "tfidf_keywords": keywords.tfidf_keywords,
+        "word_frequencies": keywords.word_frequencies,
+    }
+    for name, op in operators.items():
+        base = op(stage.coalesce(1))
+        cols = base.columns
+        want = spark_rows(base, cols)
+        for parts in (3, 7):
+            assert_same_rows(spark_rows(op(stage.repartition(parts)), cols), want)
