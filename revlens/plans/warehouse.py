@@ -14,6 +14,7 @@ from revlens.operators import warehouse as wh
 from revlens.operators import warehouse_queries as q
 from revlens.plans._common import log_figures, run_dir, table, write_report
 from revlens.sources.snapshots import VersionedTable
+from revlens.sources.tables import load_richest_stage, table_path
 from revlens.sources.workspace import attempt_id
 
 DEFAULT_LOAD_TS = wh.DEFAULT_LOAD_TS
@@ -31,6 +32,15 @@ def _stage(spark, root):
     return table(spark, root, "themed_reviews")
 
 
+# Stage tables a warehouse load can start from, richest first.
+STAGE_TABLES = ("themed_reviews", "scored_reviews", "cleaned_reviews")
+
+
+def _richest_stage(spark, root):
+    """The richest review stage under `root`, padded to the full stage schema."""
+    return load_richest_stage(spark, [table_path(root, name) for name in STAGE_TABLES], schemas.THEMED_STAGE)
+
+
 def _current(snapshots: VersionedTable, schema, fallback: DataFrame) -> DataFrame:
     """The latest published snapshot, or `fallback` when none was published yet."""
     published = snapshots.read(schema)
@@ -96,7 +106,7 @@ def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAU
     current_facts = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root))
     dims.publish(wh.seed_banks(current_banks, table(spark, root, "apps"), load_ts), note="seeded from the app registry")
     banks = dims.read(schemas.BANKS)
-    stage = _stage(spark, root)
+    stage = _richest_stage(spark, root)
     write_report(
         spark,
         wh.unmatched_reviews(stage, banks).groupBy("bank").agg(F.count(F.lit(1)).alias("rows")),

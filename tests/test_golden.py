@@ -321,3 +321,19 @@ def test_sample_and_examples_options(spark):
     assert {len(r.review) for r in ex} <= {150, 5}
     tagged = insights.sample_reviews(df, n=10, seed=None, where=F.col("theme_count").isNotNull() | F.col("themes").isNotNull())
     assert {r.review_id for r in tagged.collect()} == {0, 1}
+
+
+def test_richest_stage_pads_poorer_stages(spark):
+    import tempfile
+
+    from revlens.sources.tables import load_richest_stage
+
+    work = tempfile.mkdtemp(prefix="revlens-stages-")
+    cleaned = spark.createDataFrame([(1, "text", 4, "2024-01-01", "A", "s")], "review_id long, review string, rating int, date string, bank string, source string")
+    cleaned.write.parquet(f"{work}/cleaned.parquet")
+    got = load_richest_stage(spark, [f"{work}/themed.parquet", f"{work}/scored.parquet", f"{work}/cleaned.parquet"])
+    assert got.columns == schemas.THEMED_STAGE.fieldNames()
+    row = got.first()
+    assert row.review == "text" and row.sentiment_label is None and row.themes is None
+    with pytest.raises(Exception):
+        load_richest_stage(spark, [f"{work}/missing.parquet"])
