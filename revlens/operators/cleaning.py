@@ -119,21 +119,11 @@ def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     One scan computes every count.
     """
     columns = list(columns or df.columns)
-    dtypes = dict(df.dtypes)
-
-    def missing(c: str) -> F.Column:
-        cond = F.col(c).isNull()
-        if dtypes[c] in ("double", "float"):
-            cond = cond | F.isnan(F.col(c))
-        return F.count_if(cond)
-
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[missing(c).alias(f"_m{i}") for i, c in enumerate(columns)])
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("null_count")) for i, c in enumerate(columns)]
-    total_missing = sum((F.col(f"_m{i}") for i in range(len(columns))), F.lit(0))
+    counts = df.agg(*missing_count_exprs(df, columns))
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("null_count")) for c in columns]
+    total_missing = sum((F.col(f"`{c}`") for c in columns), F.lit(0))
     pairs.append(F.struct(F.lit("all").alias("column_name"), total_missing.alias("null_count")))
-    return counts.select(
-        F.col("_rows"), F.inline(F.array(*pairs))
-    ).select(
+    return counts.select(F.col("_rows"), F.inline(F.array(*pairs))).select(
         "column_name",
         F.col("null_count").cast("long").alias("null_count"),
         F.when(F.col("column_name") == "all", percent("null_count", F.col("_rows") * F.lit(len(columns))))
@@ -142,6 +132,29 @@ def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
+def missing_count_exprs(df: DataFrame, columns: Sequence[str] | None = None) -> list[F.Column]:
+    """Aggregate expressions `_rows` and one null count per column (NaN counts as null),
+    for use in `DataFrame.observe` while a job writes its output."""
+    columns = list(columns or df.columns)
+    dtypes = dict(df.dtypes)
+    exprs = [F.count(F.lit(1)).alias("_rows")]
+    for c in columns:
+        cond = F.col(c).isNull()
+        if dtypes[c] in ("double", "float"):
+            cond = cond | F.isnan(F.col(c))
+        exprs.append(F.count_if(cond).alias(c))
+    return exprs
+
+
+def missing_rows(observed: dict, columns: Sequence[str]) -> list[tuple[str, int, float | None]]:
+    """missing_profile rows from observed counts (see missing_count_exprs)."""
+    rows = int(observed["_rows"])
+    out = [(c, int(observed[c]), (100.0 * observed[c] / rows) if rows else None) for c in columns]
+    total = sum(int(observed[c]) for c in columns)
+    out.append(("all", total, (100.0 * total / (rows * len(columns))) if rows else None))
+    return out
+
+
 def quality_metrics(cleaned: DataFrame, keys: Sequence[str] = ("review", "bank")) -> DataFrame:
     """Rows, null cells, surplus duplicates on the keys, valid ratings and dated rows."""
     cols = [c for c in cleaned.columns]

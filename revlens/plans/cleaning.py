@@ -54,11 +54,14 @@ def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
 def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Clean `raw`, write the cleaned stage and its reports under `out`, return the stage.
 
-    Row counts for the audit are observed while the stage is written, so the audit costs
-    no extra scan of the feed.
+    Row counts for the audit and the missing-value profiles before and after cleaning are
+    observed while the data is written, so the reports cost no extra scan.
     """
     seen_in, seen_dedup, seen_out = Observation("rows_in"), Observation("after_dedup"), Observation("rows_out")
-    raw_in = raw.select(*cleaning.RAW_COLUMNS).observe(seen_in, F.count(F.lit(1)).alias("n"))
+    seen_clean = Observation("cleaned_missing")
+    raw_cols = raw.select(*cleaning.RAW_COLUMNS)
+    # Missing values of the feed are counted while it is read for deduplication.
+    raw_in = raw_cols.observe(seen_in, *cleaning.missing_count_exprs(raw_cols))
     deduped = cleaning.dedup_reviews(raw_in).observe(seen_dedup, F.count(F.lit(1)).alias("n"))
     # Imputation reads the deduplicated feed three times (group medians, overall median,
     # rows); writing it once keeps the deduplication shuffle from running three times.
@@ -73,23 +76,28 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     staged_path = f"{out}/staged"
     staged.observe(seen_out, F.count(F.lit(1)).alias("n")).write.parquet(staged_path)
     cleaned = cleaning.assign_review_ids(spark.read.parquet(staged_path)).select(*cleaning.CLEAN_COLUMNS)
+    cleaned = cleaned.observe(seen_clean, *cleaning.missing_count_exprs(cleaned))
     stage_path = f"{out}/cleaned"
     cleaned.write.parquet(stage_path)
-    audit = cleaning.audit_from_counts(seen_in.get["n"], seen_dedup.get["n"], seen_out.get["n"])
+    audit = cleaning.audit_from_counts(seen_in.get["_rows"], seen_dedup.get["n"], seen_out.get["n"])
     log_figures("clean_reviews.audit", audit)
     spark.createDataFrame([audit], "rows_in long, duplicates_removed long, rows_out long, rows_removed long").write.parquet(
         f"{out}/reports/cleaning_audit"
     )
-    stage = spark.read.schema(schemas.CLEANED).parquet(stage_path)
-    write_report(spark, cleaning.missing_profile(stage), f"{out}/reports/missing_after_clean")
-    return stage
+    profile_schema = "column_name string, null_count long, null_pct double"
+    for name, seen, cols in (
+        ("missing_before_clean", seen_in, cleaning.RAW_COLUMNS),
+        ("missing_after_clean", seen_clean, cleaning.CLEAN_COLUMNS),
+    ):
+        rows = cleaning.missing_rows(seen.get, cols)
+        spark.createDataFrame(rows, profile_schema).write.parquet(f"{out}/reports/{name}")
+    return spark.read.schema(schemas.CLEANED).parquet(stage_path)
 
 
 def clean_reviews(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw feed into the cleaned stage (written, with audit and missing-value
     reports) and return the written stage."""
     out = run_dir(spark, "clean_reviews", out_dir)
-    write_report(spark, cleaning.missing_profile(_raw(spark, root)), f"{out}/reports/missing_before_clean")
     return run_cleaning(spark, _raw(spark, root), out)
 
 
