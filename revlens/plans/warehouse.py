@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schemas
+from revlens.errors import ConstraintViolationError
 from revlens.operators import warehouse as wh
 from revlens.operators import warehouse_queries as q
 from revlens.plans._common import log_figures, run_dir, table, write_report
@@ -90,13 +91,20 @@ def delete_banks_cascade(spark: SparkSession, root: str, names: Sequence[str] =
     return fact_table.read(schemas.REVIEW_FACTS).select("review_id", "bank_id")
 
 
-def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS, out_dir: str | None = None) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession,
+    root: str,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    out_dir: str | None = None,
+    fail_on_violation: bool = False,
+) -> DataFrame:
     """Load the richest stage into the fact table by validated upsert.
 
     Seeds missing registry banks, reports stage rows of unknown banks, validates the
     prepared rows, and on success publishes the merged snapshot atomically. On any
-    violation nothing is published and the current facts are returned unchanged. Until
-    a snapshot is published under `out_dir`, the tables under `root` are current.
+    violation nothing is published and the current facts are returned unchanged (or,
+    with `fail_on_violation`, ConstraintViolationError is raised with the violations).
+    Until a snapshot is published under `out_dir`, the tables under `root` are current.
     """
     out = run_dir(spark, "load_warehouse", out_dir)
     reports = f"{out}/attempts/{attempt_id()}"
@@ -116,6 +124,8 @@ def load_warehouse(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAU
     violations = write_report(spark, wh.constraint_violations(prepared, banks, batch_col=None), f"{reports}/violations")
     if not violations.isEmpty():
         log_figures("load_warehouse.rejected", {"violations": violations.count()})
+        if fail_on_violation:
+            raise ConstraintViolationError("the load breaks warehouse rules; nothing was published", violations)
         return current_facts
     facts.publish(wh.upsert_reviews(current_facts, prepared, load_ts), note="stage load")
     return facts.read(schemas.REVIEW_FACTS)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens import schemas
+from revlens.errors import ConstraintViolationError
 from revlens.operators import warehouse as wh
 from revlens.plans import warehouse as jobs
 from revlens.sources.snapshots import VersionedTable
@@ -43,6 +45,8 @@ def test_rejected_load_publishes_nothing(spark, root_small):
     assert len(attempts) == 1
     violations = spark.read.parquet(f"{out}/attempts/{attempts[0]}/violations")
     assert violations.where(F.col("rule") == "rating_range").count() == 1
+    with pytest.raises(ConstraintViolationError):
+        jobs.load_warehouse(spark, root, out_dir=os.path.join(work, "strict"), fail_on_violation=True)
 
 
 def test_stage_rows_split_between_load_and_unmatched(spark, root_small):
