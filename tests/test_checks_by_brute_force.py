@@ -163,3 +163,22 @@ def test_dedup_is_an_aggregation(spark, root_small):
     raw = spark.read.schema(schemas.RAW_REVIEWS).parquet(f"{root_small}/raw_reviews.parquet")
     plan = _physical(cleaning.dedup_reviews(raw))
     assert "Aggregate" in plan and "Window" not in plan
+
+
+def test_write_by_bank_splits_a_dominant_bank(spark):
+    import os
+
+    from revlens.sources.files import read_by_bank, write_by_bank
+
+    # Made-up feed where one bank holds most rows, plus a null bank.
+    rows = [(i, f"text {i}", 4.0, "2024-01-01", "Big" if i % 10 else ("Small" if i % 20 else None), "s") for i in range(4000)]
+    df = spark.createDataFrame(rows, schemas.RAW_REVIEWS)
+    path = tempfile.mkdtemp(prefix="revlens-bybank-") + "/out"
+    write_by_bank(df, path, parts_hint=8)
+    folders = [f for f in os.listdir(path) if f.startswith("bank_key=")]
+    assert len(folders) == 3
+    big = [f for f in folders if f.startswith("bank_key=Big")][0]
+    files = [f for f in os.listdir(os.path.join(path, big)) if f.endswith(".parquet")]
+    assert len(files) > 1
+    back = read_by_bank(spark, path, schemas.RAW_REVIEWS)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
