@@ -1,8 +1,9 @@
 """Insights per bank: top themes, cohort findings, examples and rule-based recommendations.
 
 All of them work for any number of banks at once. Ranked lists use `row_number` with a
-literal limit, which Spark applies inside each task before the shuffle; findings and
-recommendations are a handful of rows per bank, joined to small literal rule tables.
+literal limit, which Spark applies inside each task before the shuffle; findings are a
+handful of rows per bank, and recommendation rules are one array expression evaluated on
+each bank's row.
 """
 
 from __future__ import annotations
