@@ -37,10 +37,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     table) are returned unchanged, so this costs nothing at scale.
     """
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the input as is
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
 
 
 def pad_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
