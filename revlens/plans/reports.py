@@ -16,59 +16,73 @@ def _stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per bank, rating and sentiment label of the enriched stage."""
     return metrics.value_counts(_stage(spark, root))
 
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, banks (count and sorted list) and rating range of the enriched stage."""
     return metrics.dataset_overview(_stage(spark, root))
 
 
 def rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample standard deviation (2 dp), min and max rating per bank."""
     return metrics.rating_stats(_stage(spark, root))
 
 
 def rating_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count of ratings per bank."""
     return metrics.rating_box_stats(_stage(spark, root))
 
 
 def compare_banks(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, mean rating and rating and label shares per bank, best mean first."""
     return metrics.compare_banks(_stage(spark, root))
 
 
 def sentiment_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    """Label counts and shares, mean confidence and the mean-above-half flag per bank."""
     return metrics.sentiment_by_bank(_stage(spark, root))
 
 
 def sentiment_by_bank_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Share of POSITIVE labels and mean confidence per bank and rating."""
     return metrics.sentiment_by_bank_rating(_stage(spark, root))
 
 
 def sentiment_overall(spark: SparkSession, root: str) -> DataFrame:
+    """Label counts, mean confidence and label coverage of the whole stage."""
     return metrics.sentiment_overall(_stage(spark, root))
 
 
 def theme_distribution(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
+    """Reviews per theme and their percent of all stage rows."""
     return metrics.theme_distribution(_stage(spark, root), k=k)
 
 
 def theme_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Stage rows with no theme, with themes, and never tagged."""
     return metrics.theme_coverage(_stage(spark, root))
 
 
 def bank_rating_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled counts per bank and star rating (r1..r5)."""
     stage = _stage(spark, root).where(F.col("rating").isNotNull())
     return metrics.crosstab(stage, "bank", "rating", [1, 2, 3, 4, 5], ["r1", "r2", "r3", "r4", "r5"])
 
 
 def bank_sentiment_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled counts per bank and sentiment label."""
     return metrics.crosstab(_stage(spark, root), "bank", "sentiment_label", list(config.LABELS), ["positive", "negative", "neutral"])
 
 
 def rating_sentiment_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled counts per star rating and sentiment label."""
     return metrics.crosstab(_stage(spark, root), "rating", "sentiment_label", list(config.LABELS), ["positive", "negative", "neutral"])
 
 
 def theme_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled bank x theme counts for the seven default themes."""
     return metrics.theme_matrix(_stage(spark, root))
 
 
@@ -83,34 +97,42 @@ def theme_sentiment_by_bank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_banks(spark: SparkSession, root: str) -> DataFrame:
+    """Banks ranked by mean rating and marked best, worst or middle."""
     return metrics.rank_banks(_stage(spark, root))
 
 
 def kpi_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The stated data targets checked against the raw feed, the stage and the facts."""
     return metrics.kpi_checks(table(spark, root, "raw_reviews"), _stage(spark, root), table(spark, root, "review_facts"))
 
 
 def top_themes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k most frequent themes per bank with count and percent of its reviews."""
     return insights.top_themes(_stage(spark, root), k=k)
 
 
 def example_reviews(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """The most extreme positive and negative review texts per bank."""
     return insights.example_reviews(_stage(spark, root), n=n)
 
 
 def sample_reviews(spark: SparkSession, root: str, n: int = 10, seed: int | None = 42, chars: int | None = None) -> DataFrame:
+    """A repeatable sample of stage reviews (first n by id, or seeded by hash)."""
     return insights.sample_reviews(_stage(spark, root), n=n, seed=seed, chars=chars)
 
 
 def satisfaction_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Top themes and positive terms of each bank's positive cohort."""
     return insights.satisfaction_drivers(_stage(spark, root))
 
 
 def pain_points(spark: SparkSession, root: str) -> DataFrame:
+    """Top themes and negative terms of each bank's negative cohort."""
     return insights.pain_points(_stage(spark, root))
 
 
 def recommendations(spark: SparkSession, root: str, preset: str = "script") -> DataFrame:
+    """Rule-based recommendations per bank from its findings and mean rating."""
     return insights.recommendations(_stage(spark, root), preset=preset)
 
 

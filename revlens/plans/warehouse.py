@@ -161,46 +161,57 @@ def apply_review_batches(spark: SparkSession, root: str, load_ts: _dt.datetime =
 
 
 def review_share_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    """Review count per bank and its percent of all facts (2 dp), empty banks included."""
     return q.review_share_by_bank(_banks(spark, root), _facts(spark, root))
 
 
 def rating_summary_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    """Mean (2 dp), count, minimum and maximum rating per bank, empty banks included."""
     return q.rating_summary_by_bank(_banks(spark, root), _facts(spark, root))
 
 
 def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Facts per bank and rating with the percent of the bank's facts (2 dp)."""
     return q.rating_distribution(_banks(spark, root), _facts(spark, root))
 
 
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per bank and label over labelled facts: count, percent (2 dp) and mean score (3 dp)."""
     return q.sentiment_distribution(_banks(spark, root), _facts(spark, root))
 
 
 def theme_counts_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    """How often each theme appears in the facts' theme arrays, per bank."""
     return q.theme_counts_by_bank(_banks(spark, root), _facts(spark, root))
 
 
 def completeness_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Total facts and those with a label, non-empty themes and a date."""
     return q.completeness_counts(_facts(spark, root))
 
 
 def recent_reviews(spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2026, 6, 30), days: int = 30) -> DataFrame:
+    """Facts per bank dated on or after as_of minus days, with their mean rating (2 dp)."""
     return q.recent_reviews(_banks(spark, root), _facts(spark, root), as_of, days)
 
 
 def top_negative_reviews(spark: SparkSession, root: str, n: int = 10, per_bank: bool = False) -> DataFrame:
+    """The first n facts rated 2 or less in bank order (overall, or per bank)."""
     return q.top_negative_reviews(_banks(spark, root), _facts(spark, root), n, per_bank)
 
 
 def top_positive_reviews(spark: SparkSession, root: str, n: int = 10, per_bank: bool = False) -> DataFrame:
+    """The first n five-star facts in bank order (overall, or per bank)."""
     return q.top_positive_reviews(_banks(spark, root), _facts(spark, root), n, per_bank)
 
 
 def monthly_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Facts and mean rating (2 dp) per bank and review month."""
     return q.monthly_rating_trend(_banks(spark, root), _facts(spark, root))
 
 
 def overall_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """One-row warehouse summary: banks, facts, mean rating, distinct dates, date range."""
     return q.overall_statistics(_banks(spark, root), _facts(spark, root))
 
 
