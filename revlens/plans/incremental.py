@@ -2,12 +2,14 @@
 stage with ids that continue where the last increment stopped.
 
 Each attempt at an increment writes into its own folder `increments/<n>/<attempt>/`:
-  keys       the (review, bank) keys that survived deduplication so far;
+  keys       the (review, bank) keys that first survived deduplication in this increment;
   hist       rating histograms: per bank for the group medians, and of all ratings after
              the group fill for the overall median (exact medians from counts);
   cleaned    the increment's cleaned rows.
-A versioned one-row `progress` table (last ingest_seq, last review_id and the folders of
-the committed increments) is published last and is the commit point. A run that stopped
+A versioned one-row `progress` table (last ingest_seq, last review_id and the key and
+cleaned folders of the committed increments) is published last and is the commit point;
+an increment writes in proportion to its own size, while deduplication reads the keys of
+all committed increments. A run that stopped
 half-way leaves an attempt folder nobody reads; the next run redoes the increment in a
 new folder, so nothing is written twice and nothing is overwritten.
 
@@ -41,6 +43,7 @@ PROGRESS_SCHEMA = StructType(
         StructField("last_seq", LongType()),
         StructField("last_id", LongType()),
         StructField("state_dir", StringType()),
+        StructField("key_dirs", ArrayType(StringType())),
         StructField("cleaned_dirs", ArrayType(StringType())),
     ]
 )
@@ -61,10 +64,11 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str, new: bo
         row = spark.read.schema(PROGRESS_SCHEMA).parquet(committed[1]).first()
         last_seq, last_id = row["last_seq"], row["last_id"]
         cleaned_dirs = list(row["cleaned_dirs"])
-        keys_old = spark.read.schema(KEYS_SCHEMA).parquet(f"{row['state_dir']}/keys")
+        key_dirs = list(row["key_dirs"])
+        keys_old = spark.read.schema(KEYS_SCHEMA).parquet(*key_dirs)
         hist_old = spark.read.schema(HIST_SCHEMA).parquet(f"{row['state_dir']}/hist")
     else:
-        last_seq, last_id, cleaned_dirs = None, 0, []
+        last_seq, last_id, cleaned_dirs, key_dirs = None, 0, [], []
         keys_old = spark.createDataFrame([], KEYS_SCHEMA)
         hist_old = spark.createDataFrame([], HIST_SCHEMA)
     new = raw.select(*cleaning.RAW_COLUMNS)
@@ -118,7 +122,7 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str, new: bo
     out.select(*cleaning.CLEAN_COLUMNS).write.parquet(f"{work}/cleaned")
 
     # State of the next increment, then the commit point.
-    keys_old.unionByName(survivors.select("review", "bank")).write.parquet(f"{work}/keys")
+    survivors.select("review", "bank").write.parquet(f"{work}/keys")
     hist_new = bank_hist.select(F.lit("bank").alias("kind"), "bank", "rating", "n").unionByName(
         filled_hist.select(F.lit("filled").alias("kind"), F.lit(None).cast("string").alias("bank"), "rating", "n")
     )
@@ -126,7 +130,7 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str, new: bo
     added = spark.read.parquet(f"{work}/cleaned").count()
     top = new.agg(F.max("ingest_seq")).first()[0]
     new_seq = top if top is not None else last_seq
-    row = (new_seq, int(last_id) + added, work, [*cleaned_dirs, f"{work}/cleaned"])
+    row = (new_seq, int(last_id) + added, work, [*key_dirs, f"{work}/keys"], [*cleaned_dirs, f"{work}/cleaned"])
     progress.publish(spark.createDataFrame([row], PROGRESS_SCHEMA), version=nxt, note=f"increment={nxt}")
     return read_cleaned(spark, state_dir, progress)
 
