@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.tokenizing import PieceEncoder
+from revlens.llm.tokenizing import shared_encoder
 
 #: (doc_id, start in the document, ids as bytes, ids of the whole document)
 Piece = tuple[int | None, int, bytes, int]
@@ -110,7 +110,7 @@ def pack_documents(
     columns = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = PieceEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 36
 
         def table(sequences: list[list[Piece]]) -> pd.DataFrame:

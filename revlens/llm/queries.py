@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import packing, sharding, token_store
+from revlens.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    near_vectors,
+    packing,
+    quality,
+    sharding,
+    similarity_join,
+    token_store,
+)
 from revlens.llm.storage import scratch
 from revlens.sources.tables import read_table
 
@@ -58,3 +68,54 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Link all documents that share nine tenths of their three-word shingles."""
+    return similarity_join.similar_documents(read_table(spark, root, "documents"), words=3, percent=90)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop every line that ten documents have, and digest what each document keeps."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, root, "documents"), min_documents=10, min_chars=1)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of all documents, from centroids learned on two thirds of them.
+
+    `held_out` marks the third that nothing was learned from, for measuring accuracy.
+    """
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language.fit_centroids(docs.where(~held_out))
+    found = language.predict_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "within_reach")
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents that contain a benchmark question, with the question and its place."""
+    return decontamination.find_benchmark_questions(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    )
+
+
+def good_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled documents: good are those of high quality that are not toxic."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return read_table(spark, root, "labels").select("doc_id", good.cast("int").alias("good"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents for quality; `keep` marks those to train on."""
+    docs = read_table(spark, root, "documents")
+    scored = quality.fit_quality_model(docs, good_labels(spark, root)).score(docs)
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Link all embeddings of the same label with a cosine of 0.93 or more; `kept` marks
+    one vector of each class."""
+    found = near_vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"), threshold=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

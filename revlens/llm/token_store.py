@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.tokenizing import PieceEncoder
+from revlens.llm.tokenizing import shared_encoder
 
 #: Bits between two entries of a rank directory.
 RANK_STEP = 512
@@ -85,7 +85,7 @@ def write_token_store(
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = PieceEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         part, segment, start, held, ids, size = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def flush() -> pd.DataFrame:

@@ -10,7 +10,9 @@ every space are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -28,12 +30,23 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.max_pieces = max_pieces
         self.cache: dict[str, bytes | None] = {}
+        # How a plain word reaches the model: with its space as a letter, in lower case, or neither.
+        normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        shown = split(normalizer.normalize_str(" Ab") if normalizer else " Ab")
+        self.space = shown[0][0][:-2] if len(shown) == 1 and shown[0][0][-2:] in ("Ab", "ab") else None
+        self.lower = shown[0][0].endswith("ab")
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes | None:
         """The ids of ` piece`; None where its surroundings would matter."""
+        if piece.isascii() and piece.isalpha() and self.space is not None:
+            word = self.space + (piece.lower() if self.lower else piece)
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+        if piece[-1:] in (".", ",") and piece[:-1].isascii() and piece[:-1].isalpha():
+            word = self.cache.get(piece[:-1]) or self._piece(piece[:-1])
+            return word + self._whole(piece[-1])
         if not piece or piece[0].isspace() or piece[-1].isspace() or "<|" in piece:
             return None
         return self._whole(f" {piece}")
@@ -60,3 +73,9 @@ class PieceEncoder:
         for text, (first, *rest) in zip(texts, split, strict=True):
             found = [None] if not first or first[-1].isspace() else list(map(get, rest))
             yield self._whole(text) if None in found else self._whole(first) + b"".join(found)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks that a worker process runs, so that its cache stays warm."""
+    return PieceEncoder(tokenizer_file)
