@@ -26,6 +26,8 @@ _NUMBER = r"\d+(?:[.,]\d+)*"
 #: A capitalised word, not all in capitals, that does not start a sentence or a line.
 _NAME = r"\p{Lu}(?<=[^.!?\s] \p{Lu})\p{Ll}+(?![\p{L}\p{N}])"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}_]+"
+#: The same, but for the signs inside a replaced number.
+_BETWEEN_VALUES = rf"(?:(?<!{_SLOT}number_[\d.,]{{0,40}})[^\p{{L}}\p{{N}}_]|[^\p{{L}}\p{{N}}_](?!\d))+"
 
 
 def template_words(text: Column, with_values: bool = False) -> Column:
@@ -37,8 +39,8 @@ def template_words(text: Column, with_values: bool = False) -> Column:
     amount = rf"({_NUMBER})\s?(?:({'|'.join(UNITS)})\b)"
     named = F.regexp_replace(text, f"({_NAME})", f"{_SLOT}name{value}")
     both = F.regexp_replace(named, amount, f"{_SLOT}number{value} {_SLOT}unit{value.replace('1', '2')}")
-    plain = F.regexp_replace(both, rf"(?<![\p{{L}}\p{{N}}_])({_NUMBER})", f"{_SLOT}number{value}")
-    return F.split(F.lower(plain), _BETWEEN_WORDS)
+    plain = F.regexp_replace(both, rf"(?<![\p{{L}}\p{{N}}_]|\d[.,])({_NUMBER})", f"{_SLOT}number{value}")
+    return F.split(F.lower(plain), _BETWEEN_VALUES if with_values else _BETWEEN_WORDS)
 
 
 def _windows(words: Column, window: int) -> Column:
