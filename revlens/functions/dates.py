@@ -19,8 +19,9 @@ DATE_LAYOUTS: tuple[tuple[str, str], ...] = (
     (r"^\d{8}$", "yyyyMMdd"),
 )
 
-# ISO date-time with a space or 'T' between date and time, optional seconds and fraction.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+# ISO date-time with a space or 'T' between date and time, optional seconds, fraction and zone.
+ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?" + f"({ZONE[:-1]})?$"
 
 # Anchors must not accept a trailing newline, so \z replaces $ at the very end.
 _END = "\\z"
@@ -33,7 +34,7 @@ def _anchored(shape: str) -> str:
 def parse_review_date(text: Column | str) -> Column:
     """First successful parse of the whole string over DATE_LAYOUTS, then ISO date-times.
 
-    Impossible dates, sentinels such as 'Unknown', empty strings and null give null.
+    The date is the one written, whatever zone follows the time. Impossible dates, sentinels such as 'Unknown', empty strings and null give null.
     Surrounding spaces are not trimmed, so padded strings give null too.
     """
     s = F.col(text) if isinstance(text, str) else text
@@ -43,7 +44,7 @@ def parse_review_date(text: Column | str) -> Column:
     ]
     iso = F.when(
         s.rlike(_anchored(ISO_DATETIME)),
-        F.to_date(s.try_cast("timestamp_ntz")),
+        F.to_date(F.regexp_replace(s, r"(?<=:\d{2}|\.\d{1,9})" + _anchored(ZONE), "").try_cast("timestamp_ntz")),
     )
     return F.coalesce(*candidates, iso)
 

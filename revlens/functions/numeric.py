@@ -28,7 +28,7 @@ def ratio_round_half_up(num: Column | str, den: Column | str, places: int, scale
     factor = 10**places
     n = _col(num).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
-    scaled = F.floor(F.try_divide(F.lit(2 * scale * factor) * n + d, F.lit(2) * d))
+    scaled = F.call_function("div", F.lit(2 * scale * factor) * n + d, F.nullif(F.lit(2) * d, F.lit(0)))
     return (scaled.cast("double") / F.lit(float(factor))).cast("double")
 
 

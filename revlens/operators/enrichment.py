@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,29 +138,42 @@ class BatchModelScorer:
 
     `make_predict_fn` is called once per Python worker and returns a function mapping a
     numpy array of texts to a 2-D array of logits (one row per text, one column per
-    label). Texts are cut to `max_chars` before the call and sent in batches of
-    `batch_size` over Arrow, so any exported model (for example through onnxruntime and
+    label). A text longer than `chunk_chars` is scored in chunks of that length, whose
+    logits are averaged by their lengths. Texts are sent in batches over Arrow, so any exported model (for example through onnxruntime and
     tokenizers) can be plugged in without per-row Python.
     """
 
     make_predict_fn: Callable[[], Callable]
     labels: Sequence[str]
     batch_size: int = 32
-    max_chars: int | None = 2048
+    chunk_chars: int = 2048
+
+    def _make_whole_text_fn(self) -> Callable:
+        predict, size, step = self.make_predict_fn(), self.chunk_chars, self.batch_size
+
+        def predict_whole(texts: np.ndarray) -> np.ndarray:
+            chunks = [(i, t[at : at + size]) for i, t in enumerate(texts) for at in range(0, max(1, len(t)), size)]
+            batches = [np.array([c for _, c in chunks[at : at + step]], dtype=object) for at in range(0, len(chunks), step)]
+            logits = np.concatenate([np.asarray(predict(b), dtype=float) for b in batches])
+            weights = np.array([max(1, len(c)) for _, c in chunks], dtype=float)[:, None]
+            sums, totals = np.zeros((len(texts), logits.shape[1])), np.zeros((len(texts), 1))
+            of = [i for i, _ in chunks]
+            np.add.at(sums, of, logits * weights)
+            np.add.at(totals, of, weights)
+            return sums / totals
+
+        return predict_whole
 
     def logits(self, text: Column) -> Column:
         from pyspark.ml.functions import predict_batch_udf
         from pyspark.sql.types import ArrayType, DoubleType
 
         udf = predict_batch_udf(
-            self.make_predict_fn,
+            self._make_whole_text_fn,
             return_type=ArrayType(DoubleType()),
             batch_size=self.batch_size,
         )
-        clipped = F.coalesce(text, F.lit(""))
-        if self.max_chars:
-            clipped = F.substring(clipped, 1, self.max_chars)
-        return udf(clipped)
+        return udf(F.coalesce(text, F.lit("")))
 
 
 def score_sentiment(

@@ -5,44 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.sources.workspace import new_run_dir
 
-def assign_dense_ids(df: DataFrame, order_col: str, id_col: str, buckets: int | None = None) -> DataFrame:
-    """Number rows 1..N by ascending `order_col` (unique, non-null), with no gaps or repeats.
 
-    A global `row_number()` window would move every row to one task. Instead the order
-    key is cut into ranges at approximate quantiles; rows are numbered within their range
-    by a window partitioned on the range, and each range's offset is a running sum over
-    the small table of range counts (one row per range, broadcast).
+def assign_dense_ids(df: DataFrame, order_col: str, id_col: str) -> DataFrame:
+    """Number rows 1..N by ascending `order_col` (unique, non-null), with no gaps or repeats.
 
-    The cut points are computed once and become literals of the plan, so the range of a
-    row is a fixed function of its key: every recomputation of any part of the plan gives
-    the same numbering. Quantile cut points keep the ranges balanced however the keys are
-    spread (gaps, clusters). The input is read twice more (cut points, counts); callers
-    with an expensive input should write it out first.
+    A global `row_number()` window would move every row to one task. Instead rows are
+    sorted once by ranges of the order key and written with their range and their place
+    in it. The ranges' row counts, one small row per range, give each range its offset.
+    As the places are written, a lost executor cannot change them.
     """
-    spark = df.sparkSession
-    n = buckets or 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n)))) if n > 1 else []
-    key = F.col(order_col)
-    if cuts:
-        bounds = F.array(*[F.lit(c) for c in cuts])
-        bucket = F.size(F.filter(bounds, lambda b: b <= key.cast("double")))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    return (
-        tagged.withColumn("_pos", within)
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_bucket", "_pos", "_offset")
-    )
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    dealt = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+    path = new_run_dir(df.sparkSession, "dense_ids")
+    dealt.withColumns({"_range": F.spark_partition_id(), "_place": place}).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_range").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = rows.join(F.broadcast(offsets), "_range")
+    number = (F.col("_offset") + F.col("_place") + 1).cast("long")
+    return numbered.withColumn(id_col, number).drop("_range", "_place", "_offset")

@@ -34,23 +34,34 @@ def unlisted_app_records(payloads: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
+#: Parts in which a large limit's records of one app are ranked first.
+PARTS_PER_APP = 64
+
+
 def newest_per_app(payloads: DataFrame, apps: DataFrame, n: int | None = None, max_n: int | None = None) -> DataFrame:
     """The newest records of each registered app: at most n (or the app's target_count).
 
     Records are ranked by review time descending (null last), then landing order. The
     rank filter carries a literal upper bound (n, or the largest target_count), so Spark
     keeps only that many rows per app in each task before the shuffle: an app holding a
-    large share of all records never sends them all to one task.
+    large share of all records never sends them all to one task. Beyond Spark's threshold
+    for that, records are first ranked within parts of each app.
     """
     registry = apps.select("app_id", "bank", "target_count").dropDuplicates(["app_id"])
     joined = payloads.join(registry, "app_id", "inner")
-    w = Window.partitionBy("app_id").orderBy(F.col("at").desc_nulls_last(), F.col("ingest_seq").asc())
+    order = F.col("at").desc_nulls_last(), F.col("ingest_seq").asc()
+    if n is None and max_n is None:
+        top = apps.agg(F.max("target_count").alias("m")).first()
+        max_n = int(top["m"]) if top is not None and top["m"] is not None else 0
+    bound = int(n if n is not None else max_n)
+    if bound > int(payloads.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64("ingest_seq"), F.lit(PARTS_PER_APP))
+        within = F.row_number().over(Window.partitionBy("app_id", part).orderBy(*order))
+        joined = joined.withColumn("_within", within).where(F.col("_within") <= F.lit(bound)).drop("_within")
+    w = Window.partitionBy("app_id").orderBy(*order)
     ranked = joined.withColumn("rank", F.row_number().over(w))
     if n is not None:
         return ranked.where(F.col("rank") <= F.lit(int(n)))
-    if max_n is None:
-        top = apps.agg(F.max("target_count").alias("m")).first()
-        max_n = int(top["m"]) if top is not None and top["m"] is not None else 0
     return ranked.where((F.col("rank") <= F.lit(int(max_n))) & (F.col("rank") <= F.col("target_count")))
 
 

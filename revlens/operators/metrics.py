@@ -257,7 +257,6 @@ def kpi_checks(raw: DataFrame, stage: DataFrame, facts: DataFrame, targets: Mapp
     per_bank_min = named.groupBy("bank").agg(_count().alias("_n")).agg(F.min("_n")).scalar()
     themes_min = (
         named.select("bank", explode_values(parse_theme_list(F.col("themes"))).alias("_t"))
-        .where(F.col("_t").isNotNull())
         .groupBy("bank")
         .agg(F.count_distinct("_t").alias("_n"))
         .agg(F.min("_n"))

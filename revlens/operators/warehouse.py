@@ -52,9 +52,14 @@ def unmatched_reviews(stage: DataFrame, banks: DataFrame, bank_col: str = "bank"
     return stage.join(dim, bank_col, "left_anti")
 
 
-def to_fact_rows(stage: DataFrame, banks: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def to_fact_rows(
+    stage: DataFrame, banks: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS, cast_scores: bool = True
+) -> DataFrame:
     """Shape stage rows into fact rows: bank ids resolved, types of the fact table.
 
+    Casting makes a score that is out of range null; leave scores as they are with
+    `cast_scores=False` to validate them first.
+
     'Unknown' and other non-dates become null dates, scores are rounded half-up to 4
     places, theme lists stored as text are parsed, and created_at is the load time.
     """
@@ -66,7 +71,7 @@ def to_fact_rows(stage: DataFrame, banks: DataFrame, load_ts: _dt.datetime = DEF
         F.col("rating").cast("int"),
         parse_iso_date_or_unknown(F.col("date")).alias("review_date"),
         F.col("sentiment_label"),
-        score_to_decimal(F.col("sentiment_score")).alias("sentiment_score"),
+        (score_to_decimal(F.col("sentiment_score")) if cast_scores else F.col("sentiment_score")).alias("sentiment_score"),
         F.col("source"),
         parse_theme_list(F.col("themes")).alias("themes"),
         _ts(load_ts).alias("created_at"),

@@ -7,16 +7,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.sources.tables import read_table, spread
+from revlens.sources.tables import read_table
 from revlens.sources.workspace import new_run_dir
 
 log = logging.getLogger("revlens")
 
 
-def table(spark: SparkSession, root: str, name: str, spread_out: bool = False) -> DataFrame:
-    """Read a table; with `spread_out`, spread a table read into too few partitions."""
-    df = read_table(spark, root, name)
-    return spread(df) if spread_out else df
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table below `root`."""
+    return read_table(spark, root, name)
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:

@@ -10,10 +10,11 @@ from revlens.errors import EmptyInputError
 from revlens.operators import cleaning, ingest
 from revlens.plans._common import log_figures, run_dir, table, write_report
 from revlens.sources.files import read_by_bank, write_by_bank
+from revlens.sources.workspace import attempt_id
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "raw_reviews", spread_out=True)
+    return table(spark, root, "raw_reviews")
 
 
 def dedup_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +44,14 @@ def missing_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Row accounting of cleaning the raw feed."""
-    return cleaning.cleaning_audit(_raw(spark, root))
+    out = run_dir(spark, "cleaning_audit", None)
+    run_cleaning(spark, _raw(spark, root), out)
+    return spark.read.parquet(f"{out}/reports/cleaning_audit")
 
 
 def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Data-quality figures of the cleaned raw feed."""
-    return cleaning.quality_metrics(cleaning.clean_reviews(_raw(spark, root)))
+    return cleaning.quality_metrics(run_cleaning(spark, _raw(spark, root), run_dir(spark, "quality_metrics", None)))
 
 
 def run_cleaning(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
@@ -146,10 +149,14 @@ def union_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_reviews_by_bank(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the raw feed as one output per bank (null banks separately) and read it back."""
+    """Write the raw feed as one output per bank (null banks separately) and read it back.
+
+    Every run writes a folder of its own below `raw_by_bank`; the last by name is current.
+    """
     out = run_dir(spark, "write_reviews_by_bank", out_dir)
-    write_by_bank(_raw(spark, root), f"{out}/raw_by_bank")
-    return read_by_bank(spark, f"{out}/raw_by_bank", schemas.RAW_REVIEWS)
+    path = f"{out}/raw_by_bank/{attempt_id()}"
+    write_by_bank(_raw(spark, root), path)
+    return read_by_bank(spark, path, schemas.RAW_REVIEWS)
 
 
 # ---------------------------------------------------------------- reference SQL

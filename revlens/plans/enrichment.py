@@ -8,13 +8,14 @@ from revlens import config, schemas
 from revlens.operators import enrichment, insights, keywords, metrics
 from revlens.plans._common import run_dir, table, write_report
 from revlens.sources.files import read_stage_csv, write_stage_csv
+from revlens.sources.workspace import attempt_id
 
 STAGE_BASE = ("review_id", "review", "rating", "date", "bank", "source")
 SCORED_COLUMNS = (*STAGE_BASE, "sentiment_label", "sentiment_score")
 
 
 def _stage(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "themed_reviews", spread_out=True)
+    return table(spark, root, "themed_reviews")
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
@@ -96,9 +97,12 @@ def enrich_reviews(spark: SparkSession, root: str, out_dir: str | None = None, s
 
 
 def csv_stage_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the stage as headed CSV (overwriting an earlier copy) and read it back."""
+    """Write the stage as headed CSV and read it back.
+
+    Every run writes a folder of its own below `themed_csv`; the last by name is current.
+    """
     out = run_dir(spark, "csv_stage_roundtrip", out_dir)
-    path = f"{out}/themed_csv"
+    path = f"{out}/themed_csv/{attempt_id()}"
     write_stage_csv(_stage(spark, root), path)
     return read_stage_csv(spark, path, schemas.THEMED_STAGE)
 

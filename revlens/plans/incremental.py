@@ -55,7 +55,8 @@ def _null_safe_anti(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFram
 
 
 def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str, new: bool = False) -> DataFrame:
-    """Clean the rows of `raw` newer than the last committed increment and append them;
+    """Clean the reviews of `raw` that no committed increment has seen and append them,
+    however late they arrived: a row is known by its review and bank, not by its number.
     `new=True` says `state_dir` was just created and holds no state yet."""
     progress = VersionedTable(spark, f"{state_dir}/progress", new=new)
     committed = progress.current()
@@ -72,8 +73,6 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str, new: bo
         keys_old = spark.createDataFrame([], KEYS_SCHEMA)
         hist_old = spark.createDataFrame([], HIST_SCHEMA)
     new = raw.select(*cleaning.RAW_COLUMNS)
-    if last_seq is not None:
-        new = new.where(F.col("ingest_seq") > F.lit(last_seq))
     nxt = version + 1
     work = f"{state_dir}/increments/{nxt}/{attempt_id()}"
 
@@ -98,7 +97,9 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str, new: bo
         .agg(F.sum("n").cast("long").alias("n"))
     )
     medians = bank_hist.groupBy("bank").agg(F.percentile("rating", 0.5, F.col("n")).alias("_median"))
-    filled = kept.join(medians, "bank", "left").withColumn("_filled", F.coalesce("rating", "_median")).drop("_median")
+    # Only rows without a rating meet the medians, so a large bank is not shuffled for them.
+    unrated = kept.where(F.col("rating").isNull()).join(medians, "bank", "left").withColumnRenamed("_median", "_filled")
+    filled = kept.where(F.col("rating").isNotNull()).withColumn("_filled", F.col("rating")).unionByName(unrated)
     filled_hist = (
         hist_old.where(F.col("kind") == "filled")
         .select("rating", "n")
@@ -129,7 +130,7 @@ def clean_increment(spark: SparkSession, raw: DataFrame, state_dir: str, new: bo
     hist_new.write.parquet(f"{work}/hist")
     added = spark.read.parquet(f"{work}/cleaned").count()
     top = new.agg(F.max("ingest_seq")).first()[0]
-    new_seq = top if top is not None else last_seq
+    new_seq = max((seq for seq in (top, last_seq) if seq is not None), default=None)
     row = (new_seq, int(last_id) + added, work, [*key_dirs, f"{work}/keys"], [*cleaned_dirs, f"{work}/cleaned"])
     progress.publish(spark.createDataFrame([row], PROGRESS_SCHEMA), version=nxt, note=f"increment={nxt}")
     return read_cleaned(spark, state_dir, progress)

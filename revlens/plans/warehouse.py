@@ -81,13 +81,19 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_banks_cascade(spark: SparkSession, root: str, names: Sequence[str] = ("Kestrel",), out_dir: str | None = None) -> DataFrame:
-    """Delete the named banks and their facts; publish both remaining tables."""
+    """Delete the named banks and their facts; publish both remaining tables.
+
+    Starts from what earlier runs published under `out_dir`. Facts go first, so a stop in
+    between leaves banks without facts, never facts without a bank.
+    """
     out = run_dir(spark, "delete_banks_cascade", out_dir)
-    banks, facts = wh.delete_banks_cascade(_banks(spark, root), _facts(spark, root), names)
     dims = VersionedTable(spark, f"{out}/warehouse/banks", new=out_dir is None)
     fact_table = VersionedTable(spark, f"{out}/warehouse/review_facts", new=out_dir is None)
-    dims.publish(banks, note=f"deleted {list(names)}")
+    current_banks = _current(dims, schemas.BANKS, _banks(spark, root))
+    current_facts = _current(fact_table, schemas.REVIEW_FACTS, _facts(spark, root))
+    banks, facts = wh.delete_banks_cascade(current_banks, current_facts, names)
     fact_table.publish(facts, note=f"deleted facts of {list(names)}")
+    dims.publish(banks, note=f"deleted {list(names)}")
     return fact_table.read(schemas.REVIEW_FACTS).select("review_id", "bank_id")
 
 
@@ -112,21 +118,23 @@ def load_warehouse(
     facts = VersionedTable(spark, f"{out}/warehouse/review_facts", new=out_dir is None)
     current_banks = _current(dims, schemas.BANKS, _banks(spark, root))
     current_facts = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root))
-    dims.publish(wh.seed_banks(current_banks, table(spark, root, "apps"), load_ts), note="seeded from the app registry")
-    banks = dims.read(schemas.BANKS)
+    banks = write_report(spark, wh.seed_banks(current_banks, table(spark, root, "apps"), load_ts), f"{reports}/banks")
     stage = _richest_stage(spark, root)
     write_report(
         spark,
         wh.unmatched_reviews(stage, banks).groupBy("bank").agg(F.count(F.lit(1)).alias("rows")),
         f"{reports}/unmatched_per_bank",
     )
-    prepared = wh.to_fact_rows(stage, banks, load_ts)
+    prepared = write_report(spark, wh.to_fact_rows(stage, banks, load_ts, cast_scores=False), f"{reports}/prepared")
     violations = write_report(spark, wh.constraint_violations(prepared, banks, batch_col=None), f"{reports}/violations")
     if not violations.isEmpty():
         log_figures("load_warehouse.rejected", {"violations": violations.count()})
         if fail_on_violation:
             raise ConstraintViolationError("the load breaks warehouse rules; nothing was published", violations)
         return current_facts
+    prepared = prepared.withColumn("sentiment_score", wh.score_to_decimal(F.col("sentiment_score")))
+    # Banks first: a stop in between leaves banks without facts, never facts without a bank.
+    dims.publish(banks, note="seeded from the app registry")
     facts.publish(wh.upsert_reviews(current_facts, prepared, load_ts), note="stage load")
     return facts.read(schemas.REVIEW_FACTS)
 
@@ -136,27 +144,27 @@ def apply_review_batches(spark: SparkSession, root: str, load_ts: _dt.datetime =
     a rule; rejected rows are quarantined next to their violations, in a folder of this
     attempt under `out_dir/attempts/`.
 
-    The snapshot log records the last batch folded into each snapshot, so a rerun over the
-    same folder after a stop skips batches already applied and applies none twice.
+    Each snapshot's log entry names a table of all batches handled so far. A rerun over the
+    same folder handles exactly the others, however late a batch arrives or low its id is.
     """
     out = run_dir(spark, "apply_review_batches", out_dir)
     reports = f"{out}/attempts/{attempt_id()}"
     facts = VersionedTable(spark, f"{out}/warehouse/review_facts", new=out_dir is None)
     head = facts.current()
-    applied_through = head[2].split("=", 1)[1] if head and head[2] and "=" in head[2] else ""
     current_facts = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root))
     updates = table(spark, root, "review_updates")
-    if applied_through:
-        updates = updates.where(F.col("batch_id") > F.lit(int(applied_through)))
+    handled = spark.read.parquet(head[2]) if head else spark.createDataFrame([], "batch_id long")
+    updates = updates.join(handled, "batch_id", "left_anti")
     banks = _banks(spark, root)
     violations = write_report(spark, wh.constraint_violations(updates, banks), f"{reports}/violations")
     rejected = updates.join(violations.select("batch_id").distinct(), "batch_id", "left_semi")
     rejected.write.parquet(f"{reports}/quarantine")
-    top = updates.agg(F.max("batch_id")).first()[0]
-    if top is None:
+    if updates.isEmpty():
         return current_facts
+    batches = handled.unionByName(updates.select("batch_id").distinct())
+    write_report(spark, batches, f"{reports}/handled_batches")
     merged = wh.apply_review_batches(current_facts, updates, banks, load_ts, violations)
-    facts.publish(merged, note=f"applied_through={int(top)}")
+    facts.publish(merged, note=f"{reports}/handled_batches")
     return facts.read(schemas.REVIEW_FACTS)
 
 

@@ -2,8 +2,8 @@
 
 Each micro-batch writes the rows whose key changed into its own folder under
 `deltas/batch_id=<n>/`; a replay after a crash writes a second attempt with the same
-rows, and readers keep one attempt per batch, so every batch counts once. Readers take, per key, the row of the newest
-batch. `compact` folds the deltas up to a batch into a base snapshot under `base/`;
+rows, and readers keep one committed attempt per batch, so every batch counts once.
+Readers take, per key, the row of the newest batch. `compact` folds the deltas up to a batch into a base snapshot under `base/`;
 readers then combine the newest base with the deltas after it. Nothing is deleted: older
 deltas and bases stay until their owner removes them.
 """
@@ -16,30 +16,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revlens.sources.tables import read_if_present
 from revlens.sources.workspace import attempt_id
 
+_COMMITS = "batch_id long, attempt string"
+
 
 def write_batch_attempt(df: DataFrame, root: str, batch_id: int) -> str:
     """Write one batch's rows to a new attempt folder `<root>/batch_id=<n>/attempt=<id>`.
 
-    A replayed batch writes another attempt with the same rows instead of replacing the
-    first; readers keep one attempt per batch (see read_batches). A failed attempt leaves
-    no visible files, because Spark publishes a write's files only when it commits.
+    Only when all files are there does a row in `<root>_commits` make the attempt count.
+    A replayed batch writes another attempt instead of replacing the first; what a stop
+    left behind half-way is never read.
     """
-    path = f"{root}/batch_id={int(batch_id)}/attempt={attempt_id()}"
+    attempt = attempt_id()
+    path = f"{root}/batch_id={int(batch_id)}/attempt={attempt}"
     df.write.parquet(path)
+    commit = df.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMITS)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}_commits")
     return path
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """All batches under `root`, one committed attempt each (the earliest), with batch_id."""
-    try:
-        rows = spark.read.parquet(root)
-        rows.schema
-    except Exception:  # nothing written yet
+    """All committed batches under `root`, one attempt each, with batch_id."""
+    commits = read_if_present(spark.read.schema(_COMMITS), f"{root}_commits")
+    if commits is None:
         return None
-    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    one = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(root).join(one, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 class KeyedDeltaTable:

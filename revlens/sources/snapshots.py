@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from revlens.sources.tables import read_if_present
 from revlens.sources.workspace import attempt_id
 
 _LOG_SCHEMA = StructType(
@@ -42,12 +43,7 @@ class VersionedTable:
         self._loaded = new
 
     def _log(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-            df.schema
-            return df
-        except Exception:  # no version committed yet
-            return None
+        return read_if_present(self.spark.read.schema(_LOG_SCHEMA), self.log_path)
 
     def current_version(self) -> int | None:
         head = self.current()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,20 +30,15 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input read into fewer partitions than the cluster has cores.
-
-    A small table stored as one file reads as one partition, which would run per-row
-    text work in a single task. Inputs that already have enough partitions (any large
-    table) are returned unchanged, so this costs nothing at scale.
-    """
-    spark = df.sparkSession
+def read_if_present(reader: DataFrameReader, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """Load `path`, or None if it does not exist. Any other failure is raised: a table
+    that exists but cannot be read must not pass for a missing one."""
     try:
-        want = min_partitions or spark.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave the input as is
-        return df
-    return df if have >= want else df.repartition(want)
+        return reader.format(fmt).load(path)
+    except AnalysisException as failure:
+        if failure.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def pad_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -66,13 +62,8 @@ def load_richest_stage(
     A poorer stage lacks the enrichment columns; they are padded with typed nulls so
     every consumer sees the full stage schema. Fails when no candidate exists.
     """
-    errors = []
     for path in candidates:
-        try:
-            df = spark.read.format(fmt).load(path)
-            df.schema  # resolve now so a missing path fails here
-        except Exception as exc:  # an absent stage is expected; try the next one
-            errors.append(f"{path}: {type(exc).__name__}")
-            continue
-        return pad_to_schema(df, schema)
-    raise StageNotFoundError("no review stage found among: " + "; ".join(errors))
+        df = read_if_present(spark.read, path, fmt)
+        if df is not None:
+            return pad_to_schema(df, schema)
+    raise StageNotFoundError("no review stage found among: " + "; ".join(candidates))

@@ -5,13 +5,15 @@ into outputs keyed by the micro-batch id: a replayed batch (after a crash betwee
 writing and committing its offsets) rewrites exactly its own output, so no record is
 lost or written twice. Aggregating jobs keep their running state in the checkpoint's
 state store and write the changed keys of each micro-batch as a delta of a keyed table,
-so a micro-batch costs its own size, not the size of the table.
+so a micro-batch costs its own size, not the size of the table. With `once=False` a job
+returns its running query, to be awaited or stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from revlens import schemas
@@ -41,13 +43,15 @@ def read_landed(
     return reader.parquet(source_dir)
 
 
-def _run(query_writer, once: bool) -> None:
+def _run(query_writer, once: bool) -> StreamingQuery:
+    """Start the stream; with `once`, wait until all that has landed is processed."""
     trigger = query_writer.trigger(availableNow=True) if once else query_writer
     q = trigger.start()
     if once:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+    return q
 
 
 def ingest_payloads_stream(
@@ -56,7 +60,7 @@ def ingest_payloads_stream(
     out_dir: str,
     checkpoint_dir: str,
     once: bool = True,
-) -> str:
+) -> str | StreamingQuery:
     """Append registered-app records, mapped to the raw feed schema, to `<out>/raw_feed`;
     count records of unlisted apps per batch in `<out>/reports/unlisted_apps`.
 
@@ -72,11 +76,11 @@ def ingest_payloads_stream(
         write_batch_attempt(ingest.unlisted_app_records(batch, apps), unlisted_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    _run(writer, once)
-    return feed_path
+    query = _run(writer, once)
+    return feed_path if once else query
 
 
-def latest_reviews_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> KeyedDeltaTable:
+def latest_reviews_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> KeyedDeltaTable | StreamingQuery:
     """Maintain the current version of every store review from the record stream.
 
     The current version of a review_key is its record with the greatest ingest_seq
@@ -110,11 +114,11 @@ def latest_reviews_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str
         table.write_batch(batch, batch_id)
 
     writer = shaped.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    _run(writer, once)
-    return table
+    query = _run(writer, once)
+    return table if once else query
 
 
-def rating_counts_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> KeyedDeltaTable:
+def rating_counts_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> KeyedDeltaTable | StreamingQuery:
     """Running per-app, per-day record counts and mean stars, late records included.
 
     No watermark is set on purpose: a record landing years after its review day still
@@ -137,5 +141,5 @@ def rating_counts_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str,
         table.write_batch(batch, batch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    _run(writer, once)
-    return table
+    query = _run(writer, once)
+    return table if once else query
