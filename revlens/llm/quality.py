@@ -64,7 +64,8 @@ def _learner(features: str, label: str, prefix: str, strength: float) -> Logisti
         regParam=strength,
         elasticNetParam=0.0,
         standardization=False,
-        maxIter=40,
+        maxIter=30,
+        tol=1e-4,
         rawPredictionCol=f"{prefix}_raw",
         probabilityCol=f"{prefix}_probability" if prefix else "probability",
         predictionCol=f"{prefix}_prediction",
@@ -115,7 +116,7 @@ def fit_quality_model(
     ), f"{folder}/sample")
 
     stages = [
-        HashingTF(inputCol="_words", outputCol="text_features", numFeatures=1 << 17, binary=True),
+        HashingTF(inputCol="_words", outputCol="text_features", numFeatures=1 << 15, binary=True),
         FeatureHasher(inputCols=["_m_length", *[f"_m_{c}" for c in metadata]], outputCol="page_features", numFeatures=1 << 12),
     ]
     inputs = Pipeline(stages=stages).fit(sample)
