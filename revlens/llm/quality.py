@@ -72,6 +72,13 @@ def _learner(features: str, label: str, prefix: str, strength: float) -> Logisti
     )
 
 
+def _fitted(learner: LogisticRegression, rows: DataFrame, path: str) -> LogisticRegressionModel:
+    """Fit, save and read back: the training summary of a fitted model holds the session,
+    which cannot be sent to tasks; a model read back has none."""
+    learner.fit(rows).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _margins(rows: DataFrame, views: dict[str, LogisticRegressionModel]) -> DataFrame:
     for model in views.values():
         rows = model.transform(rows)
@@ -130,13 +137,17 @@ def fit_quality_model(
             taught = fit.select(f"{view}_features", "good")
             if handed[view] is not None:
                 taught = taught.unionByName(handed[view].select(f"{view}_features", F.col("given").alias("good")))
-            views[view] = _learner(f"{view}_features", "good", view, strength[view]).fit(taught)
+            views[view] = _fitted(
+                _learner(f"{view}_features", "good", view, strength[view]), taught, f"{folder}/{view}-{turn}"
+            )
         if turn < rounds:
             judged = _margins(pooled, views)
             for view, teacher in zip(_VIEWS, reversed(_VIEWS), strict=True):
                 p = vector_to_array(f"{teacher}_probability")[1]
                 sure = judged.where((p >= confident) | (p <= 1 - confident))
                 handed[view] = sure.select(f"{view}_features", F.round(p).alias("given"))
-    combined = _learner("margins", "good", "", 0.0001).fit(_margins(rows.where("fold = 'combine'"), views))
+    combined = _fitted(
+        _learner("margins", "good", "", 0.0001), _margins(rows.where("fold = 'combine'"), views), f"{folder}/combined"
+    )
     rows.unpersist()
     return QualityModel(inputs, views, combined, metadata, text_col)
