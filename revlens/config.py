@@ -114,6 +114,17 @@ PRESET_RULES: dict[str, tuple[int, ...]] = {
     "notebook": (1, 2, 3, 4, 5, 6),
 }
 FALLBACK_ACTION = "keep_monitoring"
+# Why each action is advised, and what it should achieve.
+ACTION_NOTES: dict[str, tuple[str, str]] = {
+    "speed_up_transactions": ("Unhappy reviewers complain about slow transfers and payments.", "Payments finish sooner and fewer are given up or sent twice."),
+    "fix_stability": ("Crashes and errors are among the main complaints.", "Customers can finish what they start, and the rating recovers."),
+    "improve_sign_in": ("Customers report being locked out or unable to sign in.", "Fewer support calls and fewer customers who stop using the app."),
+    "improve_support": ("Complaints mention support that does not answer or help.", "Problems are solved before they become bad reviews."),
+    "audit_ux": ("The mean rating is below 3.5, so dissatisfaction is broad.", "The worst steps for customers are found and mended first."),
+    "work_negative_themes": ("The rating is fair, but a few themes hold it down.", "Work on those themes lifts the mean rating above four."),
+    "keep_speed": ("Satisfied reviewers praise how fast the app is.", "The bank keeps what sets it apart."),
+    "keep_monitoring": ("No rule found a problem that stands out.", "New problems are noticed early."),
+}
 
 # Data targets checked by kpi_checks: check -> (comparison, threshold).
 KPI_TARGETS: dict[str, tuple[str, float]] = {

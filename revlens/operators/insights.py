@@ -254,6 +254,37 @@ def recommendations(
     return per_group.select(by, F.inline(rules)).select(by, F.col("rule_no").cast("int"), "priority", "action")
 
 
+def action_plan(df: DataFrame, by: str = "bank") -> DataFrame:
+    """Recommendations with rationale, expected impact and the reviews that support them.
+
+    A rule's evidence are reviews of its cohort that carry its theme or contain its term;
+    for the rule on a low mean rating, the whole negative cohort. The example is the most
+    extreme of them. All rules are counted in one pass over the reviews.
+    """
+    pos, neg = cohort_flags(df)
+    rows = df.select(by, "review_id", "review", "rating", pos.alias("_driver"), neg.alias("_pain"),
+                     parse_theme_list("themes").alias("_themes"), F.lower("review").alias("_text"))
+    evidence = {5: (F.col("_pain"), F.col("rating"))}
+    for no, _, _, source, findings in config.FINDING_RULES:
+        mentions = [F.array_contains("_themes", f) if f in config.THEME_TAXONOMY else F.contains("_text", F.lit(f)) for f in findings]
+        found = F.col(f"_{source}") & F.greatest(*[F.coalesce(m, F.lit(False)) for m in mentions])
+        evidence[no] = found, F.col("rating") if source == "pain" else -F.col("rating")
+    sums = [F.count("*").alias("_all")]
+    for no, (found, order) in evidence.items():
+        first = F.min(F.when(found, F.struct(order.alias("order"), "review_id", "review")))
+        sums.append(F.struct(F.lit(no).alias("rule_no"), F.count_if(found).alias("n"), first.alias("first")).alias(f"_r{no}"))
+    counted = rows.groupBy(by).agg(*sums).select(by, "_all", F.inline(F.array(*[f"_r{no}" for no in evidence])))
+    notes = F.create_map(*[F.lit(x) for action, note in config.ACTION_NOTES.items() for x in (action, "\n".join(note))])
+    note = F.split(notes[F.col("action")], "\n")
+    return recommendations(df, by).join(counted, [by, "rule_no"], "left").select(
+        by, "rule_no", "priority", "action", note[0].alias("rationale"), note[1].alias("impact"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_evidence"),
+        F.coalesce(percent("n", "_all"), F.lit(0.0)).alias("pct_evidence"),
+        F.col("first.review_id").alias("example_id"),
+        F.col("first.review").alias("example_review"),
+    )
+
+
 def _ordered_list(rank_col: str, value_col: str) -> F.Column:
     return F.transform(
         F.array_sort(F.collect_list(F.struct(F.col(rank_col).alias("r"), F.col(value_col).alias("v")))),
@@ -297,6 +328,7 @@ def insight_report(df: DataFrame, by: str = "bank") -> DataFrame:
 
 
 __all__ = [
+    "action_plan",
     "example_reviews",
     "filter_reviews",
     "insight_report",

@@ -7,12 +7,14 @@ one small row per group.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens import config
+from revlens.functions.dates import parse_iso_date_or_unknown
 from revlens.functions.numeric import decimal_round_half_up, percent, ratio_round_half_up, round6
 from revlens.functions.text import explode_values
 from revlens.functions.themes import parse_theme_list
@@ -339,3 +341,31 @@ def review_length_profile(df: DataFrame, by: str = "bank", text_col: str = "revi
         "mean_chars",
         "mean_words",
     )
+
+
+def bias_report(df: DataFrame, as_of: _dt.date, days: int, by: str = "bank") -> DataFrame:
+    """How far each group's figures rest on reviews that the English analysis cannot read
+    (texts without any Latin letter) and on recent ones, and how the ratings of both differ.
+
+    A review is recent from `days` days before `as_of` on; undated reviews are neither
+    recent nor older.
+    """
+    day = parse_iso_date_or_unknown("date")
+    rows = df.select(by, "rating", F.coalesce(F.col("review").rlike("[A-Za-z]"), F.lit(False)).alias("read"),
+                     (day >= F.lit(as_of - _dt.timedelta(days=days))).alias("recent"))
+    mean = lambda group: F.avg(F.when(group, F.col("rating")))
+    read, recent = F.col("read"), F.col("recent")
+    figures = rows.groupBy(by).agg(
+        F.count("*").alias("total_reviews"),
+        F.count_if(~read).alias("unread"),
+        mean(read).alias("avg_rating_read"),
+        mean(~read).alias("avg_rating_unread"),
+        F.count_if(recent).alias("recent"),
+        F.count("recent").alias("dated"),
+        mean(recent).alias("avg_rating_recent"),
+        mean(~recent).alias("avg_rating_older"),
+    )
+    return figures.select(
+        by, "total_reviews", percent("unread", "total_reviews").alias("pct_unread"), "avg_rating_read", "avg_rating_unread",
+        percent("recent", "dated").alias("pct_recent"), "avg_rating_recent", "avg_rating_older",
+    )

@@ -221,6 +221,30 @@ def upsert_reviews(target: DataFrame, updates: DataFrame, load_ts: _dt.datetime
     return merged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.REVIEW_FACTS.fields])
 
 
+def preview_load(stage: DataFrame, banks: DataFrame, facts: DataFrame) -> DataFrame:
+    """What loading a stage would do to each of its rows, without loading it.
+
+    outcome is 'skipped' (unknown bank), 'insert', 'other_bank' (the stored review of this
+    id belongs to another bank), 'unchanged' or 'update'; `changed` lists the columns whose
+    stored value would change.
+    """
+    prepared = to_fact_rows(stage, banks).select("review_id", "bank_id", F.struct(*MERGED_COLUMNS).alias("new"))
+    skipped = unmatched_reviews(stage, banks).select("review_id")
+    stored = facts.select("review_id", F.col("bank_id").alias("stored_bank_id"), F.struct(*MERGED_COLUMNS).alias("old"))
+    rows = prepared.unionByName(skipped, allowMissingColumns=True).join(stored, "review_id", "left")
+    differs = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in MERGED_COLUMNS]
+    both = F.col("bank_id").isNotNull() & F.col("stored_bank_id").isNotNull()
+    rows = rows.withColumn("changed", F.when(both, F.array_compact(F.array(*differs))))
+    outcome = (
+        F.when(F.col("bank_id").isNull(), "skipped")
+        .when(F.col("stored_bank_id").isNull(), "insert")
+        .when(F.col("bank_id") != F.col("stored_bank_id"), "other_bank")
+        .when(F.size("changed") == 0, "unchanged")
+        .otherwise("update")
+    )
+    return rows.select("review_id", "bank_id", "stored_bank_id", outcome.alias("outcome"), "changed")
+
+
 def prepare_updates(updates: DataFrame) -> DataFrame:
     """Update rows in fact types: scores rounded half-up to 4 places as decimal(5,4)."""
     return updates.withColumn("sentiment_score", score_to_decimal(F.col("sentiment_score")))

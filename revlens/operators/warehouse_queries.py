@@ -13,7 +13,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.numeric import percent_round_half_up, ratio_round_half_up
+from revlens import config
+from revlens.functions.numeric import percent, percent_round_half_up, ratio_round_half_up
+from revlens.functions.text import explode_values
 
 
 def _count() -> F.Column:
@@ -217,3 +219,28 @@ def monthly_rating_trend(banks: DataFrame, facts: DataFrame) -> DataFrame:
         )
         .orderBy("bank_name", "month")
     )
+
+
+def emerging_complaints(banks: DataFrame, facts: DataFrame, as_of: _dt.date, days: int) -> DataFrame:
+    """Complaints per bank and theme in the `days` days up to `as_of`, against the days before.
+
+    A complaint has at most two stars or the label NEGATIVE. Shares are of all the bank's
+    dated facts of the period, null where it has none. Only the facts of both periods are
+    read, and they are counted per bank and theme inside each task first.
+    """
+    start, turn = as_of - _dt.timedelta(days=2 * days - 1), as_of - _dt.timedelta(days=days - 1)
+    complaint = (F.col("rating") <= 2) | (F.col("sentiment_label") == F.lit(config.NEGATIVE))
+    rows = facts.where(F.col("review_date").between(F.lit(start), F.lit(as_of))).join(
+        banks.select("bank_id", "bank_name"), "bank_id"
+    ).select("bank_name", "themes", (F.col("review_date") >= F.lit(turn)).alias("now"), complaint.alias("complaint"))
+    totals = rows.groupBy("bank_name").agg(F.count_if("now").alias("all_now"), F.count_if(~F.col("now")).alias("all_before"))
+    themes = rows.where("complaint").select("bank_name", "now", explode_values(F.array_distinct("themes")).alias("theme"))
+    counts = themes.where(F.col("theme").isNotNull()).groupBy("bank_name", "theme").agg(
+        F.count_if("now").alias("n_now"), F.count_if(~F.col("now")).alias("n_before")
+    )
+    shares = counts.join(totals, "bank_name").withColumns(
+        {"pct_now": percent("n_now", "all_now"), "pct_before": percent("n_before", "all_before")}
+    )
+    return shares.select(
+        "bank_name", "theme", "n_now", "n_before", "pct_now", "pct_before", (F.col("pct_now") - F.col("pct_before")).alias("change")
+    )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens import config, schemas
-from revlens.operators import enrichment, insights, keywords, metrics
+from revlens.operators import enrichment, insights, keywords, learned, metrics
 from revlens.plans._common import run_dir, table, write_report
 from revlens.sources.files import read_stage_csv, write_stage_csv
 from revlens.sources.workspace import attempt_id
@@ -96,6 +97,23 @@ def enrich_reviews(spark: SparkSession, root: str, out_dir: str | None = None, s
     return written
 
 
+def learned_sentiment(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Learn sentiment from the star ratings and label every stage review from its text.
+
+    Saves the models, one per half of the texts, and the agreement with the stars per bank.
+    """
+    out = run_dir(spark, "learned_sentiment", out_dir)
+    stage = _stage(spark, root)
+    models = learned.fit_sentiment_models(stage, f"{out}/models/{attempt_id()}")
+    rows = write_report(spark, learned.learned_sentiment(stage.select(*STAGE_BASE), models), f"{out}/labelled")
+    stars = F.when(F.col("rating") >= 4, config.POSITIVE).when(F.col("rating") <= 2, config.NEGATIVE)
+    agreement = rows.withColumn("stars", stars).where("stars IS NOT NULL").groupBy("bank", "stars").agg(
+        F.count("*").alias("reviews"), F.count_if(F.col("sentiment_label") == F.col("stars")).alias("agreeing")
+    )
+    write_report(spark, agreement, f"{out}/reports/agreement_per_bank")
+    return rows.select("review_id", "sentiment_label", "sentiment_score")
+
+
 def csv_stage_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the stage as headed CSV and read it back.
 

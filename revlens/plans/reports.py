@@ -3,6 +3,8 @@ per-bank insight report."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,17 @@ def _stage(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "themed_reviews")
 
 
+def action_plan(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Recommendations per bank with their reasons, expected impact and evidence (written)."""
+    out = run_dir(spark, "action_plan", out_dir)
+    return write_report(spark, insights.action_plan(_stage(spark, root)), f"{out}/action_plan")
+
+
+def bias_report(spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2026, 6, 30), days: int = 30) -> DataFrame:
+    """Unreadable against readable reviews, and recent against older ones, per bank."""
+    return metrics.bias_report(_stage(spark, root), as_of, days)
+
+
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per bank, rating and sentiment label of the enriched stage."""
     return metrics.value_counts(_stage(spark, root))
@@ -497,3 +510,15 @@ SELECT bank, count(*) AS n_reviews, min(c) AS min_chars, quantile_cont(c, 0.25)
        avg(c) AS mean_chars, avg(w) AS mean_words
 FROM r GROUP BY bank
 """
+
+BIAS_REPORT_SQL = """
+WITH r AS (
+  SELECT bank, rating, regexp_matches(review, '[A-Za-z]') AS readable,
+    CASE WHEN date <> 'Unknown' THEN CAST(date AS DATE) >= DATE '2026-05-31' END AS recent
+  FROM themed_reviews)
+SELECT bank, count(*) AS total_reviews, 100.0 * count_if(NOT readable) / count(*) AS pct_unread,
+  avg(rating) FILTER (readable) AS avg_rating_read, avg(rating) FILTER (NOT readable) AS avg_rating_unread,
+  100.0 * count_if(recent) / nullif(count(recent), 0) AS pct_recent,
+  avg(rating) FILTER (recent) AS avg_rating_recent, avg(rating) FILTER (NOT recent) AS avg_rating_older
+FROM r GROUP BY bank
+"""

@@ -218,6 +218,26 @@ def monthly_rating_trend(spark: SparkSession, root: str) -> DataFrame:
     return q.monthly_rating_trend(_banks(spark, root), _facts(spark, root))
 
 
+def emerging_complaints(spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2026, 6, 30), days: int = 30) -> DataFrame:
+    """Complaints per bank and theme in the latest days against the days before."""
+    return q.emerging_complaints(_banks(spark, root), _facts(spark, root), as_of, days)
+
+
+def preview_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Dry run of `load_warehouse`: what it would do to each stage row.
+
+    Writes the rows per bank and outcome, and the warehouse rules that the load would break.
+    """
+    out = run_dir(spark, "preview_load", out_dir)
+    stage = _stage(spark, root)
+    banks = write_report(spark, wh.seed_banks(_banks(spark, root), table(spark, root, "apps")), f"{out}/banks")
+    rows = write_report(spark, wh.preview_load(stage, banks, _facts(spark, root)), f"{out}/preview")
+    write_report(spark, rows.groupBy("bank_id", "outcome").agg(F.count("*").alias("rows")), f"{out}/reports/outcomes_per_bank")
+    prepared = wh.to_fact_rows(stage, banks, cast_scores=False)
+    write_report(spark, wh.constraint_violations(prepared, banks, batch_col=None), f"{out}/reports/violations")
+    return rows
+
+
 def overall_statistics(spark: SparkSession, root: str) -> DataFrame:
     """One-row warehouse summary: banks, facts, mean rating, distinct dates, date range."""
     return q.overall_statistics(_banks(spark, root), _facts(spark, root))
@@ -434,3 +454,30 @@ FROM review_facts f JOIN banks b ON f.bank_id = b.bank_id
 WHERE f.review_date IS NOT NULL
 GROUP BY b.bank_name, CAST(date_trunc('month', f.review_date) AS DATE)
 """
+
+EMERGING_COMPLAINTS_SQL = """
+WITH f AS (
+  SELECT b.bank_name, f.themes, f.review_date >= DATE '2026-06-01' AS is_now,
+    coalesce(f.rating <= 2, false) OR coalesce(f.sentiment_label = 'NEGATIVE', false) AS complaint
+  FROM review_facts f JOIN banks b USING (bank_id)
+  WHERE f.review_date BETWEEN DATE '2026-05-02' AND DATE '2026-06-30'),
+t AS (SELECT bank_name, count_if(is_now) AS a, count_if(NOT is_now) AS b FROM f GROUP BY bank_name),
+c AS (
+  SELECT bank_name, theme, count_if(is_now) AS n_now, count_if(NOT is_now) AS n_before
+  FROM (SELECT bank_name, is_now, unnest(list_distinct(themes)) AS theme FROM f WHERE complaint) GROUP BY ALL)
+SELECT bank_name, theme, n_now, n_before, pct_now, pct_before, pct_now - pct_before AS change
+FROM (SELECT *, 100.0 * n_now / nullif(a, 0) AS pct_now, 100.0 * n_before / nullif(b, 0) AS pct_before FROM c JOIN t USING (bank_name))
+"""
+
+PREVIEW_LOAD_SQL = f"""
+WITH seeded AS ({SEED_BANKS_SQL}),
+p AS ({TO_FACT_ROWS_SQL.replace("JOIN banks b", "LEFT JOIN seeded b")}),
+c AS (SELECT p.review_id, p.bank_id, f.bank_id AS stored_bank_id, list_filter([
+  {", ".join(f"CASE WHEN p.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in wh.MERGED_COLUMNS)}
+  ], lambda x: x IS NOT NULL) AS changed FROM p LEFT JOIN review_facts f USING (review_id))
+SELECT review_id, bank_id, stored_bank_id,
+  CASE WHEN bank_id IS NULL THEN 'skipped' WHEN stored_bank_id IS NULL THEN 'insert'
+    WHEN bank_id <> stored_bank_id THEN 'other_bank' WHEN len(changed) = 0 THEN 'unchanged' ELSE 'update' END AS outcome,
+  CASE WHEN bank_id IS NOT NULL AND stored_bank_id IS NOT NULL THEN changed END AS changed
+FROM c
+"""

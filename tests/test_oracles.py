@@ -11,6 +11,7 @@ import pytest
 from revlens.plans import cleaning as pc
 from revlens.plans import enrichment as pe
 from revlens.plans import keywords as pk
+from revlens.plans import records as pl
 from revlens.plans import reports as pr
 from revlens.plans import warehouse as pw
 from revlens.streaming import jobs as ps
@@ -85,6 +86,10 @@ CASES = {
     "review_length_profile": (pr.review_length_profile, pr.REVIEW_LENGTH_PROFILE_SQL, 1),
     "theme_sentiment_by_bank": (pr.theme_sentiment_by_bank, pr.THEME_SENTIMENT_BY_BANK_SQL, 2),
     "monthly_rating_trend": (pw.monthly_rating_trend, pw.MONTHLY_RATING_TREND_SQL, 2),
+    "review_versions": (pl.review_versions, pl.REVIEW_VERSIONS_SQL, 2),
+    "preview_load": (pw.preview_load, pw.PREVIEW_LOAD_SQL, 1),
+    "emerging_complaints": (pw.emerging_complaints, pw.EMERGING_COMPLAINTS_SQL, 2),
+    "bias_report": (pr.bias_report, pr.BIAS_REPORT_SQL, 1),
     "tfidf_matrix": (pk.tfidf_matrix, pk.TFIDF_MATRIX_SQL, 2),
     "tfidf_keywords": (pk.tfidf_keywords, pk.TFIDF_KEYWORDS_SQL, 2),
     "lemma_keywords": (pk.lemma_keywords, pk.LEMMA_KEYWORDS_SQL, 2),
