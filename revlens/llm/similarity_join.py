@@ -26,6 +26,8 @@ _BAND = 1.5
 #: With more slices than this, a set with an empty slice needs no second cutting: that as many
 #: differences as slices hit every other slice has a chance below one in a million.
 _SURE = 24
+#: Bits of the filter of shared slices, and the bytes of it that are set together.
+_FILTER_BITS, _FILTER_PART = 1 << 27, 1 << 16
 #: About as many documents, or shingles where documents are long, are in a group of the matrix.
 GROUP_DOCUMENTS, GROUP_SHINGLES = 256, 1 << 18
 
@@ -139,6 +141,10 @@ def similar_documents(
     )
     others = copies.where("a <> b").select(F.col("a").alias("doc_id")).distinct()
     slices = filled.join(others, "doc_id", "left_anti").select("doc_id", F.explode("slices").alias("slice"))
+    # Most slices belong to one document. They are shuffled once, to be counted; after that
+    # a filter keeps them where they are.
+    repeated = written(slices.groupBy("slice").count().where("count > 1").select("slice"), f"{folder}/repeated")
+    slices = written(_likely_members(slices, repeated), f"{folder}/candidates")
     shared = slices.groupBy("slice").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = written(shared.where("low <> high").drop("high"), f"{folder}/shared")
     near = slices.join(shared, "slice").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
@@ -155,6 +161,38 @@ def similar_documents(
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _likely_members(slices: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of `slices` whose slice is in `wanted`, and some others.
+
+    The filter has a bit for each value of a hash and a fixed size, whatever `wanted` holds;
+    the fuller it is, the more other rows pass. Each part of it is set by one task.
+    """
+    part_bits = 8 * _FILTER_PART
+
+    def bits_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, at in batch.groupby("part")["at"]:
+                parts.setdefault(part, np.zeros(part_bits, bool))[at.to_numpy() % part_bits] = True
+        for part, bits in parts.items():
+            yield pd.DataFrame({"part": [part], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    at = F.pmod("slice", F.lit(_FILTER_BITS))
+    placed = wanted.select(at.alias("at"), F.floor(at / part_bits).cast("int").alias("part")).repartition("part")
+    table = np.zeros(_FILTER_BITS // 8, np.uint8)
+    for row in placed.mapInPandas(bits_set, "part int, bits binary").toLocalIterator():
+        table[row.part * _FILTER_PART : (row.part + 1) * _FILTER_PART] = np.frombuffer(row.bits, np.uint8)
+    shared = slices.sparkSession.sparkContext.broadcast(table)
+
+    def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = shared.value
+        for batch in batches:
+            where = batch["slice"].to_numpy() % _FILTER_BITS
+            yield batch[(known[where >> 3] >> (where & 7)) & 1 == 1]
+
+    return slices.mapInPandas(passing, slices.schema)
+
+
 def _links_in_clusters(source: DataFrame, dealt: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """Links that connect the linked documents of every cluster, from each pair of its groups."""
 
