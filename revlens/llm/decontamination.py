@@ -48,6 +48,17 @@ def _windows(words: Column, window: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
 
 
+def _ranges(offset: Column, window: int) -> Column:
+    """The ranges of offsets that an offset lies in: itself, wider ones, and all.
+
+    Words put into a copy move its later windows, so a copy is also looked for within
+    ranges. They overlap by half, so that no copy is cut by the end of a range.
+    """
+    wide = [(width, shift) for width in (window, 8 * window) for shift in (0, width // 2)]
+    found = [F.struct(F.lit(width).alias("width"), F.lit(shift).alias("shift"), F.floor((offset + shift) / width).alias("part")) for width, shift in [(1, 0), *wide]]
+    return F.array(*found, F.struct(F.lit(0).alias("width"), F.lit(0).alias("shift"), F.lit(0).cast("long").alias("part")))
+
+
 def find_benchmark_questions(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -62,8 +73,8 @@ def find_benchmark_questions(
 
     doc_id, item_id, share (of the question's template windows found in the document),
     first_word and last_word (where, among the document's template words), and verbatim
-    (no value was replaced). A question is found if the share is at least `min_share` and
-    its replaced values are consistent. Windows with placeholders for over half of their
+    (no value was replaced). A question is found if some place of the document holds at
+    least `min_share` of it with consistent values, whatever other places hold. Windows with placeholders for over half of their
     words say too little and are not used; questions without any other window, shorter
     ones than a window included, are never found. Null or empty texts contain nothing.
     Repeated documents or questions give a row for each distinct id.
@@ -79,22 +90,26 @@ def find_benchmark_questions(
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
     hashed = source.select("doc_id", F.xxhash64("doc_text").alias("text_hash"), template_words(F.col("doc_text")).alias("words"))
     hashes = hashed.select("doc_id", "text_hash", F.posexplode(_windows(F.col("words"), window)).alias("doc_at", "hash"))
-    # One place per window of a question, however often a document repeats it.
-    met = hashes.join(known, "hash").groupBy("doc_id", "text_hash", "item_id", "hash", "at").agg(F.min("doc_at").alias("doc_at"))
-    pairs = met.groupBy("doc_id", "text_hash", "item_id").agg(
+    met = written(hashes.join(known, "hash").select("doc_id", "text_hash", "item_id", "hash", "at", "doc_at"), f"{folder}/met")
+    pair = ["doc_id", "text_hash", "item_id"]
+    share = F.col("met") / F.col("windows")
+    whole = met.groupBy(pair).agg(F.count_distinct("hash").alias("met")).join(totals, "item_id")
+    likely = whole.where(share >= min_share).select(*pair, "windows")
+    # A window that a text repeats has one place in each range.
+    ranged = met.join(likely, pair).withColumn("range", F.explode(_ranges(F.col("doc_at") - F.col("at"), window)))
+    first = ranged.groupBy(*pair, "windows", "range", "hash", "at").agg(F.min("doc_at").alias("doc_at"))
+    copies = first.groupBy(*pair, "windows", "range").agg(
         F.count_distinct("hash").alias("met"), F.collect_list(F.struct("at", "doc_at")).alias("places")
     )
-    share = F.col("met") / F.col("windows")
-    likely = pairs.join(totals, "item_id").withColumn("share", share).where(F.col("share") >= min_share)
-    likely = written(likely.select("doc_id", "text_hash", "item_id", "share", "places"), f"{folder}/likely")
+    copies = copies.where(share >= min_share).groupBy(pair).agg(F.collect_set(F.struct(share.alias("share"), "places")).alias("copies"))
+    likely = written(copies, f"{folder}/likely")
 
     # Only documents that hold a likely question are read again, for the values in it.
     texts = source.withColumn("text_hash", F.xxhash64("doc_text")).join(likely, ["doc_id", "text_hash"])
     valued = texts.join(items, "item_id").select(
         "doc_id",
         "item_id",
-        "share",
-        "places",
+        F.explode("copies").alias("copy"),
         template_words(F.col("doc_text"), with_values=True).alias("theirs"),
         template_words(F.col("item_text"), with_values=True).alias("ours"),
     )
@@ -108,14 +123,22 @@ def find_benchmark_questions(
             ),
         )
 
-    values = F.filter(F.array_distinct(F.flatten(F.transform("places", met_words))), lambda p: p["ours"].startswith(_SLOT))
+    places = F.col("copy.places")
+    values = F.filter(F.array_distinct(F.flatten(F.transform(places, met_words))), lambda p: p["ours"].startswith(_SLOT))
     ours = F.size(F.array_distinct(F.transform("values", lambda p: p["ours"])))
-    start = F.array_min(F.transform("places", lambda p: p["doc_at"]))
-    stop = F.array_max(F.transform("places", lambda p: p["doc_at"])) + window - 1
+    start = F.array_min(F.transform(places, lambda p: p["doc_at"]))
+    stop = F.array_max(F.transform(places, lambda p: p["doc_at"])) + window - 1
     checked = valued.withColumn("values", values).where(ours == F.size("values"))
-    return checked.groupBy("doc_id", "item_id").agg(
-        F.max("share").alias("share"),
-        F.min(start).alias("first_word"),
-        F.max(stop).alias("last_word"),
-        F.max(F.forall("values", lambda p: p["ours"] == p["theirs"])).alias("verbatim"),
+    verbatim = F.forall("values", lambda p: p["ours"] == p["theirs"])
+    # The fullest copy counts; of equally full ones a verbatim, then a short, then an early one.
+    best = F.max(F.struct(F.col("copy.share").alias("share"), verbatim.alias("verbatim"), (start - stop).alias("short"), (-start).alias("early")))
+    found = checked.groupBy("doc_id", "item_id").agg(best.alias("best"))
+    first_word = -F.col("best.early")
+    return found.select(
+        "doc_id",
+        "item_id",
+        "best.share",
+        first_word.alias("first_word"),
+        (first_word - F.col("best.short")).alias("last_word"),
+        "best.verbatim",
     )

@@ -328,6 +328,21 @@ def test_benchmark_questions_are_found_with_other_values(spark, no_docs):
     assert decontamination.find_benchmark_questions(source, benchmark.limit(0)).count() == 0
 
 
+def test_a_copy_is_found_beside_others_of_its_template(spark):
+    # Questions made up for the test.
+    part = "{} buys {} red apples at the market on {} and "
+    twice = "now " + part.format("Tom", 3, "Monday") + part.format("Ann", 5, "Friday") + "they share all of them with friends"
+    once = "if a farmer sells 12 brown eggs to Paul and 30 white eggs to Mary how many eggs did Paul and Mary get"
+    other = once.replace("Paul and Mary", "Mary and Paul").replace("12", "7")
+    texts = {1: f"{prose(1, 30)} {twice} {prose(2, 30)}", 2: f"{other} {prose(3, 9)} {once}", 3: f"{prose(4, 30)} {other}",
+             4: f"{other} {prose(3, 9)} {once.replace('white', 'fresh white')}"}
+    source = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, twice), (11, once)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.find_benchmark_questions(source, benchmark).collect()}
+    assert set(found) == {(1, 10), (2, 11), (4, 11)} and all(r.verbatim for r in found.values())
+    assert (found[1, 10].first_word, found[2, 11].first_word) == (30, len(other.split()) + 9)
+
+
 def test_quality_on_held_out_documents(spark, no_docs):
     made = random.Random(9)
 
