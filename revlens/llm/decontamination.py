@@ -3,7 +3,8 @@
 Numbers, units and names become typed placeholders, so a question matches even with its
 values replaced. Windows of the resulting template words are joined by hash. A match
 counts only if the replaced values are consistent: one value of the question must stand
-for the same value of the document throughout.
+for the same value of the document throughout. Windows of plain lower-case words are
+joined too, which find a question whose case or line breaks were changed.
 """
 
 from __future__ import annotations
@@ -39,10 +40,20 @@ def template_words(text: Column, with_values: bool = False) -> Column:
     amount = rf"({_NUMBER})\s?(?:({'|'.join(UNITS)})\b)"
     named = F.regexp_replace(text, f"({_NAME})", f"{_SLOT}name{value}")
     both = F.regexp_replace(named, amount, f"{_SLOT}number{value} {_SLOT}unit{value.replace('1', '2')}")
-    plain = F.regexp_replace(both, rf"(?<![\p{{L}}\p{{N}}_]|\d[.,])({_NUMBER})", f"{_SLOT}number{value}")
+    plain = F.regexp_replace(both, rf"(?<![\p{{L}}\p{{N}}_]|\d[.,])({_NUMBER})", f"{_SLOT}number{value} ")
     return F.split(F.lower(plain), _BETWEEN_VALUES if with_values else _BETWEEN_WORDS)
 
 
+def _as_template(words: Column) -> Column:
+    """Words with values, without the values."""
+    return F.transform(words, lambda w: F.when(w.startswith(_SLOT), F.substring_index(w, "_", 1)).otherwise(w))
+
+
+def _plain(word: Column) -> Column:
+    """A word with its value as it stands in the text, in lower case."""
+    return F.when(word.startswith(_SLOT), F.regexp_replace(word, "^[^_]*_", "")).otherwise(word)
+
+
 def _windows(words: Column, window: int) -> Column:
     starts = F.when(F.size(words) >= window, F.sequence(F.lit(1), F.size(words) - window + 1))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
@@ -81,26 +92,38 @@ def find_benchmark_questions(
     """
     folder = scratch(docs, "benchmark-questions")
     items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
-    words = items.withColumn("words", template_words(F.col("item_text")))
-    placed = words.select("item_id", "words", F.posexplode(_windows(F.col("words"), window)).alias("at", "hash"))
+    # A window is known by its template and by its plain words, which no change of case or
+    # line breaks alters. Plain words that match stand for their template too.
+    words = items.select("item_id", template_words(F.col("item_text"), with_values=True).alias("words"))
+    both = words.select("item_id", "words", _as_template(F.col("words")).alias("template"), F.transform("words", _plain).alias("plain"))
+    pairs = F.arrays_zip(_windows(F.col("template"), window).alias("template"), _windows(F.col("plain"), window).alias("plain"))
+    placed = both.select("item_id", "words", F.posexplode(pairs).alias("at", "pair"))
     slots = F.size(F.filter(F.slice("words", F.col("at") + 1, window), lambda w: w.startswith(_SLOT)))
-    known = written(placed.where(slots * 2 <= window).select("hash", "item_id", "at").distinct(), f"{folder}/windows")
-    totals = known.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
+    placed = placed.select("item_id", "at", F.when(slots * 2 <= window, F.col("pair.template")).alias("template"), F.col("pair.plain").alias("plain"))
+    placed = written(placed, f"{folder}/windows")
+    by_template = placed.where("template <> plain").select(F.col("template").alias("hash"), "item_id", "at", "template", F.lit(None).cast("long").alias("plain"))
+    known = placed.select(F.col("plain").alias("hash"), "item_id", "at", "template", "plain").unionByName(by_template)
+    totals = placed.groupBy("item_id").agg(F.count_distinct("template").alias("templates"), F.count_distinct("plain").alias("plains"))
 
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
-    hashed = source.select("doc_id", F.xxhash64("doc_text").alias("text_hash"), template_words(F.col("doc_text")).alias("words"))
-    hashes = hashed.select("doc_id", "text_hash", F.posexplode(_windows(F.col("words"), window)).alias("doc_at", "hash"))
-    met = written(hashes.join(known, "hash").select("doc_id", "text_hash", "item_id", "hash", "at", "doc_at"), f"{folder}/met")
+    hashed = source.select("doc_id", F.xxhash64("doc_text").alias("text_hash"), template_words(F.col("doc_text"), with_values=True).alias("words"))
+    hashed = hashed.select("doc_id", "text_hash", _as_template(F.col("words")).alias("template"), F.transform("words", _plain).alias("plain"))
+    hashed = hashed.select("doc_id", "text_hash", _windows(F.col("template"), window).alias("template"), _windows(F.col("plain"), window).alias("plain"))
+    # Most windows have no value, so that both forms are the same.
+    other = F.zip_with("template", "plain", lambda t, p: F.nullif(p, t))
+    forms = hashed.select("doc_id", "text_hash", F.explode(F.array("template", other)).alias("hashes"))
+    hashes = forms.select("doc_id", "text_hash", F.posexplode("hashes").alias("doc_at", "hash")).where("hash is not null")
+    met = written(hashes.join(known, "hash").select("doc_id", "text_hash", "item_id", "at", "doc_at", "template", "plain"), f"{folder}/met")
     pair = ["doc_id", "text_hash", "item_id"]
-    share = F.col("met") / F.col("windows")
-    whole = met.groupBy(pair).agg(F.count_distinct("hash").alias("met")).join(totals, "item_id")
-    likely = whole.where(share >= min_share).select(*pair, "windows")
+    held = [F.size(F.collect_set(form)).alias(f"{form}_met") for form in ("template", "plain")]
+    share = F.greatest(F.try_divide("template_met", "templates"), F.try_divide("plain_met", "plains"))
+    whole = met.groupBy(pair).agg(*held).join(totals, "item_id")
+    likely = whole.where((F.col("templates") > 0) & (share >= min_share)).select(*pair, "templates", "plains")
     # A window that a text repeats has one place in each range.
     ranged = met.join(likely, pair).withColumn("range", F.explode(_ranges(F.col("doc_at") - F.col("at"), window)))
-    first = ranged.groupBy(*pair, "windows", "range", "hash", "at").agg(F.min("doc_at").alias("doc_at"))
-    copies = first.groupBy(*pair, "windows", "range").agg(
-        F.count_distinct("hash").alias("met"), F.collect_list(F.struct("at", "doc_at")).alias("places")
-    )
+    place = F.min(F.struct("doc_at", F.isnull("plain").alias("replaced"), "template", "plain")).alias("place")
+    first = ranged.groupBy(*pair, "templates", "plains", "range", "at").agg(place).select("*", "place.*")
+    copies = first.groupBy(*pair, "templates", "plains", "range").agg(*held, F.collect_list(F.struct("at", "doc_at")).alias("places"))
     copies = copies.where(share >= min_share).groupBy(pair).agg(F.collect_set(F.struct(share.alias("share"), "places")).alias("copies"))
     likely = written(copies, f"{folder}/likely")
 
@@ -119,7 +142,7 @@ def find_benchmark_questions(
         return F.transform(
             F.sequence(F.lit(1), F.lit(window)),
             lambda k: F.struct(
-                F.get("ours", place["at"] + k - 1).alias("ours"), F.get("theirs", place["doc_at"] + k - 1).alias("theirs")
+                F.get("ours", place["at"] + k - 1).alias("ours"), _plain(F.get("theirs", place["doc_at"] + k - 1)).alias("theirs")
             ),
         )
 
@@ -129,7 +152,7 @@ def find_benchmark_questions(
     start = F.array_min(F.transform(places, lambda p: p["doc_at"]))
     stop = F.array_max(F.transform(places, lambda p: p["doc_at"])) + window - 1
     checked = valued.withColumn("values", values).where(ours == F.size("values"))
-    verbatim = F.forall("values", lambda p: p["ours"] == p["theirs"])
+    verbatim = F.forall("values", lambda p: _plain(p["ours"]) == p["theirs"])
     # The fullest copy counts; of equally full ones a verbatim, then a short, then an early one.
     best = F.max(F.struct(F.col("copy.share").alias("share"), verbatim.alias("verbatim"), (start - stop).alias("short"), (-start).alias("early")))
     found = checked.groupBy("doc_id", "item_id").agg(best.alias("best"))

@@ -318,11 +318,13 @@ def test_benchmark_questions_are_found_with_other_values(spark, no_docs):
     texts = {
         1: f"{fill} {question} {fill}", 2: f"{fill} {asked}. {fill}", 3: f"{fill} {mixed_up} {fill}", 4: fill, 5: None, 6: "",
         7: f"{fill} {question.upper().lower()} {fill}", 8: " ".join(question.split()[:7]), 9: "Ab Cd Ef Gh Ij Kl Mn Op Qr " * 4,
+        10: f"{fill} {question.upper()}".replace(" ", "\n"),
     }
     source = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(1, texts[1], "x")], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(10, question), (11, "too short"), (12, None), (13, ""), (14, "So Ab Cd Ef Gh Ij Kl Mn Op")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in decontamination.find_benchmark_questions(source, benchmark).collect()}
-    assert {(1, 10), (2, 10)} <= set(found) <= {(1, 10), (2, 10), (7, 10)}
+    assert set(found) == {(1, 10), (2, 10), (7, 10), (10, 10)}
+    assert found[7, 10].verbatim and found[10, 10].verbatim and found[7, 10].first_word == found[10, 10].first_word == 50
     assert found[1, 10].verbatim and not found[2, 10].verbatim and found[1, 10].first_word == 50
     assert decontamination.find_benchmark_questions(no_docs, benchmark).count() == 0
     assert decontamination.find_benchmark_questions(source, benchmark.limit(0)).count() == 0
