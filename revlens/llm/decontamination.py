@@ -41,7 +41,9 @@ def template_words(text: Column, with_values: bool = False) -> Column:
     named = F.regexp_replace(text, f"({_NAME})", f"{_SLOT}name{value}")
     both = F.regexp_replace(named, amount, f"{_SLOT}number{value} {_SLOT}unit{value.replace('1', '2')}")
     plain = F.regexp_replace(both, rf"(?<![\p{{L}}\p{{N}}_]|\d[.,])({_NUMBER})", f"{_SLOT}number{value} ")
-    return F.split(F.lower(plain), _BETWEEN_VALUES if with_values else _BETWEEN_WORDS)
+    words = F.split(F.lower(plain), _BETWEEN_VALUES if with_values else _BETWEEN_WORDS)
+    # Punctuation at the start or end leaves an empty word.
+    return F.array_remove(words, "")
 
 
 def _as_template(words: Column) -> Column:
@@ -54,8 +56,8 @@ def _plain(word: Column) -> Column:
     return F.when(word.startswith(_SLOT), F.regexp_replace(word, "^[^_]*_", "")).otherwise(word)
 
 
-def _windows(words: Column, window: int) -> Column:
-    starts = F.when(F.size(words) >= window, F.sequence(F.lit(1), F.size(words) - window + 1))
+def _windows(words: Column, window: int | Column) -> Column:
+    starts = F.when((F.size(words) >= window) & (F.size(words) > 0), F.sequence(F.lit(1), F.size(words) - window + 1))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
 
 
@@ -85,10 +87,11 @@ def find_benchmark_questions(
     doc_id, item_id, share (of the question's template windows found in the document),
     first_word and last_word (where, among the document's template words), and verbatim
     (no value was replaced). A question is found if some place of the document holds at
-    least `min_share` of it with consistent values, whatever other places hold. Windows with placeholders for over half of their
-    words say too little and are not used; questions without any other window, shorter
-    ones than a window included, are never found. Null or empty texts contain nothing.
-    Repeated documents or questions give a row for each distinct id.
+    least `min_share` of it with consistent values, whatever other places hold.
+    Windows with placeholders for over half of their words say too little without their
+    values; questions that have no other window, and those shorter than a window, are found
+    only whole and with their own values. Null or empty texts contain nothing. Repeated
+    documents or questions give a row for each distinct id.
     """
     folder = scratch(docs, "benchmark-questions")
     items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
@@ -96,35 +99,41 @@ def find_benchmark_questions(
     # line breaks alters. Plain words that match stand for their template too.
     words = items.select("item_id", template_words(F.col("item_text"), with_values=True).alias("words"))
     both = words.select("item_id", "words", _as_template(F.col("words")).alias("template"), F.transform("words", _plain).alias("plain"))
-    pairs = F.arrays_zip(_windows(F.col("template"), window).alias("template"), _windows(F.col("plain"), window).alias("plain"))
-    placed = both.select("item_id", "words", F.posexplode(pairs).alias("at", "pair"))
+    width = F.least(F.lit(window), F.size("words"))
+    pairs = F.arrays_zip(_windows(F.col("template"), width).alias("template"), _windows(F.col("plain"), width).alias("plain"))
+    placed = both.select("item_id", "words", width.alias("width"), F.posexplode(pairs).alias("at", "pair"))
     slots = F.size(F.filter(F.slice("words", F.col("at") + 1, window), lambda w: w.startswith(_SLOT)))
-    placed = placed.select("item_id", "at", F.when(slots * 2 <= window, F.col("pair.template")).alias("template"), F.col("pair.plain").alias("plain"))
+    telling = (F.col("width") == window) & (slots * 2 <= window)
+    placed = placed.select("item_id", "width", "at", F.when(telling, F.col("pair.template")).alias("template"), F.col("pair.plain").alias("plain"))
     placed = written(placed, f"{folder}/windows")
     by_template = placed.where("template <> plain").select(F.col("template").alias("hash"), "item_id", "at", "template", F.lit(None).cast("long").alias("plain"))
     known = placed.select(F.col("plain").alias("hash"), "item_id", "at", "template", "plain").unionByName(by_template)
-    totals = placed.groupBy("item_id").agg(F.count_distinct("template").alias("templates"), F.count_distinct("plain").alias("plains"))
+    totals = placed.groupBy("item_id").agg(F.count_distinct("template").alias("templates"), F.count_distinct("plain").alias("plains"), F.count("*").alias("windows"))
+    short = [row.width for row in placed.where(F.col("width") < window).select("width").distinct().collect()]
 
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
     hashed = source.select("doc_id", F.xxhash64("doc_text").alias("text_hash"), template_words(F.col("doc_text"), with_values=True).alias("words"))
     hashed = hashed.select("doc_id", "text_hash", _as_template(F.col("words")).alias("template"), F.transform("words", _plain).alias("plain"))
-    hashed = hashed.select("doc_id", "text_hash", _windows(F.col("template"), window).alias("template"), _windows(F.col("plain"), window).alias("plain"))
+    wholes = [_windows(F.col("plain"), n).alias(f"whole_{n}") for n in short]
+    hashed = hashed.select("doc_id", "text_hash", _windows(F.col("template"), window).alias("by_template"), _windows(F.col("plain"), window).alias("by_plain"), *wholes)
     # Most windows have no value, so that both forms are the same.
-    other = F.zip_with("template", "plain", lambda t, p: F.nullif(p, t))
-    forms = hashed.select("doc_id", "text_hash", F.explode(F.array("template", other)).alias("hashes"))
+    other = F.zip_with("by_template", "by_plain", lambda t, p: F.nullif(p, t))
+    forms = hashed.select("doc_id", "text_hash", F.explode(F.array("by_template", other, *(f"whole_{n}" for n in short))).alias("hashes"))
     hashes = forms.select("doc_id", "text_hash", F.posexplode("hashes").alias("doc_at", "hash")).where("hash is not null")
     met = written(hashes.join(known, "hash").select("doc_id", "text_hash", "item_id", "at", "doc_at", "template", "plain"), f"{folder}/met")
     pair = ["doc_id", "text_hash", "item_id"]
     held = [F.size(F.collect_set(form)).alias(f"{form}_met") for form in ("template", "plain")]
     share = F.greatest(F.try_divide("template_met", "templates"), F.try_divide("plain_met", "plains"))
     whole = met.groupBy(pair).agg(*held).join(totals, "item_id")
-    likely = whole.where((F.col("templates") > 0) & (share >= min_share)).select(*pair, "templates", "plains")
+    counts = ["templates", "plains", "windows"]
+    likely = whole.where(share >= min_share).select(*pair, *counts)
     # A window that a text repeats has one place in each range.
     ranged = met.join(likely, pair).withColumn("range", F.explode(_ranges(F.col("doc_at") - F.col("at"), window)))
     place = F.min(F.struct("doc_at", F.isnull("plain").alias("replaced"), "template", "plain")).alias("place")
-    first = ranged.groupBy(*pair, "templates", "plains", "range", "at").agg(place).select("*", "place.*")
-    copies = first.groupBy(*pair, "templates", "plains", "range").agg(*held, F.collect_list(F.struct("at", "doc_at")).alias("places"))
-    copies = copies.where(share >= min_share).groupBy(pair).agg(F.collect_set(F.struct(share.alias("share"), "places")).alias("copies"))
+    first = ranged.groupBy(*pair, *counts, "range", "at").agg(place).select("*", "place.*")
+    copies = first.groupBy(*pair, *counts, "range").agg(*held, F.collect_list(F.struct("at", "doc_at")).alias("places"))
+    entire = (F.col("range.width") == 1) & (F.size("places") == F.col("windows"))
+    copies = copies.where((share >= min_share) & ((F.col("templates") > 0) | entire)).groupBy(pair).agg(F.collect_set(F.struct(share.alias("share"), "places")).alias("copies"))
     likely = written(copies, f"{folder}/likely")
 
     # Only documents that hold a likely question are read again, for the values in it.
@@ -150,7 +159,7 @@ def find_benchmark_questions(
     values = F.filter(F.array_distinct(F.flatten(F.transform(places, met_words))), lambda p: p["ours"].startswith(_SLOT))
     ours = F.size(F.array_distinct(F.transform("values", lambda p: p["ours"])))
     start = F.array_min(F.transform(places, lambda p: p["doc_at"]))
-    stop = F.array_max(F.transform(places, lambda p: p["doc_at"])) + window - 1
+    stop = F.array_max(F.transform(places, lambda p: p["doc_at"])) + F.least(F.lit(window), F.size("ours")) - 1
     checked = valued.withColumn("values", values).where(ours == F.size("values"))
     verbatim = F.forall("values", lambda p: _plain(p["ours"]) == p["theirs"])
     # The fullest copy counts; of equally full ones a verbatim, then a short, then an early one.

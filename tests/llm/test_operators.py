@@ -345,6 +345,23 @@ def test_a_copy_is_found_beside_others_of_its_template(spark):
     assert (found[1, 10].first_word, found[2, 11].first_word) == (30, len(other.split()) + 9)
 
 
+def test_short_questions_are_found_whole(spark):
+    # Questions made up for the test.
+    questions = {
+        1: "What is 12 + 7?", 2: "Who was the first king of Spain?", 3: "¿Who was the very first king of Spain?",
+        4: "3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 is what?",
+    }
+    other = {1: "What is 12 + 8?", 2: "Who was the first king of?", 3: "Who was a very last king of Spain", 4: "3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 is?"}
+    texts = [(i, f"{prose(i, 20)}. {q} {prose(i + 10, 20)}") for i, q in questions.items()]
+    texts += [(i + 10, f"{prose(i, 20)}. {q} {prose(i + 10, 20)}") for i, q in other.items()]
+    source = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.find_benchmark_questions(source, benchmark).collect()}
+    assert set(found) == {(i, i) for i in questions}
+    assert all(r.verbatim and r.share == 1 and r.first_word == 20 for r in found.values())
+    assert [found[i, i].last_word for i in questions] == [23, 26, 27, 29]
+
+
 def test_quality_on_held_out_documents(spark, no_docs):
     made = random.Random(9)
 
