@@ -26,16 +26,15 @@ def _unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _best(ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
-    """The `k` nearest of a block's vectors to each of them."""
-    similar = rows @ rows.T
-    np.fill_diagonal(similar, -2)
+def _best(ids: np.ndarray, classes: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
+    """The `k` nearest of a block's vectors to each of them, outside its own class."""
+    similar = np.where(classes[:, None] == classes, -2, rows @ rows.T)
     k = min(k, len(ids) - 1)
     if k < 1:
         return pd.DataFrame({"a": [], "b": [], "similarity": []})
     near = np.argpartition(-similar, k - 1, axis=1)[:, :k]
     found = np.take_along_axis(similar, near, axis=1)
-    return pd.DataFrame({"a": np.repeat(ids, k), "b": ids[near].ravel(), "similarity": found.ravel()})
+    return pd.DataFrame({"a": np.repeat(ids, k), "b": ids[near].ravel(), "similarity": found.ravel()})[found.ravel() > -2]
 
 
 def _nearest(edges: DataFrame, k: int) -> DataFrame:
@@ -45,15 +44,15 @@ def _nearest(edges: DataFrame, k: int) -> DataFrame:
     return distinct.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def _seed_graph(vectors: DataFrame, count: int, k: int, tables: int = 6) -> DataFrame:
-    """A first graph: neighbours among vectors on the same side of random hyperplanes."""
+def _seed_graph(vectors: DataFrame, count: int, k: int, turn: int, tables: int = 6) -> DataFrame:
+    """Neighbours among vectors on the same side of random hyperplanes, new ones each turn."""
     bits = max(0, int(np.log2(max(1, count / 64))))
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 rows = np.stack(batch["vector"].to_numpy())
-                for table in range(tables):
+                for table in range(turn * tables, (turn + 1) * tables):
                     planes = np.random.default_rng(table).normal(size=(rows.shape[1], max(1, bits)))
                     codes = (rows @ planes > 0) @ (1 << np.arange(max(1, bits))) * (bits > 0)
                     yield batch.assign(table=table, code=codes)
@@ -62,9 +61,9 @@ def _seed_graph(vectors: DataFrame, count: int, k: int, tables: int = 6) -> Data
         # A crowded bucket, as many near copies make, is compared in blocks.
         group = group.sort_values("vec_id")
         blocks = [group[i : i + BLOCK] for i in range(0, len(group), BLOCK)]
-        return pd.concat([_best(b["vec_id"].to_numpy(), _unit_rows(b["vector"]), k) for b in blocks])
+        return pd.concat([_best(b["vec_id"].to_numpy(), b["component"].to_numpy(), _unit_rows(b["vector"]), k) for b in blocks])
 
-    coded = vectors.mapInPandas(signed, "vec_id long, label string, vector array<double>, table int, code long")
+    coded = vectors.mapInPandas(signed, "vec_id long, label string, vector array<double>, component long, table int, code long")
     salted = coded.withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(1 + count // (1 << 20))))
     return salted.groupBy("label", "table", "code", "salt").applyInPandas(compare, _EDGES)
 
@@ -77,20 +76,27 @@ def _refined(edges: DataFrame, vectors: DataFrame, count: int, k: int) -> DataFr
 
     def introduce(group: pd.DataFrame) -> pd.DataFrame:
         group, found = group.sort_values("centre"), []
-        rows, ids = _unit_rows(group["vector"]), group["vec_id"].to_numpy()
+        rows, ids, classes = _unit_rows(group["vector"]), group["vec_id"].to_numpy(), group["component"].to_numpy()
         edges_of = np.flatnonzero(np.diff(group["centre"].to_numpy(), prepend=-1, append=-1))
         for low, high in zip(edges_of[:-1], edges_of[1:], strict=True):
-            found.append(_best(ids[low:high], rows[low:high], 3))
+            found.append(_best(ids[low:high], classes[low:high], rows[low:high], 3))
         return pd.concat(found)
 
     blocks = 1 + count * k // 50_000
-    dealt = around.join(vectors.select("vec_id", "vector"), "vec_id")
+    dealt = around.join(vectors.select("vec_id", "vector", "component"), "vec_id")
     proposed = dealt.groupBy(F.pmod(F.xxhash64("centre"), F.lit(blocks)).alias("block")).applyInPandas(
         introduce, _EDGES
     )
     return _nearest(edges.unionByName(proposed), k)
 
 
+def _outside(edges: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The edges between different classes."""
+    for end in "a", "b":
+        edges = edges.join(vectors.select(F.col("vec_id").alias(end), F.col("component").alias(f"class_{end}")), end)
+    return edges.where("class_a <> class_b").select("a", "b", "similarity")
+
+
 def _audited_recall(vectors: DataFrame, components: DataFrame, threshold: float, sample: int) -> float:
     """Share of the true links of `sample` vectors that the components hold, by brute force."""
     asked = vectors.orderBy(F.xxhash64("vec_id", F.lit("audit"))).limit(sample).toPandas()
@@ -130,9 +136,10 @@ def near_duplicate_vectors(
     precision, is at least `threshold`. Vectors that are null, empty or zero, or hold null
     or non-finite components, link with nothing. Equal vectors are compared once.
 
-    The neighbour graph is refined until a brute-force audit of `audit_sample` vectors
-    finds `target_recall` of their links, or for `max_rounds`. Where a list is full of
-    links it cannot show them all, so lists are enlarged to the whole class: all members
+    The neighbour graph is refined until no new link joins two classes and a brute-force
+    audit of `audit_sample` vectors finds `target_recall` of their links, or for
+    `max_rounds` without a new link. Near copies fill each other's lists, so after each
+    round the lists make room for neighbours outside the class. In the end all members
     of a class are compared with each other, block by block, which makes `n_links` exact
     within it. A class of m vectors costs (m / 1024)^2 block products. All vectors with
     the same label must have the same length. Ids must be unique.
@@ -145,14 +152,23 @@ def near_duplicate_vectors(
     classes = written(valid.groupBy("label", "vector").agg(first, F.count("*").alias("copies")), f"{folder}/classes")
     vectors, count = classes.select("vec_id", "label", "vector"), classes.count()
 
-    edges = written(_nearest(_seed_graph(vectors, count, neighbours), neighbours), f"{folder}/graph0")
-    for turn in range(1, max_rounds + 1):
-        edges = written(_refined(edges, vectors, count, neighbours), f"{folder}/graph{turn}")
-        links = edges.where(F.col("similarity") >= threshold - 1e-6).select("a", "b")
+    members, before, idle, turn = vectors.withColumn("component", F.col("vec_id")), count, 0, 0
+    edges = links = None
+    while True:
+        seeds = _seed_graph(members, count, neighbours, turn)
+        seeds = seeds if edges is None else seeds.unionByName(_outside(edges, members))
+        edges = written(_nearest(seeds, neighbours), f"{folder}/seeds{turn}")
+        edges = written(_refined(edges, members, count, neighbours), f"{folder}/graph{turn}")
+        near = edges.where(F.col("similarity") >= threshold - 1e-6).select("a", "b")
+        links = near if links is None else links.unionByName(near)
         components = written(connected_components(links, f"{folder}/links{turn}"), f"{folder}/components{turn}")
-        recall = _audited_recall(vectors, components, threshold, audit_sample)
-        log.info("near-duplicate vectors: recall %.4f after %d rounds", recall, turn)
-        if recall >= target_recall:
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        classed = vectors.join(components, vectors.vec_id == components.node, "left")
+        members = written(classed.select("vec_id", "label", "vector", F.coalesce("component", "vec_id").alias("component")), f"{folder}/members{turn}")
+        recall, now = _audited_recall(vectors, components, threshold, audit_sample), members.select("component").distinct().count()
+        turn, idle, before, joined = turn + 1, 0 if now < before else idle + 1, now, now < before
+        log.info("near-duplicate vectors: recall %.4f, %d classes after %d rounds", recall, now, turn)
+        if not joined and (recall >= target_recall or idle >= max_rounds):
             break
 
     exact, pairs = _compared_classes(classes, components, threshold, folder)

@@ -410,3 +410,15 @@ def test_near_vectors_by_brute_force(spark):
     wrong = [r for r in found if (r.n_links, r.component_id) != expected[r.vec_id]]
     assert len(wrong) <= len(rows) // 100
     assert near_vectors.near_duplicate_vectors(source.limit(0)).count() == 0
+
+
+def test_linked_groups_of_near_copies_are_one_class(spark):
+    made = np.random.default_rng(3)
+    rows = []
+    for pair in range(20):
+        one, aside = np.linalg.qr(made.normal(size=(64, 2)))[0].T
+        for centre in (one, 0.95 * one + (1 - 0.95**2) ** 0.5 * aside):
+            rows += [(len(rows) + i, (centre + made.normal(size=64) * 0.006).tolist(), pair) for i in range(12)]
+    source = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = near_vectors.near_duplicate_vectors(source).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 23, i // 24 * 24) for i in range(480)}
