@@ -44,9 +44,18 @@ def _nearest(edges: DataFrame, k: int) -> DataFrame:
     return distinct.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def _seed_graph(vectors: DataFrame, count: int, k: int, turn: int, tables: int = 6) -> DataFrame:
+def _planes(count: int, threshold: float, missed: float) -> tuple[int, int]:
+    """Hyperplanes per table, and as many tables as leave a share of at most `missed` of
+    the pairs at the threshold without a common bucket."""
+    bits, tables = max(0, int(np.log2(max(1, count / 64)))), 6
+    apart = 1 - (1 - np.arccos(np.clip(threshold, -0.9, 1)) / np.pi) ** bits
+    while apart**tables > max(missed, 0.001):
+        tables += 1
+    return bits, tables
+
+
+def _seed_graph(vectors: DataFrame, count: int, k: int, turn: int, bits: int, tables: int) -> DataFrame:
     """Neighbours among vectors on the same side of random hyperplanes, new ones each turn."""
-    bits = max(0, int(np.log2(max(1, count / 64))))
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,26 +106,34 @@ def _outside(edges: DataFrame, vectors: DataFrame) -> DataFrame:
     return edges.where("class_a <> class_b").select("a", "b", "similarity")
 
 
-def _audited_recall(vectors: DataFrame, components: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the true links of `sample` vectors that the components hold, by brute force."""
-    asked = vectors.orderBy(F.xxhash64("vec_id", F.lit("audit"))).limit(sample).toPandas()
-    if asked.empty:
-        return 1.0
-    ids, labels, rows = asked["vec_id"].to_numpy(), asked["label"].to_numpy(), _unit_rows(asked["vector"])
+def _audited_recall(vectors: DataFrame, threshold: float, sample: int, small: int) -> float:
+    """Share of a vector's true links that its class holds, by brute force.
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                near = (rows @ _unit_rows(batch["vector"]).T >= threshold) & (labels[:, None] == batch["label"].to_numpy())
-                one, two = np.nonzero(near)
-                yield pd.DataFrame({"a": ids[one], "b": batch["vec_id"].to_numpy()[two]}).query("a != b")
-
-    links = vectors.mapInPandas(search, "a long, b long")
-    ends = components.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-    others = components.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-    held = F.avg(F.coalesce(F.col("ca") == F.col("cb"), F.lit(False)).cast("double"))
-    found = links.join(ends, "a", "left").join(others, "b", "left").agg(held).first()[0]
-    return 1.0 if found is None else found
+    It is averaged over the sampled vectors that have links, apart for those with at most
+    `small` links and those with more; the lower average counts. The sample grows up to
+    16-fold while it has fewer than 30 vectors with few links.
+    """
+    for size in (sample, 4 * sample, 16 * sample):
+        asked = vectors.orderBy(F.xxhash64("vec_id", F.lit("audit"))).limit(size).toPandas()
+        if asked.empty:
+            return 1.0
+        ids, labels, rows = asked["vec_id"].to_numpy(), asked["label"].to_numpy(), _unit_rows(asked["vector"])
+        classes = asked["component"].to_numpy()
+
+        def search(batches: Iterator[pd.DataFrame], ids=ids, labels=labels, rows=rows, classes=classes) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i in range(0, len(batch), BLOCK):
+                    part = batch[i : i + BLOCK]
+                    near = (rows @ _unit_rows(part["vector"]).T >= threshold) & (labels[:, None] == part["label"].to_numpy())
+                    near &= ids[:, None] != part["vec_id"].to_numpy()
+                    held = near & (classes[:, None] == part["component"].to_numpy())
+                    yield pd.DataFrame({"a": ids, "n": near.sum(axis=1), "held": held.sum(axis=1)}).query("n > 0")
+
+        links = vectors.mapInPandas(search, "a long, n long, held long").groupBy("a").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+        found = links.groupBy(F.col("n") <= small).agg(F.avg(F.col("held") / F.col("n")), F.count("*")).collect()
+        if len(asked) < size or any(few and n >= 30 for few, _, n in found):
+            break
+    return min((recall for _, recall, _ in found), default=1.0)
 
 
 def near_duplicate_vectors(
@@ -137,8 +154,8 @@ def near_duplicate_vectors(
     or non-finite components, link with nothing. Equal vectors are compared once.
 
     The neighbour graph is refined until no new link joins two classes and a brute-force
-    audit of `audit_sample` vectors finds `target_recall` of their links, or for
-    `max_rounds` without a new link. Near copies fill each other's lists, so after each
+    audit of `audit_sample` vectors finds `target_recall` of their links. It is an error
+    if `max_rounds` in a row bring no new link and the recall is still lower. Near copies fill each other's lists, so after each
     round the lists make room for neighbours outside the class. In the end all members
     of a class are compared with each other, block by block, which makes `n_links` exact
     within it. A class of m vectors costs (m / 1024)^2 block products. All vectors with
@@ -154,8 +171,9 @@ def near_duplicate_vectors(
 
     members, before, idle, turn = vectors.withColumn("component", F.col("vec_id")), count, 0, 0
     edges = links = None
+    bits, tables = _planes(count, threshold, 1 - target_recall)
     while True:
-        seeds = _seed_graph(members, count, neighbours, turn)
+        seeds = _seed_graph(members, count, neighbours, turn, bits, tables)
         seeds = seeds if edges is None else seeds.unionByName(_outside(edges, members))
         edges = written(_nearest(seeds, neighbours), f"{folder}/seeds{turn}")
         edges = written(_refined(edges, members, count, neighbours), f"{folder}/graph{turn}")
@@ -165,11 +183,13 @@ def near_duplicate_vectors(
         links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         classed = vectors.join(components, vectors.vec_id == components.node, "left")
         members = written(classed.select("vec_id", "label", "vector", F.coalesce("component", "vec_id").alias("component")), f"{folder}/members{turn}")
-        recall, now = _audited_recall(vectors, components, threshold, audit_sample), members.select("component").distinct().count()
+        recall, now = _audited_recall(members, threshold, audit_sample, neighbours), members.select("component").distinct().count()
         turn, idle, before, joined = turn + 1, 0 if now < before else idle + 1, now, now < before
         log.info("near-duplicate vectors: recall %.4f, %d classes after %d rounds", recall, now, turn)
-        if not joined and (recall >= target_recall or idle >= max_rounds):
+        if not joined and recall >= target_recall:
             break
+        if idle >= max_rounds:
+            raise RuntimeError(f"near-duplicate vectors: recall {recall:.4f} is below {target_recall} after {turn} rounds")
 
     exact, pairs = _compared_classes(classes, components, threshold, folder)
     final = connected_components(pairs, f"{folder}/final")

@@ -422,3 +422,15 @@ def test_linked_groups_of_near_copies_are_one_class(spark):
     source = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     found = near_vectors.near_duplicate_vectors(source).collect()
     assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 23, i // 24 * 24) for i in range(480)}
+
+
+def test_missed_pairs_show_beside_a_large_group(spark):
+    made = np.random.default_rng(5)
+    pairs = np.repeat(made.normal(size=(40, 32)), 2, axis=0)
+    rows = [(i, v.tolist(), "x", i) for i, v in enumerate(pairs)] + [(i, [1.0] * 32, "x", 100) for i in range(100, 1100)]
+    members = spark.createDataFrame(rows, "vec_id long, vector array<double>, label string, component long")
+    assert near_vectors._audited_recall(members, 0.93, 500, 8) == 0
+    assert near_vectors._audited_recall(members.where("vec_id >= 100"), 0.93, 500, 8) == 1
+    for count in (2_000, 1_000_000, 10_000_000):
+        bits, tables = near_vectors._planes(count, 0.93, 0.02)
+        assert (1 - (1 - np.arccos(0.93) / np.pi) ** bits) ** tables <= 0.02
