@@ -28,7 +28,7 @@ _NUMBER = r"\d+(?:[.,]\d+)*"
 _NAME = r"\p{Lu}(?<=[^.!?\s] \p{Lu})\p{Ll}+(?![\p{L}\p{N}])"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}_]+"
 #: The same, but for the signs inside a replaced number.
-_BETWEEN_VALUES = rf"(?:(?<!{_SLOT}number_[\d.,]{{0,40}})[^\p{{L}}\p{{N}}_]|[^\p{{L}}\p{{N}}_](?!\d))+"
+_BETWEEN_VALUES = rf"(?:[^\p{{L}}\p{{N}}_](?:(?!\d)|(?<!{_SLOT}number_[\d.,]{{0,40}}[^\p{{L}}\p{{N}}_])))+"
 
 
 def template_words(text: Column, with_values: bool = False) -> Column:
