@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm import (
+    curriculum,
     decontamination,
     language,
     line_dedup,
     near_vectors,
     packing,
     quality,
+    resampling,
     sharding,
     similarity_join,
+    source_divergence,
     token_store,
 )
-from revlens.llm.storage import scratch
+from revlens.llm.storage import scratch, written
 from revlens.sources.tables import read_table
 
 
@@ -119,3 +122,30 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     one vector of each class."""
     found = near_vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"), threshold=0.93)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents to one and a half times their words, each source read twice at most.
+
+    Sources weigh 3, 1 and 2 in turn: the first kind fades from 4 to 2 over training, the
+    second stays, the third grows from 1 to 3.
+    """
+    docs = read_table(spark, root, "documents")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    sized = written(docs.select("doc_id", "source", words.alias("size")), f"{scratch(docs, 'mix')}/sized")
+    kind = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3
+    pick = lambda *weights: F.element_at(F.array(*map(F.lit, weights)), kind + 1)
+    schedules = sized.select("source").distinct().select(
+        "source", curriculum.steady_or_changing(pick(4, 1, 1), pick(2, 1, 3)).alias("schedule")
+    )
+    return curriculum.mix_sources(sized, schedules, share=1.5, max_repeats=2)
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the words of all sources of each language, and name what marks each source."""
+    return source_divergence.audit_sources(read_table(spark, root, "documents"), min_documents=3, top=200)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents, likelier the more their words resemble the benchmark's."""
+    return resampling.resample_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
