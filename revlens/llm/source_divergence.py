@@ -32,11 +32,22 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
     def counted() -> Iterator[pd.DataFrame]:
+        named: dict[str, set[bytes]] = defaultdict(set)
         for (lang, source), (times, docs) in counts.items():
-            if not times:
-                continue
-            rows = [(lang, source, t.decode("utf-8", "replace"), n, docs[t]) for t, n in times.items()]
-            yield pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
+            if times:
+                known, n = named[lang], len(times)
+                yield pd.DataFrame(
+                    {
+                        "lang": [lang] * n,
+                        "source": [source] * n,
+                        "term": [t.decode("utf-8", "replace") for t in times],
+                        "n": np.fromiter(times.values(), np.int64, n),
+                        "docs": np.fromiter(map(docs.__getitem__, times), np.int64, n),
+                        # One row of each term is enough to learn its name from.
+                        "names": [t not in known for t in times],
+                    }
+                )
+                known.update(times)
         counts.clear()
 
     for batch in batches:
@@ -74,7 +85,7 @@ def _kept_terms(counts: DataFrame, min_documents: int, digest_bits: int, folder:
 
     by_digest = written(summed(counts.select("lang", "source", "digest", "n", "docs"), "digest"), f"{folder}/digests")
     known = by_digest.select("lang", "digest").distinct()
-    names = counts.select("lang", "digest", "term").join(known, ["lang", "digest"], "left_semi")
+    names = counts.where("names").select("lang", "digest", "term").join(known, ["lang", "digest"], "left_semi")
     names = names.groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
     names = written(names, f"{folder}/names")
     shared = written(names.where("low <> high").select("lang", "digest"), f"{folder}/shared")
@@ -127,7 +138,7 @@ def audit_sources(docs: DataFrame, min_documents: int = 3, top: int = 200, diges
     """
     folder = scratch(docs, "sources")
     texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = texts.mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long")
+    counts = texts.mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long, names boolean")
     terms, names = _kept_terms(written(counts, f"{folder}/counts"), min_documents, digest_bits, folder)
 
     # One row per source, with what all its shares need.
