@@ -1,7 +1,7 @@
 """A quality classifier that learns from few labels by co-training two views.
 
 One classifier sees a document's text, the other only its page metadata. In each round
-both label a pool of unlabelled documents and hand their confident labels to each other.
+both label all unlabelled documents and hand some of their confident labels to each other.
 A small third model, fitted on labelled documents that neither has seen, weighs the two
 views against each other and calibrates the result.
 """
@@ -44,14 +44,16 @@ class QualityModel:
 
     inputs: PipelineModel
     views: dict[str, LogisticRegressionModel]
-    combined: LogisticRegressionModel
+    combined: LogisticRegressionModel | None
     metadata: tuple[str, ...]
     text_col: str
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `quality_score`, the probability that a document is good (in place of a
-        column of this name)."""
+        column of this name). It is null if the model was fitted on no documents."""
         held = docs.drop("quality_score")
+        if self.combined is None:
+            return held.withColumn("quality_score", F.lit(None).cast("double"))
         rows = self.inputs.transform(_with_inputs(held, self.text_col, self.metadata))
         rows = self.combined.transform(_margins(rows, self.views))
         return rows.select(*held.columns, vector_to_array("probability")[1].alias("quality_score"))
@@ -93,16 +95,18 @@ def fit_quality_model(
     text_col: str = "text",
     good_col: str = "good",
     max_labelled: int = 16_000,
-    max_pool: int = 8_000,
+    max_handed: int = 4_000,
     rounds: int = 2,
     confident: float = 0.98,
 ) -> QualityModel:
     """Co-train on `labels`, which has `id_col` and the 0/1 column `good_col`.
 
-    About `max_labelled` labelled documents and `max_pool` others, chosen by a hash of
-    their ids, are learned from; larger tables do not make training slower. Labels that
-    are null, or differ between rows of an id, are ignored. A fifth of the labelled
-    documents calibrates the result. Needs labelled documents of both kinds.
+    About `max_labelled` labelled documents, chosen by a hash of their ids, are learned from.
+    In each round both views judge all other documents, and each is taught about `max_handed`
+    of those that the other is sure of. Labels that are null, or differ between rows of an
+    id, are ignored. A fifth of the labelled documents calibrates the result, or all of them
+    if that fifth lacks good or poor ones. Without documents there is nothing to fit, and
+    the model gives no scores; documents without labels of both kinds are an error.
     """
     clean = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
         F.min(good_col).alias("good"), F.max(good_col).alias("other")
@@ -112,23 +116,25 @@ def fit_quality_model(
     chance = lambda key, use: F.pmod(F.xxhash64(key, F.lit(use)), F.lit(1_000_000)) / 1_000_000
     share = max_labelled / max(1, clean.count())
     known = written(clean.where(chance("_id", "labelled") < share), f"{folder}/labels")
-    pool = max_pool / max(1, docs.count())
     # At most about `max_labelled` ids are sent to every task.
-    sample = docs.join(F.broadcast(known), F.col(id_col) == F.col("_id"), "left").where(
-        F.col("good").isNotNull() | (chance(id_col, "pool") < pool)
-    )
-    fold = F.when(F.col("good").isNull(), "pool").when(chance(id_col, "fold") < 0.2, "combine").otherwise("fit")
-    sample = written(_with_inputs(sample, text_col, metadata).select(
-        F.col(id_col).alias("_key"), "good", fold.alias("fold"), "_words", "_m_length", *[f"_m_{c}" for c in metadata]
-    ), f"{folder}/sample")
-
+    rows = docs.join(F.broadcast(known), F.col(id_col) == F.col("_id"), "left")
+    fold = F.when(F.col("good").isNull(), "others").when(chance(id_col, "fold") < 0.2, "combine").otherwise("fit")
+    rows = _with_inputs(rows, text_col, metadata).withColumns({"_key": F.col(id_col), "_fold": fold})
     stages = [
         HashingTF(inputCol="_words", outputCol="text_features", numFeatures=1 << 15, binary=True),
         FeatureHasher(inputCols=["_m_length", *[f"_m_{c}" for c in metadata]], outputCol="page_features", numFeatures=1 << 12),
     ]
-    inputs = Pipeline(stages=stages).fit(sample)
-    rows = inputs.transform(sample).select("_key", "good", "fold", "text_features", "page_features").persist()
-    fit, pooled = rows.where("fold = 'fit'"), rows.where("fold = 'pool'")
+    inputs = Pipeline(stages=stages).fit(rows)
+    # The features take a fraction of the texts' space, and every round reads them again.
+    rows = written(inputs.transform(rows).select("_key", "good", "_fold", "text_features", "page_features"), f"{folder}/features")
+    kinds = {(r["_fold"], r["good"]) for r in rows.select("_fold", "good").distinct().collect()}
+    if not kinds:
+        return QualityModel(inputs, {}, None, metadata, text_col)
+    if not {("fit", 0.0), ("fit", 1.0)} <= kinds:
+        raise ValueError("no quality can be learned: the labels must name both good and poor documents of the table")
+
+    fit, others = rows.where("_fold = 'fit'"), rows.where("_fold = 'others'")
+    calibrating = rows.where("_fold = 'combine'" if {("combine", 0.0), ("combine", 1.0)} <= kinds else "_fold <> 'others'")
     strength = {"text": 0.002, "page": 0.01}
     handed = {v: None for v in _VIEWS}
     for turn in range(rounds + 1):
@@ -136,18 +142,21 @@ def fit_quality_model(
         for view in _VIEWS:
             taught = fit.select(f"{view}_features", "good")
             if handed[view] is not None:
-                taught = taught.unionByName(handed[view].select(f"{view}_features", F.col("given").alias("good")))
+                taught = taught.unionByName(handed[view])
             views[view] = _fitted(
                 _learner(f"{view}_features", "good", view, strength[view]), taught, f"{folder}/{view}-{turn}"
             )
         if turn < rounds:
-            judged = _margins(pooled, views)
+            good = {v: vector_to_array(f"{v}_probability")[1] for v in _VIEWS}
+            sure = {v: (p >= confident) | (p <= 1 - confident) for v, p in good.items()}
+            found = _margins(others, views).agg(*(F.count_if(sure[v]).alias(v) for v in _VIEWS)).first()
             for view, teacher in zip(_VIEWS, reversed(_VIEWS), strict=True):
-                p = vector_to_array(f"{teacher}_probability")[1]
-                sure = judged.where((p >= confident) | (p <= 1 - confident))
-                handed[view] = sure.select(f"{view}_features", F.round(p).alias("given"))
+                chosen = others.where(chance("_key", f"handed {turn}") < max_handed / max(1, found[teacher]))
+                chosen = _margins(chosen, views).where(sure[teacher])
+                handed[view] = written(
+                    chosen.select(f"{view}_features", F.round(good[teacher]).alias("good")), f"{folder}/handed-{view}-{turn}"
+                )
     combined = _fitted(
-        _learner("margins", "good", "", 0.0001), _margins(rows.where("fold = 'combine'"), views), f"{folder}/combined"
+        _learner("margins", "good", "", 0.0001), _margins(calibrating, views), f"{folder}/combined"
     )
-    rows.unpersist()
     return QualityModel(inputs, views, combined, metadata, text_col)
