@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
+from revlens.llm.key_filter import likely_among
 from revlens.llm.shingles import mixed, shingle_set
 from revlens.llm.storage import scratch, written
 
@@ -26,8 +27,6 @@ _BAND = 1.5
 #: With more slices than this, a set with an empty slice needs no second cutting: that as many
 #: differences as slices hit every other slice has a chance below one in a million.
 _SURE = 24
-#: Bits of the filter of shared slices, and the bytes of it that are set together.
-_FILTER_BITS, _FILTER_PART = 1 << 27, 1 << 16
 #: About as many documents, or shingles where documents are long, are in a group of the matrix.
 GROUP_DOCUMENTS, GROUP_SHINGLES = 256, 1 << 18
 
@@ -119,19 +118,20 @@ def similar_documents(
     folder = scratch(docs, "similar-documents")
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(text, words) for text in batch["text"]]
+            whole = [mixed(mixed(t) + np.uint64(7)).sum(dtype=np.uint64).astype(np.int64) if len(t) else None for t in sets]
+            yield pd.DataFrame(
+                {"doc_id": batch["doc_id"], "n_shingles": [len(t) for t in sets], "whole": pd.array(whole, "Int64")}
+            )
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens = shingle_set(text, words)
-                whole = mixed(mixed(tokens) + np.uint64(7)).sum(dtype=np.uint64).astype(np.int64) if len(tokens) else None
-                rows.append((None if pd.isna(doc_id) else int(doc_id), len(tokens), whole, slice_keys(tokens, percent)))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "whole", "slices"])
-            yield out.astype({"doc_id": "Int64", "whole": "Int64"})
-
-    cut_up = written(
-        source.mapInPandas(cut, "doc_id long, n_shingles long, whole long, slices array<long>"), f"{folder}/sets"
-    )
+            keys = [slice_keys(shingle_set(text, words), percent) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "slices": keys})
+
+    cut_up = written(source.mapInPandas(measure, "doc_id long, n_shingles long, whole long"), f"{folder}/sets")
     # Equal sets are one class, which its smallest id stands for.
     filled = cut_up.where("doc_id is not null and n_shingles > 0")
     classes = filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
@@ -139,12 +139,15 @@ def similar_documents(
     copies = filled.join(classes.where("copies > 1"), ["whole", "n_shingles"]).select(
         F.col("doc_id").alias("a"), F.col("first").alias("b")
     )
-    others = copies.where("a <> b").select(F.col("a").alias("doc_id")).distinct()
-    slices = filled.join(others, "doc_id", "left_anti").select("doc_id", F.explode("slices").alias("slice"))
-    # Most slices belong to one document. They are shuffled once, to be counted; after that
-    # a filter keeps them where they are.
+    others = written(copies.where("a <> b").select(F.col("a").alias("doc_id")).distinct(), f"{folder}/copies")
+    # Slices are cut twice, as there are too many to keep. They are shuffled once, to be
+    # counted; most belong to one document, and a filter leaves those where they are.
+    doc_id, copied = F.col("doc_id"), likely_among(others)
+    mistaken = likely_among(filled.where(copied(doc_id)).select("doc_id").join(others, "doc_id", "left_anti"))
+    first = source.where(doc_id.isNotNull() & (~copied(doc_id) | mistaken(doc_id)))
+    slices = first.mapInPandas(cut, "doc_id long, slices array<long>").select("doc_id", F.explode("slices").alias("slice"))
     repeated = written(slices.groupBy("slice").count().where("count > 1").select("slice"), f"{folder}/repeated")
-    slices = written(_likely_members(slices, repeated), f"{folder}/candidates")
+    slices = written(slices.where(likely_among(repeated)(F.col("slice"))), f"{folder}/candidates")
     shared = slices.groupBy("slice").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = written(shared.where("low <> high").drop("high"), f"{folder}/shared")
     near = slices.join(shared, "slice").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
@@ -161,38 +164,6 @@ def similar_documents(
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _likely_members(slices: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows of `slices` whose slice is in `wanted`, and some others.
-
-    The filter has a bit for each value of a hash and a fixed size, whatever `wanted` holds;
-    the fuller it is, the more other rows pass. Each part of it is set by one task.
-    """
-    part_bits = 8 * _FILTER_PART
-
-    def bits_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, at in batch.groupby("part")["at"]:
-                parts.setdefault(part, np.zeros(part_bits, bool))[at.to_numpy() % part_bits] = True
-        for part, bits in parts.items():
-            yield pd.DataFrame({"part": [part], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    at = F.pmod("slice", F.lit(_FILTER_BITS))
-    placed = wanted.select(at.alias("at"), F.floor(at / part_bits).cast("int").alias("part")).repartition("part")
-    table = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for row in placed.mapInPandas(bits_set, "part int, bits binary").toLocalIterator():
-        table[row.part * _FILTER_PART : (row.part + 1) * _FILTER_PART] = np.frombuffer(row.bits, np.uint8)
-    shared = slices.sparkSession.sparkContext.broadcast(table)
-
-    def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        for batch in batches:
-            where = batch["slice"].to_numpy() % _FILTER_BITS
-            yield batch[(known[where >> 3] >> (where & 7)) & 1 == 1]
-
-    return slices.mapInPandas(passing, slices.schema)
-
-
 def _links_in_clusters(source: DataFrame, dealt: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """Links that connect the linked documents of every cluster, from each pair of its groups."""
 
@@ -211,7 +182,7 @@ def _links_in_clusters(source: DataFrame, dealt: DataFrame, words: int, percent:
         second = two if len(two) else one
         return pd.DataFrame([(ids[one[a]], ids[second[b]]) for a, b in pairs], columns=["a", "b"], dtype="int64")
 
-    texts = source.join(dealt, "doc_id")
+    texts = source.where(likely_among(dealt.select("doc_id"))(F.col("doc_id"))).join(dealt, "doc_id")
     sets = texts.mapInPandas(gather, "doc_id long, component long, groups long, g int, tokens array<long>")
     # Every pair of groups meets once, the pair of a group with itself included.
     other = F.explode(F.sequence(F.lit(0), (F.col("groups") - 1).cast("int"))).alias("other")
