@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.key_filter import likely_among
 from revlens.llm.storage import scratch, written
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -111,7 +112,7 @@ def drop_repeated_lines(
     alike and count as documents of their own.
 
     `filter_bits` (a power of two) sizes the filters that every task holds; beyond about
-    one repeated line per 10 bits more lines are counted in vain, none is missed.
+    one distinct line per 10 bits more lines are counted in vain, none is missed.
     """
     folder = scratch(docs, "repeated-lines")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -152,9 +153,13 @@ def drop_repeated_lines(
 
     text, drop = F.col(text_col), F.coalesce("_drop", F.array().cast("array<int>"))
     kept = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains(drop, i))
-    joined = docs.drop("n_lines", "n_dropped").join(
+    # Only documents that lose lines are shuffled; the others pass in place.
+    rows = docs.drop("n_lines", "n_dropped")
+    loses_lines = likely_among(dropped.select(F.xxhash64("_id")))(F.xxhash64(id_col))
+    joined = rows.where(loses_lines).join(
         dropped, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left"
     )
+    joined = joined.unionByName(rows.where(~loses_lines), allowMissingColumns=True)
     return joined.withColumns(
         {
             "n_lines": F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(1)).cast("long"),
