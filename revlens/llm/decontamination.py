@@ -26,6 +26,8 @@ _SLOT = "ˑ"
 _NUMBER = r"\d+(?:[.,]\d+)*"
 #: A capitalised word, not all in capitals, that does not start a sentence or a line.
 _NAME = r"\p{Lu}(?<=[^.!?\s] \p{Lu})\p{Ll}+(?![\p{L}\p{N}])"
+#: The ids of this many documents at most are sent to every task: 8 MB.
+_FEW_IDS = 1 << 20
 _BETWEEN_WORDS = r"[^\p{L}\p{N}_]+"
 #: The same, but for the signs inside a replaced number.
 _BETWEEN_VALUES = rf"(?:[^\p{{L}}\p{{N}}_](?:(?!\d)|(?<!{_SLOT}number_[\d.,]{{0,40}}[^\p{{L}}\p{{N}}_])))+"
@@ -136,30 +138,32 @@ def find_benchmark_questions(
     copies = copies.where((share >= min_share) & ((F.col("templates") > 0) | entire)).groupBy(pair).agg(F.collect_set(F.struct(share.alias("share"), "places")).alias("copies"))
     likely = written(copies, f"{folder}/likely")
 
-    # Only documents that hold a likely question are read again, for the values in it.
-    texts = source.withColumn("text_hash", F.xxhash64("doc_text")).join(likely, ["doc_id", "text_hash"])
-    valued = texts.join(items, "item_id").select(
-        "doc_id",
-        "item_id",
-        F.explode("copies").alias("copy"),
-        template_words(F.col("doc_text"), with_values=True).alias("theirs"),
-        template_words(F.col("item_text"), with_values=True).alias("ours"),
-    )
-    valued = written(valued, f"{folder}/values")
+    # Only documents that hold a likely question are split again, once each, and of them only
+    # the words around each place go on.
+    ids = likely.select("doc_id").distinct()
+    held = source.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= _FEW_IDS else source
+    texts = held.withColumn("text_hash", F.xxhash64("doc_text")).join(likely.select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"], "left_semi")
+    texts = written(texts.select("doc_id", "text_hash", template_words(F.col("doc_text"), with_values=True).alias("theirs")), f"{folder}/texts")
+    places = F.col("copy.places")
+    start = F.array_min(F.transform(places, lambda p: p["doc_at"]))
+    last = F.array_max(F.transform(places, lambda p: p["doc_at"]))
+    around = texts.join(likely, ["doc_id", "text_hash"]).select("doc_id", "item_id", "theirs", F.explode("copies").alias("copy"))
+    around = around.withColumn("theirs", F.slice("theirs", start + 1, last - start + window))
+    valued = around.join(items, "item_id").withColumn("ours", template_words(F.col("item_text"), with_values=True))
+    valued = written(valued.drop("item_text"), f"{folder}/values")
 
     def met_words(place: Column) -> Column:
         return F.transform(
             F.sequence(F.lit(1), F.lit(window)),
             lambda k: F.struct(
-                F.get("ours", place["at"] + k - 1).alias("ours"), _plain(F.get("theirs", place["doc_at"] + k - 1)).alias("theirs")
+                F.get("ours", place["at"] + k - 1).alias("ours"),
+                _plain(F.get("theirs", place["doc_at"] - start + k - 1)).alias("theirs"),
             ),
         )
 
-    places = F.col("copy.places")
     values = F.filter(F.array_distinct(F.flatten(F.transform(places, met_words))), lambda p: p["ours"].startswith(_SLOT))
     ours = F.size(F.array_distinct(F.transform("values", lambda p: p["ours"])))
-    start = F.array_min(F.transform(places, lambda p: p["doc_at"]))
-    stop = F.array_max(F.transform(places, lambda p: p["doc_at"])) + F.least(F.lit(window), F.size("ours")) - 1
+    stop = last + F.least(F.lit(window), F.size("ours")) - 1
     checked = valued.withColumn("values", values).where(ours == F.size("values"))
     verbatim = F.forall("values", lambda p: _plain(p["ours"]) == p["theirs"])
     # The fullest copy counts; of equally full ones a verbatim, then a short, then an early one.
