@@ -17,6 +17,8 @@ log = logging.getLogger("revlens")
 
 #: Vectors that one task compares with each other, or with another such block.
 BLOCK = 1024
+#: Vectors of a seed bucket that one task takes.
+CROWD = 1 << 16
 _EDGES = "a long, b long, similarity float"
 
 
@@ -54,7 +56,7 @@ def _planes(count: int, threshold: float, missed: float) -> tuple[int, int]:
     return bits, tables
 
 
-def _seed_graph(vectors: DataFrame, count: int, k: int, turn: int, bits: int, tables: int) -> DataFrame:
+def _seed_graph(vectors: DataFrame, k: int, turn: int, bits: int, tables: int) -> DataFrame:
     """Neighbours among vectors on the same side of random hyperplanes, new ones each turn."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,7 +75,13 @@ def _seed_graph(vectors: DataFrame, count: int, k: int, turn: int, bits: int, ta
         return pd.concat([_best(b["vec_id"].to_numpy(), b["component"].to_numpy(), _unit_rows(b["vector"]), k) for b in blocks])
 
     coded = vectors.mapInPandas(signed, "vec_id long, label string, vector array<double>, component long, table int, code long")
-    salted = coded.withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(1 + count // (1 << 20))))
+    # Only near copies crowd a bucket. It is split by its own size, and differently in each
+    # table, so that vectors apart in one still meet in others.
+    bucket = ["label", "table", "code"]
+    crowded = coded.groupBy(bucket).count().where(F.col("count") > CROWD)
+    parts = F.coalesce(F.ceil(F.col("count") / CROWD), F.lit(1))
+    # There is a crowded bucket for every 65,536 codes at most.
+    salted = coded.join(F.broadcast(crowded), bucket, "left").withColumn("salt", F.pmod(F.xxhash64("vec_id", "table"), parts)).drop("count")
     return salted.groupBy("label", "table", "code", "salt").applyInPandas(compare, _EDGES)
 
 
@@ -173,7 +181,7 @@ def near_duplicate_vectors(
     edges = links = None
     bits, tables = _planes(count, threshold, 1 - target_recall)
     while True:
-        seeds = _seed_graph(members, count, neighbours, turn, bits, tables)
+        seeds = _seed_graph(members, neighbours, turn, bits, tables)
         seeds = seeds if edges is None else seeds.unionByName(_outside(edges, members))
         edges = written(_nearest(seeds, neighbours), f"{folder}/seeds{turn}")
         edges = written(_refined(edges, members, count, neighbours), f"{folder}/graph{turn}")

@@ -26,6 +26,7 @@ from revlens.llm import (
     token_store,
 )
 from revlens.llm.components import connected_components
+from revlens.llm.key_filter import likely_among
 from revlens.llm.tokenizing import PieceEncoder
 
 TEXT = "doc_id long, text string, shard int, ids string"
@@ -434,3 +435,28 @@ def test_missed_pairs_show_beside_a_large_group(spark):
     for count in (2_000, 1_000_000, 10_000_000):
         bits, tables = near_vectors._planes(count, 0.93, 0.02)
         assert (1 - (1 - np.arccos(0.93) / np.pi) ** bits) ** tables <= 0.02
+
+
+def test_pairs_are_found_though_all_buckets_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CROWD", 40)
+    made = np.random.default_rng(11)
+    pairs = np.repeat(made.normal(size=(150, 48)), 2, axis=0) + made.normal(size=(300, 48)) * 0.1
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(pairs)]
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"), target_recall=1.0)
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(i, 1, i // 2 * 2) for i in range(300)}
+
+
+def test_filter_of_keys_misses_none(spark):
+    keys = spark.range(0, 60_000, 3).union(spark.sql("select cast(null as long)"))
+    passing = spark.range(60_000).where(likely_among(keys)(F.col("id")))
+    assert passing.where("id % 3 = 0").count() == 20_000
+    assert passing.count() < 21_000
+    assert spark.range(9).where(likely_among(keys.limit(0))(F.col("id"))).count() == 0
+
+
+def test_quality_without_documents_or_labels(spark):
+    docs = spark.createDataFrame([(i, prose(i, 5), "a", "en") for i in range(9)], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, good int")
+    assert quality.fit_quality_model(docs.limit(0), labels).score(docs.limit(0)).count() == 0
+    with pytest.raises(ValueError, match="both good and poor"):
+        quality.fit_quality_model(docs, labels.where("good = 1"))
