@@ -147,15 +147,15 @@ def fit_quality_model(
                 _learner(f"{view}_features", "good", view, strength[view]), taught, f"{folder}/{view}-{turn}"
             )
         if turn < rounds:
-            good = {v: vector_to_array(f"{v}_probability")[1] for v in _VIEWS}
-            sure = {v: (p >= confident) | (p <= 1 - confident) for v, p in good.items()}
-            found = _margins(others, views).agg(*(F.count_if(sure[v]).alias(v) for v in _VIEWS)).first()
+            good = [vector_to_array(f"{v}_probability")[1].alias(v) for v in _VIEWS]
+            judged = written(_margins(others, views).select("_key", *good), f"{folder}/judged-{turn}")
+            sure = {v: (F.col(v) >= confident) | (F.col(v) <= 1 - confident) for v in _VIEWS}
+            found = judged.agg(*(F.count_if(sure[v]).alias(v) for v in _VIEWS)).first()
             for view, teacher in zip(_VIEWS, reversed(_VIEWS), strict=True):
-                chosen = others.where(chance("_key", f"handed {turn}") < max_handed / max(1, found[teacher]))
-                chosen = _margins(chosen, views).where(sure[teacher])
-                handed[view] = written(
-                    chosen.select(f"{view}_features", F.round(good[teacher]).alias("good")), f"{folder}/handed-{view}-{turn}"
-                )
+                chosen = judged.where(sure[teacher] & (chance("_key", f"handed {turn}") < max_handed / max(1, found[teacher])))
+                chosen = chosen.select("_key", F.round(teacher).alias("good"))
+                taught = others.drop("good").join(F.broadcast(chosen), "_key").select(f"{view}_features", "good")
+                handed[view] = written(taught, f"{folder}/handed-{view}-{turn}")
     combined = _fitted(
         _learner("margins", "good", "", 0.0001), _margins(calibrating, views), f"{folder}/combined"
     )
