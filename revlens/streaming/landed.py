@@ -11,7 +11,9 @@ returns its running query, to be awaited or stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -143,3 +145,62 @@ def rating_counts_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     query = _run(writer, once)
     return table if once else query
+
+
+def _whole(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def review_bursts_stream(
+    stream: DataFrame,
+    out_dir: str,
+    gap: dt.timedelta = dt.timedelta(hours=6),
+    lateness: dt.timedelta = dt.timedelta(days=7),
+) -> tuple[KeyedDeltaTable, str]:
+    """Keep what bursts of reviews are found from, and late records apart, up to date.
+
+    A record fetched more than `lateness` after its review time is late; late records go to
+    `<out>/late_records`, whose folder is returned (see `read_batches`). Of the others, the
+    table has a row for each review in each stretch of `gap`: records within a stretch
+    always belong together, so `bursts` needs no more. Lateness is a property of the record
+    and there is no watermark: landing order and batch sizes change nothing. The state
+    holds one small row per review and stretch.
+    """
+    time, fetched = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("at", "fetched_at"))
+    dated = stream.where(F.col("at").isNotNull())
+    late = fetched - time > _whole(lateness)
+    on_time = dated.where(~late).groupBy("app_id", F.floor(time / _whole(gap)).alias("stretch"), "review_key").agg(
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.coalesce(F.bool_or(F.col("score") <= 2), F.lit(False)).alias("low"),
+    )
+    table = KeyedDeltaTable(stream.sparkSession, f"{out_dir}/stretches", ["app_id", "stretch", "review_key"], on_time.schema)
+    late_path = f"{out_dir}/late_records"
+    writer = on_time.writeStream.outputMode("update").foreachBatch(table.write_batch)
+    _run(writer.option("checkpointLocation", f"{out_dir}/checkpoint/stretches"), once=True)
+    writer = dated.where(late).writeStream.foreachBatch(lambda batch, i: write_batch_attempt(batch, late_path, i) and None)
+    _run(writer.option("checkpointLocation", f"{out_dir}/checkpoint/late"), once=True)
+    return table, late_path
+
+
+def bursts(stretches: DataFrame, gap: dt.timedelta = dt.timedelta(hours=6), min_reviews: int = 3) -> DataFrame:
+    """Runs of reviews of an app that are at most `gap` apart, with at least `min_reviews` of them.
+
+    Sessions are found over one row per app and stretch, of which a year has a bounded
+    number, so that no task takes all reviews of a large app.
+    """
+    time = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    spans = stretches.groupBy("app_id", "stretch").agg(F.min("first_at").alias("first"), F.max("last_at").alias("last"))
+    of_app = Window.partitionBy("app_id").orderBy("stretch")
+    starts = F.coalesce(time("first") - F.lag(time("last")).over(of_app) > _whole(gap), F.lit(True))
+    sessions = spans.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(of_app))
+    reviews = stretches.join(sessions.select("app_id", "stretch", "session"), ["app_id", "stretch"])
+    # A review edited during a burst counts once.
+    reviews = reviews.groupBy("app_id", "session", "review_key").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.bool_or("low").alias("low")
+    )
+    found = reviews.groupBy("app_id", "session").agg(
+        F.min("first_at").alias("started_at"), F.max("last_at").alias("ended_at"),
+        F.count("*").alias("n_reviews"), F.count_if("low").alias("n_low"),
+    )
+    return found.where(F.col("n_reviews") >= min_reviews).drop("session")

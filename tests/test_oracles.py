@@ -10,6 +10,7 @@ import pytest
 
 from revlens.plans import cleaning as pc
 from revlens.plans import enrichment as pe
+from revlens.plans import findings as pf
 from revlens.plans import keywords as pk
 from revlens.plans import records as pl
 from revlens.plans import reports as pr
@@ -97,6 +98,9 @@ CASES = {
     "stream_ingest_payloads": (ps.stream_ingest_payloads, ps.STREAM_INGEST_PAYLOADS_SQL, 1),
     "stream_latest_reviews": (ps.stream_latest_reviews, ps.STREAM_LATEST_REVIEWS_SQL, 1),
     "stream_rating_counts": (ps.stream_rating_counts, ps.STREAM_RATING_COUNTS_SQL, 2),
+    "review_bursts": (ps.review_bursts, ps.REVIEW_BURSTS_SQL, 2),
+    "review_cube": (pf.review_cube, pf.REVIEW_CUBE_SQL, 5),
+    "match_bank_names": (pf.match_bank_names, pf.MATCH_BANK_NAMES_SQL, 1),
 }
 
 
