@@ -1,8 +1,9 @@
 """Finding documents whose word-shingle sets are nearly equal, without comparing all pairs.
 
 Every set is cut into slices by a hash of its shingles, one more than two linked sets can
-differ in, so linked sets agree on a whole slice. Documents that agree on slices form a
-cluster of similar documents. A cluster is dealt into groups of bounded size, and for each
+differ in, so linked sets agree on a whole slice. Shingles of widespread passages are left
+out of the slices where enough others remain, as they would connect unlike documents.
+Documents that agree on slices form a cluster of similar documents. A cluster is dealt into groups of bounded size, and for each
 group the union of its shingles is kept as a column of a token-group matrix. The overlap
 of a document with that union bounds its similarity to every member, so a group is opened,
 and its members compared exactly, only where the bound reaches the threshold.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.key_filter import likely_among
+from revlens.llm.key_filter import HashFilter, likely_among
 from revlens.llm.shingles import mixed, shingle_set
 from revlens.llm.storage import scratch, written
 
@@ -27,16 +28,23 @@ _BAND = 1.5
 #: With more slices than this, a set with an empty slice needs no second cutting: that as many
 #: differences as slices hit every other slice has a chance below one in a million.
 _SURE = 24
+#: With more slices than this, a set is cut without its widespread shingles if the others are
+#: this share of it; below the second share it is cut whole as well. If one of two linked sets
+#: reaches the second share, both reach the first, so both are cut alike in one way at least.
+_SURE_WITHOUT, _RARE_ENOUGH, _MOSTLY_RARE = 40, 0.37, 0.5
+#: A shingle is widespread if a batch of texts has it this often.
+_WIDESPREAD = 8
 #: About as many documents, or shingles where documents are long, are in a group of the matrix.
 GROUP_DOCUMENTS, GROUP_SHINGLES = 256, 1 << 18
 
 
-def slice_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
+def slice_keys(tokens: np.ndarray, percent: int, widespread: np.ndarray | None = None) -> np.ndarray:
     """Keys of which two sets share one at least if their Jaccard similarity is at least
-    `percent` / 100. An empty set has none."""
+    `percent` / 100. An empty set has none. `widespread` marks tokens that many sets have."""
     n = len(tokens)
     if not n:
         return np.empty(0, np.int64)
+    rare = tokens if widespread is None else tokens[~widespread]
     band = int(np.floor(np.log(n) / np.log(_BAND) + 1e-9))
     # A partner is larger by 100 / percent at most, so it can lie in the next band.
     upper = int(np.floor(np.log(n * 100 / percent) / np.log(_BAND) + 1e-9))
@@ -44,18 +52,29 @@ def slice_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     for b in range(band, upper + 1):
         largest = int(np.ceil(_BAND ** (b + 1)))
         slices = (100 - percent) * 2 * largest // (100 + percent) + 1
+        without = slices > _SURE_WITHOUT and percent >= 80 and widespread is not None
+        if without and len(rare) >= _RARE_ENOUGH * n:
+            keys.append(_cut(rare, slices, b * 16 + 8)[0])
+        if without and len(rare) >= _MOSTLY_RARE * n:
+            continue
         for seed in range(8):
-            where = (mixed(tokens + np.uint64(seed + 1)) % np.uint64(slices)).astype(np.int64)
-            sums = np.zeros(slices, np.uint64)
-            np.add.at(sums, where, mixed(tokens))
-            used = np.bincount(where, minlength=slices) > 0
-            salt = np.uint64((b * 8 + seed) << 32) + np.flatnonzero(used).astype(np.uint64)
-            keys.append(mixed(sums[used] ^ mixed(salt)))
-            if used.all() or slices > _SURE:
+            found, full = _cut(tokens, slices, b * 16 + seed)
+            keys.append(found)
+            if full or slices > _SURE:
                 break
     return np.concatenate(keys).view(np.int64)
 
 
+def _cut(tokens: np.ndarray, slices: int, way: int) -> tuple[np.ndarray, bool]:
+    """A key for each slice that is not empty, and whether none is."""
+    where = (mixed(tokens + np.uint64(way % 16 + 1)) % np.uint64(slices)).astype(np.int64)
+    sums = np.zeros(slices, np.uint64)
+    np.add.at(sums, where, mixed(tokens))
+    used = np.bincount(where, minlength=slices) > 0
+    salt = np.uint64(way << 32) + np.flatnonzero(used).astype(np.uint64)
+    return mixed(sums[used] ^ mixed(salt)), bool(used.all())
+
+
 def _overlaps(queries: list[np.ndarray], columns: list[np.ndarray], union: np.ndarray) -> np.ndarray:
     """The number of shared tokens of every query and column, a slice of the union at a time."""
 
@@ -122,16 +141,22 @@ def similar_documents(
         for batch in batches:
             sets = [shingle_set(text, words) for text in batch["text"]]
             whole = [mixed(mixed(t) + np.uint64(7)).sum(dtype=np.uint64).astype(np.int64) if len(t) else None for t in sets]
-            yield pd.DataFrame(
+            out = pd.DataFrame(
                 {"doc_id": batch["doc_id"], "n_shingles": [len(t) for t in sets], "whole": pd.array(whole, "Int64")}
             )
+            # The first row of a batch tells which shingles the batch has often.
+            found, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0), np.empty(0))
+            out["often"] = [found[times >= _WIDESPREAD].view(np.int64) if i == 0 else None for i in range(len(sets))]
+            yield out
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = [slice_keys(shingle_set(text, words), percent) for text in batch["text"]]
+            sets = [shingle_set(text, words) for text in batch["text"]]
+            keys = [slice_keys(tokens, percent, widespread.holds(tokens)) for tokens in sets]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "slices": keys})
 
-    cut_up = written(source.mapInPandas(measure, "doc_id long, n_shingles long, whole long"), f"{folder}/sets")
+    cut_up = written(source.mapInPandas(measure, "doc_id long, n_shingles long, whole long, often array<long>"), f"{folder}/sets")
+    widespread = HashFilter(cut_up.select(F.explode("often")).distinct())
     # Equal sets are one class, which its smallest id stands for.
     filled = cut_up.where("doc_id is not null and n_shingles > 0")
     classes = filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

@@ -460,3 +460,17 @@ def test_quality_without_documents_or_labels(spark):
     assert quality.fit_quality_model(docs.limit(0), labels).score(docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="both good and poor"):
         quality.fit_quality_model(docs, labels.where("good = 1"))
+
+
+@pytest.mark.parametrize("tenths", [0, 2, 5, 6, 7, 9])
+def test_linked_sets_share_a_slice_whatever_shingles_are_widespread(tenths):
+    made = np.random.default_rng(17 + tenths)
+    for n in [5, 60, 140, 200, 260, 400, 900] * 40:
+        one = np.unique(shingles.mixed(made.integers(1, 2**62, n).astype(np.uint64)))
+        # The other set lacks some of the first and has some of its own, at the threshold.
+        lacks = int(made.integers(0, n // 9 + 1))
+        new = (len(one) - lacks) * 5 // 4 - len(one)
+        other = np.union1d(one[lacks:], shingles.mixed(made.integers(1, 2**62, max(0, new)).astype(np.uint64)))
+        if len(np.intersect1d(one, other)) * 100 >= 80 * len(np.union1d(one, other)):
+            keys = [similarity_join.slice_keys(s, 80, s % np.uint64(10) < tenths) for s in (one, other)]
+            assert len(np.intersect1d(*keys)), (n, lacks)
