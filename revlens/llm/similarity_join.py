@@ -32,8 +32,9 @@ _SURE = 24
 #: this share of it; below the second share it is cut whole as well. If one of two linked sets
 #: reaches the second share, both reach the first, so both are cut alike in one way at least.
 _SURE_WITHOUT, _RARE_ENOUGH, _MOSTLY_RARE = 40, 0.37, 0.5
-#: A shingle is widespread if a batch of texts has it this often.
-_WIDESPREAD = 8
+#: A shingle is widespread if so many of the texts counted together have it. They are counted
+#: together until they have this many shingles.
+_WIDESPREAD, _COUNTED = 5, 1 << 19
 #: About as many documents, or shingles where documents are long, are in a group of the matrix.
 GROUP_DOCUMENTS, GROUP_SHINGLES = 256, 1 << 18
 
@@ -139,20 +140,30 @@ def similar_documents(
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(text, words) for text in batch["text"]]
-            whole = [mixed(mixed(t) + np.uint64(7)).sum(dtype=np.uint64).astype(np.int64) if len(t) else None for t in sets]
-            out = pd.DataFrame(
-                {"doc_id": batch["doc_id"], "n_shingles": [len(t) for t in sets], "whole": pd.array(whole, "Int64")}
-            )
+            sizes, whole, often, block = [], [], [np.empty(0, np.uint64)], []
+            held = 0
+            for i, text in enumerate(batch["text"], 1):
+                tokens = shingle_set(text, words)
+                sizes.append(len(tokens))
+                whole.append(mixed(mixed(tokens) + np.uint64(7)).sum(dtype=np.uint64).astype(np.int64) if len(tokens) else None)
+                block.append(tokens)
+                held += len(tokens)
+                if held > _COUNTED or i == len(batch):
+                    found, times = np.unique(np.concatenate(block), return_counts=True)
+                    often.append(found[times >= _WIDESPREAD])
+                    block, held = [], 0
+            out = pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "whole": pd.array(whole, "Int64")})
             # The first row of a batch tells which shingles the batch has often.
-            found, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0), np.empty(0))
-            out["often"] = [found[times >= _WIDESPREAD].view(np.int64) if i == 0 else None for i in range(len(sets))]
+            common = np.unique(np.concatenate(often)).view(np.int64)
+            out["often"] = [common if i == 0 else None for i in range(len(batch))]
             yield out
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(text, words) for text in batch["text"]]
-            keys = [slice_keys(tokens, percent, widespread.holds(tokens)) for tokens in sets]
+            keys = []
+            for text in batch["text"]:
+                tokens = shingle_set(text, words)
+                keys.append(slice_keys(tokens, percent, widespread.holds(tokens)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "slices": keys})
 
     cut_up = written(source.mapInPandas(measure, "doc_id long, n_shingles long, whole long, often array<long>"), f"{folder}/sets")
