@@ -192,32 +192,18 @@ def upsert_reviews(target: DataFrame, updates: DataFrame, load_ts: _dt.datetime
     existing id takes text, rating, date, label, score and themes from the update, even
     when null, and keeps bank_id, source and created_at. Facts without update are kept.
 
-    The fact table is only filtered by semi- and anti-joins on the update keys, which
-    Spark broadcasts when the load is small, so an ordinary load does not shuffle the
-    facts; only the touched facts are joined with their updates.
+    The facts meet the updates in one join, which Spark broadcasts when the load is small, so
+    an ordinary load does not shuffle them. To tell new ids, only the facts' ids are read again.
     """
     facts = target.select(*schemas.FACT_COLUMNS)
-    keys = updates.select("review_id")
-    untouched = facts.join(keys, "review_id", "left_anti")
-    touched = facts.join(keys, "review_id", "left_semi")
-    u = updates.select(
-        "review_id",
-        *[F.col(c).alias(f"_u_{c}") for c in MERGED_COLUMNS],
-        F.col("bank_id").alias("_u_bank_id"),
-        F.col("source").alias("_u_source"),
+    new = updates.select("review_id", F.struct(*MERGED_COLUMNS, "bank_id", "source").alias("_new"))
+    value = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+    kept = facts.join(new, "review_id", "left").select(
+        *[value(c) if c in MERGED_COLUMNS else F.col(c) for c in schemas.FACT_COLUMNS]
     )
-    changed = touched.join(u, "review_id", "inner").select(
-        "review_id",
-        *[F.col(f"_u_{c}").alias(c) if c in MERGED_COLUMNS else F.col(c) for c in schemas.FACT_COLUMNS[1:]],
-    )
-    inserted = u.join(touched.select("review_id"), "review_id", "left_anti").select(
-        "review_id",
-        *[
-            F.col(f"_u_{c}").alias(c) if c != "created_at" else _ts(load_ts).alias(c)
-            for c in schemas.FACT_COLUMNS[1:]
-        ],
-    )
-    merged = untouched.unionByName(changed.select(*schemas.FACT_COLUMNS)).unionByName(inserted.select(*schemas.FACT_COLUMNS))
+    stored = facts.select("review_id").join(updates.select("review_id"), "review_id", "left_semi")
+    inserted = new.join(stored, "review_id", "left_anti").select("review_id", "_new.*", _ts(load_ts).alias("created_at"))
+    merged = kept.unionByName(inserted.select(*schemas.FACT_COLUMNS))
     return merged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.REVIEW_FACTS.fields])
 
 
