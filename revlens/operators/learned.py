@@ -29,7 +29,8 @@ def fit_sentiment_models(
     """A model for each half of the texts, learned from the other half and saved in `folder`.
 
     Four and five stars teach POSITIVE, one and two NEGATIVE; both weigh the same in total.
-    Blank texts teach nothing.
+    Blank texts teach nothing. A half that nothing is taught about finds both labels equally
+    likely.
     """
     taught = df.where(~F.col(rating_col).eqNullSafe(3) & F.col(rating_col).between(1, 5) & ~is_blank(F.col(text_col)))
     positive = (F.col(rating_col) >= 4).cast("double")
@@ -40,6 +41,11 @@ def fit_sentiment_models(
         featuresCol="_features", labelCol="_positive", weightCol="_weight", regParam=0.01, maxIter=30, standardization=False
     )
     rows = rows.withColumn("_weight", weight)
+    # A trace of both labels, so that a model can be fitted whatever the reviews teach.
+    traces = [("", label, half) for label in (0.0, 1.0) for half in HALVES]
+    traces = df.sparkSession.createDataFrame(traces, f"`{text_col}` string, _positive double, half int")
+    traces = _features(traces, text_col).withColumns({"_half": F.col("half"), "_weight": F.lit(1e-6)})
+    rows = rows.unionByName(traces.select(rows.columns))
     for half in HALVES:
         learner.fit(rows.where(F.col("_half") != half)).save(f"{folder}/{half}")
     return load_sentiment_models(folder)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens import schemas
-from revlens.operators import calibration, effects, names, topics, trends
+from revlens.operators import calibration, effects, learned, names, topics, trends
 from revlens.operators.keywords import term_frequencies
 from revlens.plans import findings
 from revlens.plans.keywords import tfidf_keywords
@@ -139,6 +139,15 @@ def test_ranges_of_means_match_plain_redrawing(spark):
     assert alone.p_best == alone.p_worst == 1
 
 
+def test_sentiment_is_labelled_though_no_review_teaches_it(spark):
+    rows = [(i, f"word{i} here", 3) for i in range(20)] + [(20, " ", 3)]
+    stage = spark.createDataFrame(rows, "review_id long, review string, rating int")
+    for reviews, expected in ((stage, 21), (stage.limit(0), 0), (stage.withColumn("rating", F.lit(5)), 21)):
+        models = learned.fit_sentiment_models(reviews, tempfile.mkdtemp(prefix="revlens-models-"))
+        found = learned.learned_sentiment(reviews, models)
+        assert found.where("sentiment_score between 0.5 and 1").count() == expected
+
+
 def plain_steps(points: list[tuple[float, float]]) -> dict[float, float]:
     """The rising function closest to the outcomes, by its minimax formula."""
     scores = sorted({s for s, _ in points})
