@@ -106,7 +106,7 @@ def mix_sources(
     places = places.select(
         F.col("source").alias("_source"), F.col("_part").alias("_place"), "_before", "source_size",
         F.coalesce("target", F.lit(0.0)).alias("target"), "weight", "_stretches",
-    )
+    )
 
     upto = Window.partitionBy("source", "_part").orderBy("_draw", id_col, "size")
     within = F.sum("size").over(upto.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

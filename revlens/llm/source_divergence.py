@@ -151,14 +151,14 @@ def audit_sources(docs: DataFrame, min_documents: int = 3, top: int = 200, diges
         "lang", "source", "digest", "spelled",
         _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
         _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"),
-    )
+    )
 
     parts = F.lit(1 + terms.count() // _TOGETHER)
     missing = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(1)
     heads = groups.select(
         "lang", "source", F.lit(None).cast("long").alias("digest"), F.lit(None).cast("string").alias("spelled"),
         missing.alias("p"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-    )
+    )
     dealt = shares.drop("q").withColumn("part", F.pmod(F.xxhash64("digest"), parts).cast("int"))
     pairs = heads.unionByName(dealt).groupBy("lang", "part")
     pairs = pairs.applyInPandas(_compare_sources, "lang string, source string, item string, value long")

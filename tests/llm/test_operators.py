@@ -49,7 +49,7 @@ def prose(seed: int, n: int) -> str:
 ODD = [
     None, "", " ", "\n", "a", "  two  blanks ", "tab\there \n x", "é ́x Σας ΣΑΣ.", "日本 語。 x",
     "<|endoftext|> a <|endoftext|>", "it's 's a. b, c., ." + "z" * 300, "\x1c a \x1cb", "A. B! 12 3.5",
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -320,7 +320,7 @@ def test_benchmark_questions_are_found_with_other_values(spark, no_docs):
         1: f"{fill} {question} {fill}", 2: f"{fill} {asked}. {fill}", 3: f"{fill} {mixed_up} {fill}", 4: fill, 5: None, 6: "",
         7: f"{fill} {question.upper().lower()} {fill}", 8: " ".join(question.split()[:7]), 9: "Ab Cd Ef Gh Ij Kl Mn Op Qr " * 4,
         10: f"{fill} {question.upper()}".replace(" ", "\n"),
-    }
+    }
     source = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(1, texts[1], "x")], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(10, question), (11, "too short"), (12, None), (13, ""), (14, "So Ab Cd Ef Gh Ij Kl Mn Op")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in decontamination.find_benchmark_questions(source, benchmark).collect()}
@@ -338,7 +338,7 @@ def test_a_copy_is_found_beside_others_of_its_template(spark):
     once = "if a farmer sells 12 brown eggs to Paul and 30 white eggs to Mary how many eggs did Paul and Mary get"
     other = once.replace("Paul and Mary", "Mary and Paul").replace("12", "7")
     texts = {1: f"{prose(1, 30)} {twice} {prose(2, 30)}", 2: f"{other} {prose(3, 9)} {once}", 3: f"{prose(4, 30)} {other}",
-             4: f"{other} {prose(3, 9)} {once.replace('white', 'fresh white')}"}
+             4: f"{other} {prose(3, 9)} {once.replace('white', 'fresh white')}"}
     source = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     benchmark = spark.createDataFrame([(10, twice), (11, once)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in decontamination.find_benchmark_questions(source, benchmark).collect()}
@@ -351,7 +351,7 @@ def test_short_questions_are_found_whole(spark):
     questions = {
         1: "What is 12 + 7?", 2: "Who was the first king of Spain?", 3: "¿Who was the very first king of Spain?",
         4: "3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 is what?",
-    }
+    }
     other = {1: "What is 12 + 8?", 2: "Who was the first king of?", 3: "Who was a very last king of Spain", 4: "3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 is?"}
     texts = [(i, f"{prose(i, 20)}. {q} {prose(i + 10, 20)}") for i, q in questions.items()]
     texts += [(i + 10, f"{prose(i, 20)}. {q} {prose(i + 10, 20)}") for i, q in other.items()]
