@@ -96,6 +96,6 @@ def rank_confidence(stage: DataFrame, draws: int = 4000, seed: int = 7) -> DataF
     ranges = drawn.groupBy(F.col("bank").alias("_bank")).agg(
         F.max("n").alias("n_reviews"), F.percentile("mean", F.lit(0.025)).alias("low"),
         F.percentile("mean", F.lit(0.975)).alias("high"), share("best"), share("worst"),
-    )
+    )
     ranked = rank_banks(stage).join(ranges, F.col("bank").eqNullSafe(F.col("_bank")))
     return ranked.select("bank", "n_reviews", "avg_rating", "rank", "low", "high", "p_best", "p_worst")

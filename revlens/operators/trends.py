@@ -59,7 +59,7 @@ def rating_shifts(facts: DataFrame, banks: DataFrame, penalty: float = 3.0) -> D
         found = days.groupby(number).agg(
             bank_name=("bank_name", "first"), from_date=("review_date", "first"), to_date=("review_date", "last"),
             n_reviews=("n", "sum"), total=("total", "sum"),
-        )
+        )
         found["avg_rating"] = (found["total"] + 3 * found["n_reviews"]) / found["n_reviews"]
         found["change"] = found["avg_rating"].diff()
         return found.rename_axis("period_no").reset_index().drop(columns="total")

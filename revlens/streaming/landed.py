@@ -202,5 +202,5 @@ def bursts(stretches: DataFrame, gap: dt.timedelta = dt.timedelta(hours=6), min_
     found = reviews.groupBy("app_id", "session").agg(
         F.min("first_at").alias("started_at"), F.max("last_at").alias("ended_at"),
         F.count("*").alias("n_reviews"), F.count_if("low").alias("n_low"),
-    )
+    )
     return found.where(F.col("n_reviews") >= min_reviews).drop("session")

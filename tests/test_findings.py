@@ -90,7 +90,7 @@ def test_planted_shifts_are_found_and_steady_banks_have_none(spark):
     found = trends.rating_shifts(facts, banks).orderBy("bank_name", "period_no").collect()
     assert [(r.bank_name, r.from_date and (r.from_date - start).days) for r in found] == [
         ("moving", 0), ("moving", 100), ("moving", 200), ("one", 0), ("steady", 0),
-    ]
+    ]
     assert found[0].change is None and found[1].change == pytest.approx(found[1].avg_rating - found[0].avg_rating)
     assert sum(r.n_reviews for r in found) == 1801
     assert trends.rating_shifts(facts.limit(0), banks).count() == 0

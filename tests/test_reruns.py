@@ -110,7 +110,7 @@ def test_dates_with_a_zone_keep_their_day(spark):
     texts = {
         "2024-03-05T10:30:00Z": "2024-03-05", "2024-03-05T23:30:00-05:00": "2024-03-05", "2024-03-05 01:30+0300": "2024-03-05",
         "2024-03-05T10:30:00.123+03": "2024-03-05", "2024-03-05T25:00:00Z": None, "2024-02-30T10:00Z": None, "2024-03-05Z": None,
-    }
+    }
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_review_date("t").cast("string").alias("d"))
     assert {r.t: r.d for r in rows.collect()} == texts
 
