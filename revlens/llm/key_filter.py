@@ -44,11 +44,18 @@ class HashFilter:
         return (self.table.value[where >> np.uint64(3)] >> (where & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def likely_among(keys: DataFrame) -> Callable[[Column], Column]:
+def key_filter(keys: DataFrame) -> HashFilter:
+    """A filter for the `xxhash64` of every value of the only column of `keys`, a long."""
+    return HashFilter(keys.toDF("key").where("key is not null").select(F.xxhash64("key")))
+
+
+def likely_among(keys: DataFrame | HashFilter) -> Callable[[Column], Column]:
     """A test that is true for every value of the only column of `keys`, a long, and for few
-    others (see `HashFilter`). Nulls pass not."""
-    keys = keys.toDF("key").where("key is not null")
-    members = HashFilter(keys.select(F.xxhash64("key")))
+    others (see `HashFilter`). Nulls pass not. A filter made by `key_filter` will do for the keys.
+
+    The test runs in a Python worker. A step that has one anyway should ask the filter itself,
+    as each task would hold two workers otherwise."""
+    members = keys if isinstance(keys, HashFilter) else key_filter(keys)
 
     @F.pandas_udf("boolean")
     def known(hashes: pd.Series) -> pd.Series:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.key_filter import HashFilter, likely_among
+from revlens.llm.key_filter import HashFilter, key_filter, likely_among
 from revlens.llm.shingles import mixed, shingle_set
 from revlens.llm.storage import scratch, written
 
@@ -158,13 +158,21 @@ def similar_documents(
             out["often"] = [common if i == 0 else None for i in range(len(batch))]
             yield out
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys = []
-            for text in batch["text"]:
-                tokens = shingle_set(text, words)
-                keys.append(slice_keys(tokens, percent, widespread.holds(tokens)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "slices": keys})
+    def sliced(repeated: HashFilter | None) -> DataFrame:
+        """The slices of each class's first document; only repeated ones if these are given."""
+
+        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                hashes = batch["id_hash"].to_numpy()
+                batch, keys = batch[~copied.holds(hashes) | mistaken.holds(hashes)], []
+                for text in batch["text"]:
+                    tokens = shingle_set(text, words)
+                    found = slice_keys(tokens, percent, widespread.holds(tokens))
+                    keys.append(found if repeated is None else found[repeated.holds(found)])
+                if keys:
+                    yield pd.DataFrame({"doc_id": batch["doc_id"], "slices": keys})
+
+        return hashed.mapInPandas(cut, "doc_id long, slices array<long>").select("doc_id", F.explode("slices").alias("slice"))
 
     cut_up = written(source.mapInPandas(measure, "doc_id long, n_shingles long, whole long, often array<long>"), f"{folder}/sets")
     widespread = HashFilter(cut_up.select(F.explode("often")).distinct())
@@ -178,12 +186,12 @@ def similar_documents(
     others = written(copies.where("a <> b").select(F.col("a").alias("doc_id")).distinct(), f"{folder}/copies")
     # Slices are cut twice, as there are too many to keep. They are shuffled once, to be
     # counted; most belong to one document, and a filter leaves those where they are.
-    doc_id, copied = F.col("doc_id"), likely_among(others)
-    mistaken = likely_among(filled.where(copied(doc_id)).select("doc_id").join(others, "doc_id", "left_anti"))
-    first = source.where(doc_id.isNotNull() & (~copied(doc_id) | mistaken(doc_id)))
-    slices = first.mapInPandas(cut, "doc_id long, slices array<long>").select("doc_id", F.explode("slices").alias("slice"))
-    repeated = written(slices.groupBy("slice").count().where("count > 1").select("slice"), f"{folder}/repeated")
-    slices = written(slices.where(likely_among(repeated)(F.col("slice"))), f"{folder}/candidates")
+    copied = key_filter(others)
+    suspected = filled.where(likely_among(copied)(F.col("doc_id"))).select("doc_id")
+    mistaken = key_filter(suspected.join(others, "doc_id", "left_anti"))
+    hashed = source.where("doc_id is not null").withColumn("id_hash", F.xxhash64("doc_id"))
+    repeated = written(sliced(None).groupBy("slice").count().where("count > 1").select("slice"), f"{folder}/repeated")
+    slices = written(sliced(HashFilter(repeated)), f"{folder}/candidates")
     shared = slices.groupBy("slice").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = written(shared.where("low <> high").drop("high"), f"{folder}/shared")
     near = slices.join(shared, "slice").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
@@ -194,19 +202,22 @@ def similar_documents(
     group = F.pmod(F.xxhash64("node"), F.col("groups")).cast("int")
     dealt = clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "groups", group.alias("g"))
 
-    links = _links_in_clusters(source, written(dealt, f"{folder}/dealt"), words, percent, folder)
+    links = _links_in_clusters(hashed, written(dealt, f"{folder}/dealt"), words, percent, folder)
     found = connected_components(links.unionByName(copies), f"{folder}/components")
     joined = cut_up.join(found, cut_up.doc_id == found.node, "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _links_in_clusters(source: DataFrame, dealt: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+def _links_in_clusters(hashed: DataFrame, dealt: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """Links that connect the linked documents of every cluster, from each pair of its groups."""
+    members = key_filter(dealt.select("doc_id"))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["tokens"] = [shingle_set(t, words).view(np.int64) for t in batch.pop("text")]
-            yield batch
+            batch = batch[members.holds(batch["id_hash"].to_numpy())]
+            if len(batch):
+                tokens = [shingle_set(t, words).view(np.int64) for t in batch["text"]]
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": tokens})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
@@ -218,8 +229,7 @@ def _links_in_clusters(source: DataFrame, dealt: DataFrame, words: int, percent:
         second = two if len(two) else one
         return pd.DataFrame([(ids[one[a]], ids[second[b]]) for a, b in pairs], columns=["a", "b"], dtype="int64")
 
-    texts = source.where(likely_among(dealt.select("doc_id"))(F.col("doc_id"))).join(dealt, "doc_id")
-    sets = texts.mapInPandas(gather, "doc_id long, component long, groups long, g int, tokens array<long>")
+    sets = hashed.mapInPandas(gather, "doc_id long, tokens array<long>").join(dealt, "doc_id")
     # Every pair of groups meets once, the pair of a group with itself included.
     other = F.explode(F.sequence(F.lit(0), (F.col("groups") - 1).cast("int"))).alias("other")
     paired = sets.select("*", other).select(

@@ -51,7 +51,7 @@ class PieceEncoder:
             return None
         return self._whole(f" {piece}")
 
-    def encode(self, texts: Sequence[str], block_chars: int = 2_000_000) -> Iterator[bytes]:
+    def encode(self, texts: Sequence[str], block_chars: int = 200_000) -> Iterator[bytes]:
         """The ids of each text, in order; an empty text has none."""
         block, chars = [], 0
         for text in texts:
