@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.functions.text import count_occurrences, is_blank, lexicon_hits, normalize_text
+from revlens.functions.text import count_occurrences, explode_values, is_blank, lexicon_hits, normalize_text
 from revlens.functions.themes import parse_theme_list, tag_themes_expr
 
 
@@ -242,3 +242,47 @@ def polarity_cohorts(df: DataFrame, use_sentiment: bool = True, keep: Sequence[s
     pos, neg = cohort_flags(df, use_sentiment)
     cohorts = F.array_compact(F.array(F.when(pos, F.lit("positive")), F.when(neg, F.lit("negative"))))
     return df.select(*keep, F.explode(cohorts).alias("cohort"))
+
+
+# ---------------------------------------------------------------- opinions on themes
+
+# Where the clauses of a lower-cased review end: at punctuation and at the word "but".
+CLAUSE_END = r"[.!?;,]|(?<![\p{L}\p{M}\p{N}_])but(?![\p{L}\p{M}\p{N}_])"
+
+
+def theme_opinions(
+    df: DataFrame,
+    taxonomy: Mapping[str, Sequence[str]] = config.THEME_TAXONOMY,
+    positive: Sequence[str] = config.POSITIVE_TERMS,
+    negative: Sequence[str] = config.NEGATIVE_TERMS,
+    keep: Sequence[str] = ("review_id",),
+    text_col: str = "review",
+) -> DataFrame:
+    """One row per review and theme: whether the clauses about the theme praise or blame it.
+
+    Each clause is tagged and its lexicon hits are counted on its own, so praise of one
+    theme does not hide a complaint about another. Clauses without a theme count for none.
+    All work on a review happens in its row; nothing is shuffled.
+    """
+
+    def judged(clause: Column) -> Column:
+        return F.struct(
+            tag_themes_expr(clause, taxonomy).alias("themes"),
+            lexicon_hits(clause, positive).alias("pos"),
+            lexicon_hits(clause, negative).alias("neg"),
+        )
+
+    def hits(polarity: str) -> Column:
+        about = F.filter("_clauses", lambda c: F.array_contains(c["themes"], F.col("theme")))
+        return F.aggregate(about, F.lit(0).cast("long"), lambda total, c: total + c[polarity])
+
+    clauses = df.select(*keep, F.transform(F.split(F.lower(text_col), CLAUSE_END), judged).alias("_clauses"))
+    themes = F.array_distinct(F.flatten(F.col("_clauses.themes")))
+    rows = clauses.select("*", explode_values(themes).alias("theme")).where("theme is not null")
+    counted = rows.select(*keep, "theme", hits("pos").alias("pos_hits"), hits("neg").alias("neg_hits"))
+    opinion = (
+        F.when(F.col("pos_hits") > F.col("neg_hits"), config.POSITIVE)
+        .when(F.col("neg_hits") > F.col("pos_hits"), config.NEGATIVE)
+        .otherwise(config.NEUTRAL)
+    )
+    return counted.withColumn("opinion", opinion)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.sources.workspace import new_run_dir
@@ -27,3 +27,8 @@ def assign_dense_ids(df: DataFrame, order_col: str, id_col: str) -> DataFrame:
     numbered = rows.join(F.broadcast(offsets), "_range")
     number = (F.col("_offset") + F.col("_place") + 1).cast("long")
     return numbered.withColumn(id_col, number).drop("_range", "_place", "_offset")
+
+
+def stable_review_id(bank: str, text: str) -> Column:
+    """An id that depends on the bank's name and the review's text alone (columns' names)."""
+    return F.xxhash64(bank, text)

@@ -343,3 +343,21 @@ __all__ = [
     "tfidf_matrix",
     "word_frequencies",
 ]
+
+
+def unread_keywords(df: DataFrame, k: int = 30, by: str = "bank", text_col: str = "review") -> DataFrame:
+    """The `k` words per group that most reviews without any Latin letter A-Z contain.
+
+    The term lists and themes are English, so these reviews pass through the analysis
+    unread. The mean rating of a word's reviews tells praise from complaint without a
+    translation, and `example_id` names one of them to look at.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    unread = df.where(~F.col(text_col).rlike("[A-Za-z]"))
+    rows = unread.select(by, "review_id", "rating", explode_values(words).alias("word")).where("word is not null")
+    found = rows.groupBy(by, "word").agg(
+        F.count("*").alias("n_reviews"), F.avg("rating").alias("avg_rating"), F.min("review_id").alias("example_id")
+    )
+    order = Window.partitionBy(by).orderBy(F.desc("n_reviews"), "word")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(by, "rank", "word", "n_reviews", "avg_rating", "example_id")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from revlens import config, schemas
 from revlens.functions.dates import parse_iso_date_or_unknown
 from revlens.functions.themes import parse_theme_list
+from revlens.operators.enrichment import lexicon_sentiment, tag_themes
+from revlens.operators.ids import stable_review_id
 
 DEFAULT_LOAD_TS = _dt.datetime(2026, 8, 1, 0, 0, 0)
 
@@ -270,3 +272,45 @@ def apply_review_batches(
     violations = violations if violations is not None else constraint_violations(updates, banks)
     accepted = accepted_batches(prepare_updates(updates), violations)
     return upsert_reviews(facts, fold_batches(accepted), load_ts)
+
+
+def backfill_analysis(facts: DataFrame) -> DataFrame:
+    """Score the facts without a sentiment label and tag those without themes.
+
+    The two gaps are filled independently; whatever is stored stays, empty theme lists and
+    missing scores of labelled facts included. A second run changes nothing.
+    """
+    stored = facts.withColumnsRenamed({"sentiment_label": "_label", "sentiment_score": "_score", "themes": "_themes"})
+    found = tag_themes(lexicon_sentiment(stored, text_col="review_text"), text_col="review_text")
+    score = F.when(F.col("_label").isNull(), score_to_decimal(F.col("sentiment_score"))).otherwise(F.col("_score"))
+    filled = {
+        "sentiment_score": score,
+        "sentiment_label": F.coalesce("_label", "sentiment_label"),
+        "themes": F.coalesce("_themes", "themes"),
+    }
+    return found.withColumns(filled).select(*facts.columns)
+
+
+def analysis_coverage(facts: DataFrame) -> DataFrame:
+    """Facts per bank, and how many have a label and a theme."""
+    return facts.groupBy("bank_id").agg(
+        F.count("*").alias("n_facts"),
+        F.count("sentiment_label").alias("n_labelled"),
+        F.count_if(F.size("themes") > 0).alias("n_themed"),
+    )
+
+
+def rekey_facts(facts: DataFrame, banks: DataFrame) -> DataFrame:
+    """One fact per bank name and text, under its stable id, with the ids it had before.
+
+    Facts of one bank and text are copies; the newest one (by `created_at`, then the old
+    id) gives all other columns. Facts whose bank is not in `banks` are left out.
+    """
+    named = facts.join(banks.select("bank_id", "bank_name"), "bank_id")
+    others = [c for c in facts.columns if c not in ("review_id", "review_text")]
+    newest = F.max_by(F.struct(*others), F.struct("created_at", "review_id"))
+    merged = named.groupBy("bank_name", "review_text").agg(
+        newest.alias("_newest"), F.sort_array(F.collect_set("review_id")).alias("old_ids")
+    )
+    rekeyed = merged.select(stable_review_id("bank_name", "review_text").alias("review_id"), "review_text", "_newest.*", "old_ids")
+    return rekeyed.select(*facts.columns, "old_ids")

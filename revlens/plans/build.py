@@ -11,6 +11,7 @@ from revlens import schemas
 from revlens.errors import ConstraintViolationError
 from revlens.operators import cleaning, enrichment
 from revlens.operators import warehouse as wh
+from revlens.operators.ids import stable_review_id
 from revlens.plans._common import run_dir, table, write_report
 from revlens.plans.cleaning import collect_and_clean
 from revlens.sources.snapshots import VersionedTable
@@ -35,7 +36,7 @@ def build_warehouse(
 
     cleaned = collect_and_clean(spark, root, out_dir=run)
     # Texts that differed only in their spaces are equal now.
-    reviews = cleaning.dedup_reviews(cleaned, order="review_id").withColumn("review_id", F.xxhash64("bank", "review"))
+    reviews = cleaning.dedup_reviews(cleaned, order="review_id").withColumn("review_id", stable_review_id("bank", "review"))
     scored = enrichment.lexicon_sentiment(reviews).drop("neg_hits", "pos_hits")
     scored = write_report(spark, scored, f"{run}/scored")
     themed = write_report(spark, enrichment.tag_themes(scored), f"{run}/themed")

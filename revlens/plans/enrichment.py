@@ -24,6 +24,17 @@ def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     return enrichment.normalize_review_text(_stage(spark, root)).select("review_id", "text_norm")
 
 
+def theme_opinions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Which themes each review praises and which it blames; writes the reviews per bank,
+    theme and opinion to `<out>/reports/opinions_per_bank`."""
+    out = run_dir(spark, "theme_opinions", out_dir)
+    rows = enrichment.theme_opinions(_stage(spark, root), keep=("review_id", "bank"))
+    rows = write_report(spark, rows, f"{out}/opinions")
+    per_bank = rows.groupBy("bank", "theme", "opinion").agg(F.count("*").alias("reviews"))
+    per_bank.write.parquet(f"{out}/reports/opinions_per_bank")
+    return rows.drop("bank")
+
+
 def parse_theme_lists(spark: SparkSession, root: str) -> DataFrame:
     """Each stage row's theme list parsed from its text form."""
     return enrichment.parse_theme_lists(_stage(spark, root)).select("review_id", "themes", "n_themes")
@@ -219,3 +230,20 @@ FROM b
 """
 
 CSV_STAGE_ROUNDTRIP_SQL = "SELECT * FROM themed_reviews"
+
+# The word "but" becomes a full stop; twice, as two neighbours share the sign between them.
+_BUT_SQL = "regexp_replace({c}, '(^|[^\\p{{L}}\\p{{M}}\\p{{N}}_])but([^\\p{{L}}\\p{{M}}\\p{{N}}_]|$)', '\\1.\\2', 'g')"
+
+THEME_OPINIONS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS row, review_id, lower(review) AS review FROM themed_reviews),
+c AS (SELECT row, review_id, unnest(string_split_regex({_BUT_SQL.format(c=_BUT_SQL.format(c='review'))}, '[.!?;,]')) AS clause FROM r),
+h AS (
+  SELECT row, review_id, unnest({_tag_sql(config.THEME_TAXONOMY, 'clause')}) AS theme,
+         {' + '.join(_hits_sql('clause', t) for t in config.POSITIVE_TERMS)} AS pos,
+         {' + '.join(_hits_sql('clause', t) for t in config.NEGATIVE_TERMS)} AS neg
+  FROM c
+), s AS (
+  SELECT review_id, theme, CAST(sum(pos) AS BIGINT) AS pos_hits, CAST(sum(neg) AS BIGINT) AS neg_hits FROM h GROUP BY row, review_id, theme
+)
+SELECT *, CASE WHEN pos_hits > neg_hits THEN 'POSITIVE' WHEN neg_hits > pos_hits THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS opinion FROM s
+"""

@@ -14,6 +14,11 @@ def _stage(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "themed_reviews")
 
 
+def unread_keywords(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
+    """Each bank's most frequent words in reviews that the English-only analysis cannot read."""
+    return keywords.unread_keywords(_stage(spark, root), k)
+
+
 def tfidf_matrix(
     spark: SparkSession, root: str, max_features: int = 50, min_df: int = 1, out_dir: str | None = None
 ) -> DataFrame:
@@ -160,3 +165,14 @@ WITH t AS (
 ), c AS (SELECT term, count(*) AS approx_count FROM t GROUP BY term ORDER BY approx_count DESC, term LIMIT 100)
 SELECT term, approx_count, approx_count / max(approx_count) OVER () AS weight FROM c
 """
+
+UNREAD_KEYWORDS_SQL = """
+WITH w AS (
+  SELECT bank, review_id, rating, unnest(list_distinct(regexp_extract_all(lower(review), '[\\p{L}\\p{M}]+'))) AS word
+  FROM themed_reviews WHERE NOT regexp_matches(review, '[A-Za-z]')
+), g AS (
+  SELECT bank, word, count(*) AS n_reviews, avg(rating) AS avg_rating, min(review_id) AS example_id FROM w GROUP BY bank, word
+)
+SELECT bank, CAST(row_number() OVER (PARTITION BY bank ORDER BY n_reviews DESC, word) AS INTEGER) AS rank, word, n_reviews, avg_rating, example_id
+FROM g QUALIFY rank <= 30
+"""

@@ -14,6 +14,7 @@ from revlens.errors import ConstraintViolationError
 from revlens.operators import warehouse as wh
 from revlens.operators import warehouse_queries as q
 from revlens.plans._common import log_figures, run_dir, table, write_report
+from revlens.plans.enrichment import LEXICON_SENTIMENT_SQL, TAG_THEMES_SQL
 from revlens.sources.snapshots import VersionedTable
 from revlens.sources.tables import load_richest_stage, table_path
 from revlens.sources.workspace import attempt_id
@@ -168,6 +169,42 @@ def apply_review_batches(spark: SparkSession, root: str, load_ts: _dt.datetime =
     return facts.read(schemas.REVIEW_FACTS)
 
 
+def backfill_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Score and tag the stored facts that were never analysed, and publish them.
+
+    Writes how many facts of each bank have a label and a theme, before and after.
+    """
+    out = run_dir(spark, "backfill_analysis", out_dir)
+    facts = VersionedTable(spark, f"{out}/warehouse/review_facts", new=out_dir is None)
+    before = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root))
+    facts.publish(wh.backfill_analysis(before), note="analysed what was not")
+    after = facts.read(schemas.REVIEW_FACTS)
+    coverage = [wh.analysis_coverage(t).withColumn("state", F.lit(s)) for t, s in ((before, "before"), (after, "after"))]
+    coverage[0].unionByName(coverage[1]).write.parquet(f"{out}/attempts/{attempt_id()}/coverage")
+    return after
+
+
+def rekey_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Move the facts to ids that depend on bank and text alone, as `build_warehouse` gives them.
+
+    Later loads then recognise stored reviews and never overwrite another bank's. Below
+    `out_dir/attempts/`, `unknown_banks` has the facts set aside and `ids` has the new id of
+    each old one. Two reviews with one id raise ConstraintViolationError; nothing is published.
+    """
+    out = run_dir(spark, "rekey_warehouse", out_dir)
+    run = f"{out}/attempts/{attempt_id()}"
+    facts = VersionedTable(spark, f"{out}/warehouse/review_facts", new=out_dir is None)
+    current, banks = _current(facts, schemas.REVIEW_FACTS, _facts(spark, root)), _banks(spark, root)
+    current.join(banks, "bank_id", "left_anti").write.parquet(f"{run}/unknown_banks")
+    rekeyed = write_report(spark, wh.rekey_facts(current, banks), f"{run}/rekeyed")
+    clashes = rekeyed.groupBy("review_id").count().where("count > 1")
+    if not clashes.isEmpty():
+        raise ConstraintViolationError("two reviews have the same id; nothing was published", clashes)
+    rekeyed.select(F.explode("old_ids").alias("old_id"), "review_id").write.parquet(f"{run}/ids")
+    facts.publish(rekeyed.drop("old_ids"), note="ids by bank and text")
+    return rekeyed
+
+
 def review_share_by_bank(spark: SparkSession, root: str) -> DataFrame:
     """Review count per bank and its percent of all facts (2 dp), empty banks included."""
     return q.review_share_by_bank(_banks(spark, root), _facts(spark, root))
@@ -481,3 +518,15 @@ SELECT review_id, bank_id, stored_bank_id,
   CASE WHEN bank_id IS NOT NULL AND stored_bank_id IS NOT NULL THEN changed END AS changed
 FROM c
 """
+
+# The statements on reviews read the facts' texts, numbered, under the name of their own table.
+BACKFILL_ANALYSIS_SQL = f"""
+WITH facts AS MATERIALIZED (SELECT *, row_number() OVER () AS row FROM review_facts),
+themed_reviews AS (SELECT row AS review_id, review_text AS review FROM facts),
+scored AS ({LEXICON_SENTIMENT_SQL}),
+tagged AS ({TAG_THEMES_SQL})
+SELECT f.review_id, bank_id, review_text, rating, review_date, coalesce(f.sentiment_label, s.sentiment_label) AS sentiment_label,
+  CASE WHEN f.sentiment_label IS NULL THEN {SCORE4_SQL.format(c='s.sentiment_score')} ELSE f.sentiment_score END AS sentiment_score,
+  source, coalesce(f.themes, t.themes) AS themes, created_at
+FROM facts f JOIN scored s ON s.review_id = f.row JOIN tagged t ON t.review_id = f.row
+"""

@@ -91,6 +91,9 @@ CASES = {
     "preview_load": (pw.preview_load, pw.PREVIEW_LOAD_SQL, 1),
     "emerging_complaints": (pw.emerging_complaints, pw.EMERGING_COMPLAINTS_SQL, 2),
     "bias_report": (pr.bias_report, pr.BIAS_REPORT_SQL, 1),
+    "theme_opinions": (pe.theme_opinions, pe.THEME_OPINIONS_SQL, 2),
+    "backfill_analysis": (pw.backfill_analysis, pw.BACKFILL_ANALYSIS_SQL, 1),
+    "unread_keywords": (pk.unread_keywords, pk.UNREAD_KEYWORDS_SQL, 2),
     "tfidf_matrix": (pk.tfidf_matrix, pk.TFIDF_MATRIX_SQL, 2),
     "tfidf_keywords": (pk.tfidf_keywords, pk.TFIDF_KEYWORDS_SQL, 2),
     "lemma_keywords": (pk.lemma_keywords, pk.LEMMA_KEYWORDS_SQL, 2),
