@@ -76,6 +76,13 @@ def _cut(tokens: np.ndarray, slices: int, way: int) -> tuple[np.ndarray, bool]:
     return mixed(sums[used] ^ mixed(salt)), bool(used.all())
 
 
+def _among(tokens: np.ndarray, union: np.ndarray) -> np.ndarray:
+    """The tokens that the sorted `union` has."""
+    at = np.searchsorted(union, tokens)
+    inside = at < len(union)
+    return tokens[inside][union[at[inside]] == tokens[inside]]
+
+
 def _overlaps(queries: list[np.ndarray], columns: list[np.ndarray], union: np.ndarray) -> np.ndarray:
     """The number of shared tokens of every query and column, a slice of the union at a time."""
 
@@ -100,13 +107,15 @@ def linked_in_groups(left: list[np.ndarray], right: list[np.ndarray] | None, per
     """Index pairs that connect all linked sets of `left` with those of `right` (or with
     each other): a link between sets that other links connect already is left out."""
     columns = left if right is None else right
-    union = np.unique(np.concatenate(columns))
-    shared = left if right is None else [np.intersect1d(union, t, assume_unique=True) for t in left]
+    union, times = np.unique(np.concatenate(columns), return_counts=True)
+    shared = left if right is None else [_among(t, union) for t in left]
     # The union's bound for every member of the group decides whether a query opens it.
     kept = [i for i, t in enumerate(left) if 100 * len(shared[i]) >= percent * len(t)]
     if not kept:
         return
-    overlap = _overlaps([shared[i] for i in kept], columns, union)
+    # Only tokens of two sets or more can overlap.
+    union = union[times > 1] if right is None else np.unique(np.concatenate([shared[i] for i in kept]))
+    overlap = _overlaps([_among(shared[i], union) for i in kept], [_among(t, union) for t in columns], union)
     total = np.array([len(left[i]) for i in kept])[:, None] + np.array([len(t) for t in columns])[None, :] - overlap
     parent = list(range(len(left) + len(columns)))
 
