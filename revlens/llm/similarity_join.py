@@ -3,8 +3,10 @@
 Every set is cut into slices by a hash of its shingles, one more than two linked sets can
 differ in, so linked sets agree on a whole slice. Shingles of widespread passages are left
 out of the slices where enough others remain, as they would connect unlike documents.
-Documents that agree on slices form a cluster of similar documents. A cluster is dealt into groups of bounded size, and for each
-group the union of its shingles is kept as a column of a token-group matrix. The overlap
+Unlike documents may still agree on a slice, so those of a slice are compared by small
+sketches first. Documents whose sketches are close form a cluster of similar documents. A
+cluster is dealt into groups of bounded size, and for each group the union of its shingles
+is kept as a column of a token-group matrix. The overlap
 of a document with that union bounds its similarity to every member, so a group is opened,
 and its members compared exactly, only where the bound reaches the threshold.
 """
@@ -37,6 +39,9 @@ _SURE_WITHOUT, _RARE_ENOUGH, _MOSTLY_RARE = 40, 0.37, 0.5
 _WIDESPREAD, _COUNTED = 5, 1 << 19
 #: About as many documents, or shingles where documents are long, are in a group of the matrix.
 GROUP_DOCUMENTS, GROUP_SHINGLES = 256, 1 << 18
+#: Most bits of a sketch, about as many documents of a slice as are compared with as many others
+#: at once, and about as many rows as one call compares.
+_SKETCH_BITS, SLICE_DOCUMENTS, _COMPARED = 1 << 14, 1024, 1 << 15
 
 
 def slice_keys(tokens: np.ndarray, percent: int, widespread: np.ndarray | None = None) -> np.ndarray:
@@ -76,6 +81,50 @@ def _cut(tokens: np.ndarray, slices: int, way: int) -> tuple[np.ndarray, bool]:
     return mixed(sums[used] ^ mixed(salt)), bool(used.all())
 
 
+def parity_sketch(tokens: np.ndarray) -> bytes:
+    """A bit for each value of a short hash, set if an odd number of tokens have that value.
+
+    Two sketches of one length differ in no more bits than their sets in tokens."""
+    bits = min(_SKETCH_BITS, max(64, 1 << len(tokens).bit_length()))
+    at = (mixed(tokens + np.uint64(11)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=bits) & 1).tobytes()
+
+
+def may_link(
+    left: list[bytes], right: list[bytes], left_sizes: np.ndarray, right_sizes: np.ndarray, percent: int
+) -> np.ndarray:
+    """For each pair of sketches, whether sets of these sizes can link; true for all that do."""
+    length = min(map(len, [*left, *right]))
+
+    def signs(sketches: list[bytes]) -> np.ndarray:
+        rows = []
+        for sketch in sketches:
+            row = np.frombuffer(sketch, np.uint8)
+            # The halves of a sketch add up to the sketch of half the length.
+            while len(row) > length:
+                row = row[: len(row) // 2] ^ row[len(row) // 2 :]
+            rows.append(row)
+        return np.unpackbits(np.stack(rows), axis=1).astype(np.float32) * 2 - 1
+
+    differing = (8 * length - signs(left) @ signs(right).T) / 2
+    return (100 + percent) * differing <= (100 - percent) * (left_sizes[:, None] + right_sizes[None, :])
+
+
+def _connecting(near: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Few pairs that connect what the symmetric matrix `near` connects."""
+    waiting = near.sum(axis=1) > near.diagonal()
+    for first in np.flatnonzero(waiting):
+        if waiting[first]:
+            reached = np.zeros(len(near), bool)
+            reached[first] = True
+            new = reached
+            while new.any():
+                new = near[new].any(axis=0) & ~reached
+                reached = reached | new
+            waiting &= ~reached
+            yield from ((int(i), int(first)) for i in np.flatnonzero(reached) if i != first)
+
+
 def _among(tokens: np.ndarray, union: np.ndarray) -> np.ndarray:
     """The tokens that the sorted `union` has."""
     at = np.searchsorted(union, tokens)
@@ -173,15 +222,17 @@ def similar_documents(
         def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 hashes = batch["id_hash"].to_numpy()
-                batch, keys = batch[~copied.holds(hashes) | mistaken.holds(hashes)], []
+                batch, keys, sizes, sketches = batch[~copied.holds(hashes) | mistaken.holds(hashes)], [], [], []
                 for text in batch["text"]:
                     tokens = shingle_set(text, words)
                     found = slice_keys(tokens, percent, widespread.holds(tokens))
                     keys.append(found if repeated is None else found[repeated.holds(found)])
+                    sizes.append(len(tokens))
+                    sketches.append(parity_sketch(tokens) if repeated is not None and len(keys[-1]) else None)
                 if keys:
-                    yield pd.DataFrame({"doc_id": batch["doc_id"], "slices": keys})
+                    yield pd.DataFrame({"doc_id": batch["doc_id"], "slices": keys, "n": sizes, "sketch": sketches})
 
-        return hashed.mapInPandas(cut, "doc_id long, slices array<long>").select("doc_id", F.explode("slices").alias("slice"))
+        return hashed.mapInPandas(cut, "doc_id long, slices array<long>, n long, sketch binary")
 
     cut_up = written(source.mapInPandas(measure, "doc_id long, n_shingles long, whole long, often array<long>"), f"{folder}/sets")
     widespread = HashFilter(cut_up.select(F.explode("often")).distinct())
@@ -199,11 +250,9 @@ def similar_documents(
     suspected = filled.where(likely_among(copied)(F.col("doc_id"))).select("doc_id")
     mistaken = key_filter(suspected.join(others, "doc_id", "left_anti"))
     hashed = source.where("doc_id is not null").withColumn("id_hash", F.xxhash64("doc_id"))
-    repeated = written(sliced(None).groupBy("slice").count().where("count > 1").select("slice"), f"{folder}/repeated")
-    slices = written(sliced(HashFilter(repeated)), f"{folder}/candidates")
-    shared = slices.groupBy("slice").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = written(shared.where("low <> high").drop("high"), f"{folder}/shared")
-    near = slices.join(shared, "slice").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
+    repeated = written(sliced(None).select(F.explode("slices").alias("slice")).groupBy("slice").count().where("count > 1").select("slice"), f"{folder}/repeated")
+    candidates = written(sliced(HashFilter(repeated)).where("sketch is not null"), f"{folder}/candidates")
+    near = _near_in_slices(candidates, percent, folder)
     clusters = connected_components(near, f"{folder}/clusters")
     lengths = filled.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n"))
     groups = F.ceil(F.greatest(F.count("*") / GROUP_DOCUMENTS, F.sum("n") / GROUP_SHINGLES))
@@ -217,6 +266,45 @@ def similar_documents(
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _near_in_slices(candidates: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs that connect all documents which share a slice and may link by their sketches."""
+    slices = candidates.select("doc_id", F.explode("slices").alias("slice"))
+    half = [F.sum(F.xxhash64("doc_id").bitwiseAND((1 << 32) - 1)), F.sum(F.shiftrightunsigned(F.xxhash64("doc_id"), 32))]
+    members = [F.count("*").alias("size"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
+    shared = slices.groupBy("slice").agg(*members, half[0].alias("x"), half[1].alias("y")).where("low <> high")
+    # One slice will do for all that the same documents share.
+    blocks = F.ceil(F.col("size") / SLICE_DOCUMENTS).cast("int").alias("blocks")
+    shared = shared.groupBy("size", "low", "high", "x", "y").agg(F.min("slice").alias("slice")).select("slice", "size", blocks)
+    shared = written(shared, f"{folder}/shared")
+    calls = (shared.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0) // _COMPARED + 1
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["slice", "one", "two", "g"])
+        key = rows[["slice", "one", "two"]].to_numpy()
+        edges = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(rows)]
+        ids, sizes, sketches, g = (rows[c].to_numpy() for c in ("doc_id", "n", "sketch", "g"))
+        pairs = []
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            middle = start + int(np.searchsorted(g[start:stop], g[start], "right"))
+            one, two = slice(start, middle), slice(middle if middle < stop else start, stop)
+            found = may_link(list(sketches[one]), list(sketches[two]), sizes[one], sizes[two], percent)
+            if middle < stop:
+                both = np.zeros((stop - start, stop - start), bool)
+                both[: middle - start, middle - start :] = found
+                found = both | both.T
+            pairs += [(ids[start + a], ids[start + b]) for a, b in _connecting(found)]
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64").drop_duplicates()
+
+    g = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("g")
+    placed = slices.join(shared, "slice").select("doc_id", "slice", "blocks", g)
+    placed = placed.join(candidates.select("doc_id", "n", "sketch"), "doc_id")
+    # Every pair of blocks meets once, the pair of a block with itself included.
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumns({"one": F.least("g", "other"), "two": F.greatest("g", "other")}).drop("other", "blocks")
+    call = F.pmod(F.xxhash64("slice", "one", "two"), F.lit(calls))
+    return written(placed.groupBy(call).applyInPandas(compare, "a long, b long"), f"{folder}/near")
+
+
 def _links_in_clusters(hashed: DataFrame, dealt: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """Links that connect the linked documents of every cluster, from each pair of its groups."""
     members = key_filter(dealt.select("doc_id"))

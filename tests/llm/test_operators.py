@@ -474,3 +474,42 @@ def test_linked_sets_share_a_slice_whatever_shingles_are_widespread(tenths):
         if len(np.intersect1d(one, other)) * 100 >= 80 * len(np.union1d(one, other)):
             keys = [similarity_join.slice_keys(s, 80, s % np.uint64(10) < tenths) for s in (one, other)]
             assert len(np.intersect1d(*keys)), (n, lacks)
+
+
+def test_sketches_of_linked_sets_are_close():
+    made = np.random.default_rng(5)
+    for n in (1, 3, 40, 700, 9000):
+        one = np.unique(made.integers(0, 1 << 63, n, dtype=np.uint64))
+        for kept, linked in ((0.9, True), (0.4, False)):
+            two = one[: int(np.ceil(kept * len(one)))]
+            if len(two) * 100 < 80 * len(one) and linked:
+                continue
+            sketches = [similarity_join.parity_sketch(t) for t in (one, two)]
+            found = similarity_join.may_link(sketches[:1], sketches[1:], np.array([len(one)]), np.array([len(two)]), 80)
+            assert found.item() or not linked
+            assert not found.item() or linked or n < 40
+
+
+def test_unlike_documents_with_a_common_half_are_no_cluster(spark, monkeypatch):
+    dealt = []
+    compare = similarity_join._links_in_clusters
+
+    def compared(hashed, groups, *others):
+        dealt.extend(row.doc_id for row in groups.collect())
+        return compare(hashed, groups, *others)
+
+    monkeypatch.setattr(similarity_join, "_links_in_clusters", compared)
+    # Each text has a half of the one before it; the last two are near copies.
+    texts = [f"{prose(i, 200)} {prose(i + 1, 200)}" for i in range(60)]
+    rows = [*enumerate(texts), (60, texts[59] + " end")]
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: min(i, 59) for i in range(61)}
+    assert sorted(dealt) == [59, 60]
+
+
+def test_documents_of_a_crowded_slice_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "SLICE_DOCUMENTS", 4)
+    base = words(1, 300)
+    rows = [(i, " ".join([*base, *words(i + 2, 5)])) for i in range(40)]
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert {r.component_id for r in found.collect()} == {0}
