@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.text import adjacent_bigrams, explode_values, without_stop_words, word_tokens
+from revlens.sources.workspace import new_run_dir
 
 
 def default_stop_words(spark: SparkSession | None = None) -> list[str]:
@@ -276,10 +277,26 @@ def word_frequencies(
     )
     words = F.filter(words, lambda w: ~w.rlike(r"(?U)^\d+\z") & (F.length(w) > 0))
     tokenized = df.select(words.alias("_w"))
-    unigrams = tokenized.select(explode_values(F.filter("_w", lambda w: ~w.isin(stop))).alias("word")).where(
-        F.col("word").isNotNull()
+    terms = F.transform(
+        F.filter("_w", lambda w: ~w.isin(stop)), lambda w: F.struct(F.lit("word").alias("kind"), w.alias("term"))
     )
-    uni_counts = unigrams.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    if collocations:
+        neighbours = F.zip_with(
+            F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0))),
+            F.slice("_w", 2, F.greatest(F.size("_w") - 1, F.lit(0))),
+            lambda a, b: F.struct(a.alias("a"), b.alias("b")),
+        )
+        pairs = F.transform(
+            F.filter(neighbours, lambda p: ~p["a"].isin(stop) & ~p["b"].isin(stop)),
+            lambda p: F.struct(F.lit("pair").alias("kind"), F.concat_ws(" ", p["a"], p["b"]).alias("term")),
+        )
+        terms = F.concat(terms, pairs)
+    # Every later step reads these counts, so that each text is cut into words once.
+    found = tokenized.select(explode_values(terms).alias("t")).where(F.col("t").isNotNull()).select("t.*")
+    path = new_run_dir(df.sparkSession, "word_frequencies")
+    found.groupBy("kind", "term").agg(F.count(F.lit(1)).alias("count")).write.parquet(f"{path}/counts")
+    term_counts = df.sparkSession.read.parquet(f"{path}/counts")
+    uni_counts = term_counts.where("kind = 'word'").select(F.col("term").alias("word"), "count")
     std = _merge_plurals(uni_counts, "word")
     counts = uni_counts.join(std, "word").groupBy(F.col("std").alias("term")).agg(
         F.sum("count").alias("count")
@@ -288,19 +305,7 @@ def word_frequencies(
         result = counts.withColumn("kind", F.lit("word"))
     else:
         n_words = uni_counts.agg(F.sum("count")).scalar()
-        pairs = tokenized.select(
-            explode_values(
-                F.filter(
-                    F.zip_with(
-                        F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0))),
-                        F.slice("_w", 2, F.greatest(F.size("_w") - 1, F.lit(0))),
-                        lambda a, b: F.struct(a.alias("a"), b.alias("b")),
-                    ),
-                    lambda p: ~p["a"].isin(stop) & ~p["b"].isin(stop),
-                )
-            ).alias("p")
-        ).where(F.col("p").isNotNull()).select(F.concat_ws(" ", "p.a", "p.b").alias("pair"))
-        pair_counts = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("count"))
+        pair_counts = term_counts.where("kind = 'pair'").select(F.col("term").alias("pair"), "count")
         pair_std = _merge_plurals(pair_counts, "pair")
         pair_totals = pair_counts.join(pair_std, "pair").groupBy(F.col("std").alias("pair")).agg(
             F.sum("count").alias("c12")

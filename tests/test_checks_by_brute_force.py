@@ -182,3 +182,16 @@ def test_write_by_bank_splits_a_dominant_bank(spark):
     assert len(files) > 1
     back = read_by_bank(spark, path, schemas.RAW_REVIEWS)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_word_frequencies_read_each_review_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    reviews = spark.createDataFrame([(f"fast transfer {i} apps",) for i in range(20)], "review string")
+    keywords.word_frequencies(reviews.select(counted("review").alias("review")), threshold=1.0).collect()
+    assert read.value == 20
