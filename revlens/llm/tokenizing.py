@@ -10,6 +10,7 @@ every space are encoded whole.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -17,6 +18,11 @@ from functools import lru_cache
 import numpy as np
 
 
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+#: A word of Latin letters, and signs after it that pre-tokenizers keep apart from it.
+_WORD = re.compile(f"([{_LETTERS}]+)([!-&(-/:;=?@]*)")
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
@@ -34,19 +40,28 @@ class PieceEncoder:
         normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
         shown = split(normalizer.normalize_str(" Ab") if normalizer else " Ab")
         self.space = shown[0][0][:-2] if len(shown) == 1 and shown[0][0][-2:] in ("Ab", "ab") else None
-        self.lower = shown[0][0].endswith("ab")
+        # How each letter reaches the model: byte-level vocabularies spell accented ones with two signs.
+        letters = [chr(c) for c in range(256) if re.match(f"[{_LETTERS}]", chr(c))]
+        spelt = [split(normalizer.normalize_str(c) if normalizer else c) for c in letters]
+        self.spelling = str.maketrans({c: "".join(s for s, _ in found) for c, found in zip(letters, spelt, strict=True)})
+        self.model, self.signs = self.tokenizer.model, {"": b""}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes | None:
         """The ids of ` piece`; None where its surroundings would matter."""
-        if piece.isascii() and piece.isalpha() and self.space is not None:
-            word = self.space + (piece.lower() if self.lower else piece)
-            return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
-        if piece[-1:] in (".", ",") and piece[:-1].isascii() and piece[:-1].isalpha():
-            word = self.cache.get(piece[:-1]) or self._piece(piece[:-1])
-            return word + self._whole(piece[-1])
+        found = _WORD.fullmatch(piece) if self.space is not None else None
+        if found:
+            word, signs = found.groups()
+            if signs not in self.signs:
+                if len(self.signs) > 10_000:
+                    self.signs = {"": b""}
+                self.signs[signs] = self._whole(signs)
+            ids = self.cache.get(word) if signs else None
+            if ids is None:
+                ids = array("I", [t.id for t in self.model.tokenize(self.space + word.translate(self.spelling))]).tobytes()
+            return ids + self.signs[signs]
         if not piece or piece[0].isspace() or piece[-1].isspace() or "<|" in piece:
             return None
         return self._whole(f" {piece}")

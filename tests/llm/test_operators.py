@@ -75,6 +75,15 @@ def test_pieces_encode_like_whole_texts(name):
         assert found == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_accented_words_and_signs_encode_like_whole_texts(name):
+    encoder = PieceEncoder(tokenizer(name))
+    # Made-up words with accents, signs and marks that combine with letters.
+    texts = ["x é,b É! Straße. x@y a;b= Àé?? µ, ÿ@ don't a', b|", "x é  é, é\u0301 é, e \u0301x É\u0301 ÇA&&& ça%%%"]
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_codes_give_any_token_back():
     ids = np.array([0, 255, 256, 65535, 65536, 2**32 - 1] * 700 + list(range(3000)), np.uint32)
     codes = token_store.pack_codes(ids)
