@@ -2,9 +2,8 @@
 
 Words repeat far more often than texts do, so the ids of each space-delimited piece are
 kept in a bounded cache and only pieces not seen before reach the tokenizer. The result
-equals encoding the whole text: in byte-level and word-level pre-tokenizers no token
-spans a single space between two visible characters. Texts where that does not hold for
-every space are encoded whole.
+equals encoding the whole text: in byte-level and word-level pre-tokenizers a blank after
+a visible character always starts a new token. Texts with special tokens are encoded whole.
 """
 
 from __future__ import annotations
@@ -14,19 +13,38 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
+from operator import attrgetter
 
 import numpy as np
 
+#: Signs that pre-tokenizers keep apart from a word before them.
+_SIGNS = "!\"#$%&()*+,-./:;=?@"
+#: Visible characters with the blanks before them, or the blanks at the end.
+_PARTS = re.compile(r"\s*\S+|\s+")
+#: Special tokens, and characters that only Python takes for blanks.
+_WHOLE = re.compile(r"<\||[\x1c-\x1f]")
+_id = attrgetter("id")
 
-_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
-#: A word of Latin letters, and signs after it that pre-tokenizers keep apart from it.
-_WORD = re.compile(f"([{_LETTERS}]+)([!-&(-/:;=?@]*)")
+
+class _Pieces(dict):
+    """The ids of each piece of a text with the space before it, found when first asked for."""
+
+    def __init__(self, encode_piece):
+        self.encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> bytes:
+        if not piece or piece[-1].isspace():
+            raise KeyError(piece)  # what follows belongs to it
+        self[piece] = ids = self.encode_piece(f" {piece}")
+        return ids
 
 
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
-    `max_pieces` bounds the cache (about 200 bytes a piece); a full cache starts afresh.
+    `max_pieces` bounds the cache (about 200 bytes a piece). A full cache keeps its older
+    half, as frequent words come early.
     """
 
     def __init__(self, tokenizer_file: str, max_pieces: int = 1_000_000):
@@ -34,60 +52,78 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.max_pieces = max_pieces
-        self.cache: dict[str, bytes | None] = {}
-        # How a plain word reaches the model: with its space as a letter, in lower case, or neither.
+        self.model, self.max_pieces = self.tokenizer.model, max_pieces
+        self.pieces, self.signs = _Pieces(self._any), {}
         normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
-        shown = split(normalizer.normalize_str(" Ab") if normalizer else " Ab")
-        self.space = shown[0][0][:-2] if len(shown) == 1 and shown[0][0][-2:] in ("Ab", "ab") else None
-        # How each letter reaches the model: byte-level vocabularies spell accented ones with two signs.
-        letters = [chr(c) for c in range(256) if re.match(f"[{_LETTERS}]", chr(c))]
-        spelt = [split(normalizer.normalize_str(c) if normalizer else c) for c in letters]
-        self.spelling = str.maketrans({c: "".join(s for s, _ in found) for c, found in zip(letters, spelt, strict=True)})
-        self.model, self.signs = self.tokenizer.model, {"": b""}
+        shown = lambda text: [s for s, _ in split(normalizer.normalize_str(text) if normalizer else text)]
+        # How a word reaches the model after each blank: ids of the blank, and what of it the word begins with.
+        self.blanks = {}
+        for blank in ("", " ", "\n"):
+            *before, word = shown(f"{blank}Ab")
+            if word[-2:] in ("Ab", "ab"):
+                self.blanks[blank] = b"".join(map(self._model_ids, before)), word[:-2]
+        # How its letters do: byte-level vocabularies spell accented ones with two signs.
+        self.lower = shown("Ab") == ["ab"]
+        self.spelling = str.maketrans({c: "".join(shown(c)) for c in map(chr, range(256)) if c.isalpha()})
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _piece(self, piece: str) -> bytes | None:
-        """The ids of ` piece`; None where its surroundings would matter."""
-        found = _WORD.fullmatch(piece) if self.space is not None else None
-        if found:
-            word, signs = found.groups()
-            if signs not in self.signs:
-                if len(self.signs) > 10_000:
-                    self.signs = {"": b""}
-                self.signs[signs] = self._whole(signs)
-            ids = self.cache.get(word) if signs else None
-            if ids is None:
-                ids = array("I", [t.id for t in self.model.tokenize(self.space + word.translate(self.spelling))]).tobytes()
-            return ids + self.signs[signs]
-        if not piece or piece[0].isspace() or piece[-1].isspace() or "<|" in piece:
+    def _model_ids(self, word: str) -> bytes:
+        return array("I", map(_id, self.model.tokenize(word))).tobytes()
+
+    def _word(self, part: str) -> bytes | None:
+        """The ids of a word of Latin letters, the blank before it and the signs after it; None for all else."""
+        word = part.rstrip(_SIGNS)
+        signs, blank = part[len(word) :], word[:1] if word[:1] in " \n" else ""
+        word = word[len(blank) :]
+        plain = word.isascii()
+        if not word.isalpha() or not (plain or max(word) < "\u0100") or blank not in self.blanks:
             return None
-        return self._whole(f" {piece}")
+        key = word if blank == " " else f"{blank} {word}"  # no piece holds a space
+        ids = self.pieces.get(key)
+        if ids is None:
+            before, start = self.blanks[blank]
+            spelt = (word.lower() if self.lower else word) if plain else word.translate(self.spelling)
+            self.pieces[key] = ids = before + self._model_ids(start + spelt)
+        if not signs:
+            return ids
+        if signs not in self.signs:
+            if len(self.signs) > 10_000:
+                self.signs = {}
+            self.signs[signs] = self._whole(signs)
+        return ids + self.signs[signs]
+
+    def _any(self, text: str) -> bytes:
+        """The ids of a text with any blanks."""
+        ids = self._word(text)
+        if ids is None and _WHOLE.search(text):
+            return self._whole(text)
+        return b"".join([self._word(p) or self._whole(p) for p in _PARTS.findall(text)]) if ids is None else ids
 
     def encode(self, texts: Sequence[str], block_chars: int = 200_000) -> Iterator[bytes]:
-        """The ids of each text, in order; an empty text has none."""
-        block, chars = [], 0
+        """The ids of each text, in order; an empty text has none.
+
+        The cache may outgrow its bound by the pieces of `block_chars` characters.
+        """
+        chars = 0
         for text in texts:
-            block.append(text)
             chars += len(text)
             if chars >= block_chars:
-                yield from self._encode_block(block)
-                block, chars = [], 0
-        yield from self._encode_block(block)
-
-    def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.split(" ") for t in texts]
-        new = set().union(*(p[1:] for p in split)) - self.cache.keys()
-        if len(self.cache) + len(new) > self.max_pieces:
-            self.cache = {}
-            new = set().union(*(p[1:] for p in split))
-        self.cache.update((p, self._piece(p)) for p in new)
-        get = self.cache.__getitem__
-        for text, (first, *rest) in zip(texts, split, strict=True):
-            found = [None] if not first or first[-1].isspace() else list(map(get, rest))
-            yield self._whole(text) if None in found else self._whole(first) + b"".join(found)
+                chars = 0
+                if len(self.pieces) > self.max_pieces:
+                    kept = list(islice(self.pieces.items(), self.max_pieces // 2))
+                    self.pieces.clear()
+                    self.pieces.update(kept)
+            first, *rest = text.split(" ")
+            try:
+                if "<|" in text or first[-1:].isspace() or not first:
+                    ids = self._any(text)
+                else:
+                    ids = self._any(first) + b"".join(map(self.pieces.__getitem__, rest))
+            except KeyError:
+                ids = self._any(text)
+            yield ids
 
 
 @lru_cache(maxsize=1)

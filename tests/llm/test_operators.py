@@ -6,7 +6,9 @@ import gzip
 import hashlib
 import os
 import random
+import time
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -84,6 +86,24 @@ def test_accented_words_and_signs_encode_like_whole_texts(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_reaches_the_model_once_whatever_signs_follow(name):
+    encoder, seen = PieceEncoder(tokenizer(name)), []
+    model = encoder.model
+    encoder.model = SimpleNamespace(tokenize=lambda word: seen.append(word) or model.tokenize(word))
+    assert len(list(encoder.encode(["x abc, abc. abc", "y abc; abc"]))) == 2
+    assert sum(word.endswith("abc") for word in seen) == 1
+
+
+def test_known_words_cost_little_however_many_are_known():
+    encoder = PieceEncoder(tokenizer("byte_bpe_50k.json"))
+    began = time.process_time()
+    list(encoder.encode([" ".join(f"w{i}" for i in range(100_000))]))
+    learned = time.process_time()
+    list(encoder.encode(["a w1 w2"] * 2000, block_chars=1))
+    assert time.process_time() - learned < learned - began
+
+
 def test_codes_give_any_token_back():
     ids = np.array([0, 255, 256, 65535, 65536, 2**32 - 1] * 700 + list(range(3000)), np.uint32)
     codes = token_store.pack_codes(ids)
