@@ -58,6 +58,11 @@ def _plain(word: Column) -> Column:
     return F.when(word.startswith(_SLOT), F.regexp_replace(word, "^[^_]*_", "")).otherwise(word)
 
 
+def _hashed(words: Column) -> Column:
+    """A hash per word, so that no window reads the letters of its words again."""
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
 def _windows(words: Column, window: int | Column) -> Column:
     starts = F.when((F.size(words) >= window) & (F.size(words) > 0), F.sequence(F.lit(1), F.size(words) - window + 1))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
@@ -100,7 +105,7 @@ def find_benchmark_questions(
     # A window is known by its template and by its plain words, which no change of case or
     # line breaks alters. Plain words that match stand for their template too.
     words = items.select("item_id", template_words(F.col("item_text"), with_values=True).alias("words"))
-    both = words.select("item_id", "words", _as_template(F.col("words")).alias("template"), F.transform("words", _plain).alias("plain"))
+    both = words.select("item_id", "words", _hashed(_as_template(F.col("words"))).alias("template"), _hashed(F.transform("words", _plain)).alias("plain"))
     width = F.least(F.lit(window), F.size("words"))
     pairs = F.arrays_zip(_windows(F.col("template"), width).alias("template"), _windows(F.col("plain"), width).alias("plain"))
     placed = both.select("item_id", "words", width.alias("width"), F.posexplode(pairs).alias("at", "pair"))
@@ -115,7 +120,7 @@ def find_benchmark_questions(
 
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
     hashed = source.select("doc_id", F.xxhash64("doc_text").alias("text_hash"), template_words(F.col("doc_text"), with_values=True).alias("words"))
-    hashed = hashed.select("doc_id", "text_hash", _as_template(F.col("words")).alias("template"), F.transform("words", _plain).alias("plain"))
+    hashed = hashed.select("doc_id", "text_hash", _hashed(_as_template(F.col("words"))).alias("template"), _hashed(F.transform("words", _plain)).alias("plain"))
     wholes = [_windows(F.col("plain"), n).alias(f"whole_{n}") for n in short]
     hashed = hashed.select("doc_id", "text_hash", _windows(F.col("template"), window).alias("by_template"), _windows(F.col("plain"), window).alias("by_plain"), *wholes)
     # Most windows have no value, so that both forms are the same.
